@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,9 +79,10 @@ def share_with_others(
     with_share = counts.withColumn("__one", F.lit(1)).join(F.broadcast(total), on="__one").withColumn(
         "__share", F.col(count_col) / F.col("__total")
     )
-    relabelled = with_share.withColumn(
-        label, F.when(F.col("__share") < threshold, F.lit(other_label)).otherwise(F.col(label))
-    )
+    # exact comparison: count / total < num / den  <=>  count * den < num * total
+    frac = Fraction(threshold).limit_denominator(10**6)
+    below = F.col(count_col) * F.lit(frac.denominator) < F.lit(frac.numerator) * F.col("__total")
+    relabelled = with_share.withColumn(label, F.when(below, F.lit(other_label)).otherwise(F.col(label)))
     merged = relabelled.groupBy(label).agg(
         F.sum(count_col).cast("bigint").alias(count_col), F.sum("__share").alias("share")
     )
