@@ -11,22 +11,22 @@ def parse_compact_date(c: Column) -> Column:
     """``yyyyMMdd`` text -> date; anything but eight digits forming a real
     calendar date gives NULL."""
     s = c.cast("string")
-    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, F.lit("yyyyMMdd")))
+    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd"))
 
 
 def parse_iso_date(c: Column) -> Column:
     """``yyyy-MM-dd`` text -> date; empty or invalid text gives NULL."""
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_dmy_date(c: Column) -> Column:
     """``dd/MM/yyyy`` text -> date; anything else gives NULL."""
-    return F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(c, F.lit("dd/MM/yyyy")))
+    return F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(c, "dd/MM/yyyy"))
 
 
 def parse_date(c: Column, formats: list[str]) -> Column:
     """First format that parses wins; NULL when none does."""
-    return F.coalesce(*[F.try_to_date(c, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
 
 
 _TIME_RE = r"^([0-9]{1,2}):([0-9]{1,2})$"
