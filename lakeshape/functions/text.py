@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Characters Python's str.strip() removes that Java's \s does not cover.
 _EDGE_WS = r"[\s\x1c-\x1f]"
@@ -75,7 +76,7 @@ def fold_accents_latin1(c: Column) -> Column:
     return strip_ws(out)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fold_unicode(s: pd.Series) -> pd.Series:
     return s.map(
         lambda v: None if v is None else unicodedata.normalize("NFKD", v).encode("ascii", "ignore").decode("ascii").strip(),

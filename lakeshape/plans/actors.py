@@ -58,13 +58,14 @@ def parse_actor_lines(spark: SparkSession, root: str) -> DataFrame:
     return parse_actor_rows(read_table(spark, root, "actor_lines"))
 
 
-INPUT_ORDER = [F.col("file_name").asc(), F.col("line_no").asc()]
+def input_order() -> list:
+    return [F.col("file_name").asc(), F.col("line_no").asc()]
 
 
 def busiest_actor(spark: SparkSession, root: str) -> DataFrame:
     """The actor row with the most films (earliest row wins a tie)."""
     rows = parse_actor_lines(spark, root).where(F.col("movies").isNotNull())
-    return arg_max(rows, [F.col("movies").desc(), *INPUT_ORDER]).select("actor", "movies")
+    return arg_max(rows, [F.col("movies").desc(), *input_order()]).select("actor", "movies")
 
 
 def mean_top_gross(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +78,7 @@ def mean_top_gross(spark: SparkSession, root: str) -> DataFrame:
 def best_average_actor(spark: SparkSession, root: str) -> DataFrame:
     """The actor row with the highest average gross per film."""
     rows = parse_actor_lines(spark, root).where(F.col("average").isNotNull())
-    return arg_max(rows, [F.col("average").desc(), *INPUT_ORDER]).select("actor", "average")
+    return arg_max(rows, [F.col("average").desc(), *input_order()]).select("actor", "average")
 
 
 def top_film_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +99,7 @@ def actors_by_gross(spark: SparkSession, root: str) -> DataFrame:
     report line.  Positions come from a range-partitioned numbering, not a
     single-partition window."""
     rows = parse_actor_lines(spark, root).select("file_name", "line_no", "actor", "total_gross")
-    numbered = dense_number(rows, [F.col("total_gross").desc_nulls_last(), *INPUT_ORDER], "position")
+    numbered = dense_number(rows, [F.col("total_gross").desc_nulls_last(), *input_order()], "position")
     return numbered.select(
         "position",
         "actor",

@@ -16,7 +16,8 @@ from lakeshape.session import scratch_path
 from lakeshape.sources.tables import read_table
 from lakeshape.streaming import incremental
 
-ARRIVAL = [F.col("loaded_at").asc(), F.col("sale_id").asc()]
+def arrival() -> list:
+    return [F.col("loaded_at").asc(), F.col("sale_id").asc()]
 
 
 def daily_summary(feed: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def run_sales_report(spark: SparkSession, root: str, out_root: str, at: _dt.date
     report_lines(summary).orderBy("load_date").select("value").coalesce(1).write.mode("overwrite").text(
         f"{base}/reports/{name}"
     )
-    preview = feed.orderBy(*ARRIVAL).limit(10)
+    preview = feed.orderBy(*arrival()).limit(10)
     preview.write.mode("overwrite").parquet(f"{base}/previews/{name}")
     history = consolidate_reports(spark, f"{base}/reports/*")
     history.write.mode("overwrite").parquet(f"{base}/history")
