@@ -59,7 +59,8 @@ def exact_median_summary(
         F.sum("__c").cast("bigint").alias("count"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
-        (F.sum(F.col(value) * F.col("__c")) / F.sum("__c")).cast("double").alias("mean"),
+        # exact decimal sum, one rounding to double, then a double division
+        (F.sum(F.col(value) * F.col("__c")).cast("double") / F.sum("__c").cast("double")).alias("mean"),
         ((F.max(F.when(covers(lo), F.col(value))).cast("double") + F.max(F.when(covers(hi), F.col(value))).cast("double")) / 2).alias("median"),
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -92,14 +92,6 @@ def write_text_report(df: DataFrame, path: str, line: Column, order: Sequence[Co
     df.orderBy(*order).select(line.alias("value")).write.mode("overwrite").text(path)
 
 
-def chunk_records(df: DataFrame, by: Sequence[str], order: Sequence[Column], size: int) -> DataFrame:
-    """Number records 1.. within each ``by`` group and derive ``chunk_no``
-    (1-based, ``size`` records per chunk, the last one holding the rest)."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    pos = F.row_number().over(w)
-    return df.withColumn("chunk_no", (F.floor((pos - 1) / size) + 1).cast("int"))
-
-
 def write_json_arrays(df: DataFrame, path: str, chunk_cols: Sequence[str], folder: Column) -> DataFrame:
     """One JSON-array text file per chunk under ``path/<folder>/``.
 
@@ -109,11 +101,14 @@ def write_json_arrays(df: DataFrame, path: str, chunk_cols: Sequence[str], folde
     manifest (chunk columns, record count, bytes).
     """
     record_cols = [c for c in df.columns if c not in chunk_cols]
-    chunks = df.groupBy(*chunk_cols).agg(
-        F.to_json(F.collect_list(F.struct(*record_cols))).alias("value"),
-        F.count(F.lit(1)).cast("int").alias("record_count"),
+    chunks = (
+        df.withColumn("__folder", folder)
+        .groupBy("__folder", *chunk_cols)
+        .agg(
+            F.to_json(F.collect_list(F.struct(*record_cols))).alias("value"),
+            F.count(F.lit(1)).cast("int").alias("record_count"),
+        )
     )
-    chunks = chunks.withColumn("__folder", folder)
     (
         chunks.select("__folder", *chunk_cols, "value")
         .repartition("__folder", *chunk_cols)
