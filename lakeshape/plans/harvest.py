@@ -129,8 +129,11 @@ def run_ingest_dates(resp: DataFrame) -> DataFrame:
 
 
 def detail_money(resp: DataFrame) -> DataFrame:
-    """Per run and film id: budget and revenue of the latest good detail."""
-    det = resp.where((F.col("feed") == DETAIL_FEED) & good_response()).select("run_id", "request", "fetched_at", "body")
+    """Per run and film id: budget and revenue of the latest successful
+    (status 200) detail response; a NULL body gives NULL money."""
+    det = resp.where((F.col("feed") == DETAIL_FEED) & (F.col("http_status") == 200)).select(
+        "run_id", "request", "fetched_at", "body"
+    )
     latest = latest_per_key(det, ["run_id", "request"], "fetched_at")
     doc = F.from_json(F.col("body"), DETAIL_SCHEMA)
     return latest.select("run_id", F.col("request").alias("id_text"), doc.budget.alias("budget"), doc.revenue.alias("revenue"))

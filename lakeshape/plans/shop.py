@@ -152,7 +152,7 @@ def mean_spend_by_state(spark: SparkSession, root: str) -> DataFrame:
     g = completed(cur).groupBy("state").agg(F.sum(sale_value()).alias("s"), F.count(F.lit(1)).alias("n"))
     return g.select(
         "state",
-        round_half_up_ratio(F.coalesce(F.col("s"), F.lit(0)), F.col("n"), 2).alias("mean_spend"),
+        round_half_up_ratio(F.col("s"), F.col("n"), 2).alias("mean_spend"),
     ).orderBy(F.col("mean_spend").desc_nulls_last(), F.col("state"))
 
 
@@ -342,3 +342,45 @@ SELECT coalesce(list_sort(list(quantity)), []) AS quantities, CAST(coalesce(sum(
 MASK_CUSTOMER_NAMES_SQL = """
 SELECT DISTINCT sale_id, loaded_at, customer_id, sha1(customer_name) AS customer_name_sha1 FROM shop_sales
 """
+
+MEAN_SPEND_BY_STATE_SQL = f"""
+WITH {CURRENT_SALES_CTE}
+SELECT state, CAST(round(sum(CAST(quantity AS DECIMAL(10,0)) * unit_price) / count(*), 2) AS DECIMAL(38,2)) AS mean_spend
+FROM cur WHERE status = 'Concluído' GROUP BY state
+"""
+
+MEAN_QUANTITY_BY_STATE_PRODUCT_SQL = f"""
+WITH {CURRENT_SALES_CTE}
+SELECT state, product_id, min(product_name) AS product_name,
+       CAST(round(avg(CAST(quantity AS DECIMAL(18,4))), 4) AS DECIMAL(14,4)) AS mean_quantity
+FROM cur WHERE status = 'Concluído' GROUP BY state, product_id
+"""
+
+TOP_CUSTOMER_SQL = f"""
+WITH {CURRENT_SALES_CTE},
+t AS (
+  SELECT customer_id, sum(CAST(quantity AS DECIMAL(10,0)) * unit_price) AS total_spend,
+         arg_max(customer_name, (customer_name IS NOT NULL, loaded_at, sale_id)) AS customer_name
+  FROM cur GROUP BY customer_id
+)
+SELECT customer_id, customer_name, CAST(total_spend AS DECIMAL(38,2)) AS total_spend
+FROM t ORDER BY total_spend DESC NULLS LAST, customer_id LIMIT 1
+"""
+
+WEAKEST_SELLER_DEPENDENTS_SQL = f"""
+WITH {CURRENT_SALES_CTE},
+t AS (SELECT seller_id, sum(CAST(quantity AS DECIMAL(10,0)) * unit_price) AS total
+      FROM cur WHERE status = 'Concluído' GROUP BY seller_id),
+w AS (SELECT * FROM t WHERE total > 0 ORDER BY total, seller_id LIMIT 1)
+SELECT d.dependent_id, d.dependent_name, d.birth_date, CAST(w.total AS DECIMAL(38,2)) AS total_sales
+FROM seller_dependents d JOIN w USING (seller_id)
+"""
+
+PRODUCTS_ABOVE_MEAN_PRICE_SQL = f"""
+WITH {CURRENT_SALES_CTE},
+m AS (SELECT product_id, CAST(sum(unit_price) AS DOUBLE) / count(*) AS mean_price
+      FROM cur WHERE unit_price IS NOT NULL GROUP BY product_id)
+SELECT product_id, mean_price FROM m WHERE mean_price > (SELECT avg(mean_price) FROM m)
+"""
+
+SALES_CURRENT_SQL = f"WITH {CURRENT_SALES_CTE} SELECT * FROM cur"

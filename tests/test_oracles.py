@@ -16,6 +16,12 @@ CASES = [
     (shop, "price_summary_by_product"),
     (shop, "top_five_even_quantities"),
     (shop, "mask_customer_names"),
+    (shop, "mean_spend_by_state"),
+    (shop, "mean_quantity_by_state_product"),
+    (shop, "top_customer"),
+    (shop, "weakest_seller_dependents"),
+    (shop, "products_above_mean_price"),
+    (shop, "sales_current"),
     (sales_report, "sales_daily_report"),
     (library, "books_since"),
     (library, "priciest_books"),
@@ -60,7 +66,7 @@ def test_matches_reference_sql(spark, root, con, module, name):
     assert_same(df, con, getattr(module, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("module,name", CASES[:12], ids=[n for _, n in CASES[:12]])
+@pytest.mark.parametrize("module,name", CASES[:18], ids=[n for _, n in CASES[:18]])
 def test_matches_reference_sql_on_odd_rows(spark, module, name):
     import os
 
