@@ -128,6 +128,18 @@ def route_archive_members(spark: SparkSession, root: str) -> DataFrame:
     return file_manifest(catalog_lines(spark, root)).where(F.col("route").isNotNull())
 
 
+def catalog_file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed catalogue file, routed or skipped, with the reason."""
+    m = file_manifest(catalog_lines(spark, root))
+    name = F.lower(file_name_of(F.col("file_path")))
+    reason = (
+        F.when(F.col("route").isNotNull(), F.lit("routed"))
+        .when(~name.endswith(".csv"), F.lit("not csv"))
+        .otherwise(F.lit("no route keyword"))
+    )
+    return m.select("file_path", "route", "ingest_date", "line_count", "data_lines", reason.alias("status"))
+
+
 def land_routed_files(spark: SparkSession, root: str, dst: str) -> DataFrame:
     """Copy each routed file, lines unchanged and in order, under
     ``<dst>/route=<route>/ingest_date=<day>/file=<name>``; returns the

@@ -173,6 +173,13 @@ def land_raw(df: DataFrame, raw_root: str, source: str, fmt: str, day_col: str)
     getattr(writer, fmt)(path)
 
 
+def harvest_feed_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Harvested records per run and feed (the landing's record counts)."""
+    return harvest_catalog(spark, root).groupBy("run_id", "ingest_date", "feed").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records")
+    )
+
+
 def land_harvest(spark: SparkSession, root: str, raw_root: str) -> DataFrame:
     """Land the harvested records as JSON by ingest date; returns the record
     count per feed."""

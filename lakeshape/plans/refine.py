@@ -334,6 +334,12 @@ def refine_by_union(spark: SparkSession, root: str) -> DataFrame:
     return refine_by_union_tables(spark, root)["film_fact"]
 
 
+def game_film_series_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Bridge of the union variant: each game with the films and series that
+    share its normalised title (NULL when none)."""
+    return refine_by_union_tables(spark, root)["bridge"]
+
+
 def write_refine_by_union(spark: SparkSession, root: str, refined_root: str) -> None:
     for name, df in refine_by_union_tables(spark, root).items():
         write_parquet(df, f"{refined_root.rstrip('/')}/union/{name}")

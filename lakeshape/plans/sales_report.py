@@ -32,6 +32,12 @@ def sales_daily_report(spark: SparkSession, root: str) -> DataFrame:
     return daily_summary(read_table(spark, root, "shop_sales")).orderBy("load_date")
 
 
+def sales_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of the feed in arrival order (a top-n, not a sample)."""
+    feed = read_table(spark, root, "shop_sales")
+    return feed.orderBy(*arrival()).limit(n)
+
+
 def snapshot(df: DataFrame, snapshot_root: str, at: _dt.datetime) -> str:
     """Gzip Parquet copy keyed by the run minute; a rerun within the same
     minute replaces it (dynamic overwrite of that one partition)."""
