@@ -63,3 +63,25 @@ def best_n_mean(values: Column, n: int, places: int = 2) -> tuple[Column, Column
     total = F.aggregate(best, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
     mean = F.round((total.cast("decimal(38,10)") / F.lit(n)), places).cast("double")
     return best, mean
+
+
+def sum_delimited(c: Column, sep: str = ",", type_: str = "double") -> Column:
+    """Sum of the numbers of a multi-valued text field; parts that are not
+    numbers are skipped; NULL text gives NULL."""
+    parts = F.transform(F.split(c, sep, -1), lambda x: F.trim(x).try_cast(type_))
+    kept = F.filter(parts, lambda x: x.isNotNull())
+    return F.when(c.isNotNull(), F.aggregate(kept, F.lit(0).cast(type_), lambda acc, x: acc + x))
+
+
+def unnest_parallel(df, cols: list[str], index: str = "idx"):
+    """Parallel arrays -> one row per position, with a 0-based index
+    (shorter arrays give NULLs)."""
+    zipped = F.arrays_zip(*[F.col(c) for c in cols])
+    other = [c for c in df.columns if c not in cols]
+    out = df.select(*other, F.posexplode(zipped).alias(index, "__z"))
+    return out.select(*other, index, *[F.col(f"__z.{c}").alias(c) for c in cols])
+
+
+def distinct_map_values(c: Column) -> Column:
+    """Distinct values of a map column, sorted."""
+    return F.array_sort(F.array_distinct(F.map_values(c)))
