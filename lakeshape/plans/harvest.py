@@ -18,7 +18,7 @@ from lakeshape.functions.text import word_total
 from lakeshape.operators.dedup import first_per_key, latest_per_key
 from lakeshape.operators.ranking import dense_number
 from lakeshape.sources.tables import read_table
-from lakeshape.sources.writers import write_json_arrays, write_partitioned
+from lakeshape.sources.writers import clustered, write_json_arrays, write_partitioned
 
 PAGED_FEEDS = ["discover/movie", "discover/tv", "search/movie"]
 DETAIL_FEED = "movie"
@@ -169,7 +169,9 @@ def harvest_catalog(spark: SparkSession, root: str) -> DataFrame:
 def land_raw(df: DataFrame, raw_root: str, source: str, fmt: str, day_col: str) -> None:
     """Store records unchanged under ``<raw_root>/<source>/<fmt>/<day>``."""
     path = f"{raw_root.rstrip('/')}/{source}/{fmt}"
-    writer = df.repartition(day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col)
+    writer = (
+        clustered(df, [day_col], 8).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col)
+    )
     getattr(writer, fmt)(path)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeshape.functions.dates import parse_dmy_date
 from lakeshape.functions.text import fold_accents_latin1, slugify
+from lakeshape.sources.files import split_fixed_fields
 from lakeshape.sources.tables import read_table
 from lakeshape.sources.writers import export_csv, stamp_name
 
@@ -49,33 +50,26 @@ def require_columns(columns: list[str], required: list[str]) -> None:
 
 
 def check_headers(decoded: DataFrame, required: list[str] = HEADER_NAMES) -> None:
-    """Header names are trimmed before use; every distinct header of the
-    input must name all required columns.  Only the distinct header
-    variants (a handful of rows) reach the driver."""
-    headers = (
+    """Header names are trimmed before use; every file's header must name
+    all required columns, else ``ValueError`` names a missing one.  Only the
+    missing names (at most the required count) reach the driver."""
+    names = F.transform(F.split(F.col("line"), ";", -1), lambda x: F.trim(x))
+    wanted = F.array(*[F.lit(n) for n in required])
+    missing = (
         decoded.where(F.col("line_no") == 1)
-        .select(F.transform(F.split(F.col("line"), ";", -1), lambda x: F.trim(x)).alias("h"))
+        .select(F.explode(F.array_except(wanted, names)).alias("name"))
         .distinct()
         .collect()
     )
-    for row in headers:
-        require_columns(list(row["h"]), required)
+    if missing:
+        found = {r["name"] for r in missing}
+        require_columns([n for n in required if n not in found], required)
 
 
 def split_registry(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejected lines).  Lines with more than seven fields
     are rejected; shorter ones are padded with NULLs; empty fields are NULL."""
-    data = decoded.where(F.col("line_no") > 1).select(
-        "file_name", "line_no", F.split(F.col("line"), ";", -1).alias("f")
-    )
-    data = data.withColumn("field_count", F.size("f"))
-    rejected = data.where(F.col("field_count") > len(REGISTRY_FIELDS)).select("file_name", "line_no", "field_count")
-    accepted = data.where(F.col("field_count") <= len(REGISTRY_FIELDS)).select(
-        "file_name",
-        "line_no",
-        *[F.nullif(F.try_element_at("f", F.lit(i + 1)), F.lit("")).alias(n) for i, n in enumerate(REGISTRY_FIELDS)],
-    )
-    return accepted, rejected
+    return split_fixed_fields(decoded, REGISTRY_FIELDS, ";", header=True)
 
 
 def read_registry(spark: SparkSession, root: str, validate: bool = True) -> tuple[DataFrame, DataFrame]:
