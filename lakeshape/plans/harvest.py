@@ -102,19 +102,27 @@ def overview_word_count(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def kept_pages(pages: DataFrame) -> DataFrame:
-    """Pages read from 1 upward, stopping before the first page that is
-    missing, failed or empty.  Sequences are keyed by run, feed and request
-    and hold at most the API's page limit, so the window is bounded."""
-    ok = good_response() & (F.coalesce(F.size(F.col("doc.results")), F.lit(0)) > 0)
-    per_page = pages.groupBy("run_id", "feed", "request", "page").agg(F.max(ok).alias("ok"))
-    seq = Window.partitionBy("run_id", "feed", "request").orderBy("page")
-    flagged = per_page.where(F.col("page") >= 1).withColumn("expected", F.row_number().over(seq))
-    flagged = flagged.withColumn(
-        "broken", F.max((~F.col("ok") | (F.col("page") != F.col("expected"))).cast("int")).over(seq)
+def kept_items(items: DataFrame) -> DataFrame:
+    """Items of the pages read from 1 upward, stopping before the first page
+    that is missing, failed or empty.
+
+    A page is good exactly when it produced at least one item, so the rule
+    needs only the distinct (run, feed, request, page) keys of the items - a
+    tiny, map-side-reduced table.  Its contiguous prefix per request sequence
+    (at most the API's page limit long) gives the last page to keep; items
+    are then filtered by a join on the sequence key, so page bodies are
+    parsed once and never shuffled.
+    """
+    seq_cols = ["run_id", "feed", "request"]
+    present = items.select(*seq_cols, "page").where(F.col("page") >= 1).distinct()
+    seq = Window.partitionBy(*seq_cols).orderBy("page")
+    last_ok = (
+        present.withColumn("__expected", F.row_number().over(seq))
+        .where(F.col("page") == F.col("__expected"))
+        .groupBy(*seq_cols)
+        .agg(F.max("page").alias("__last_ok"))
     )
-    keep = flagged.where(F.col("broken") == 0).select("run_id", "feed", "request", "page")
-    return pages.join(keep, on=["run_id", "feed", "request", "page"], how="left_semi")
+    return items.join(last_ok, on=seq_cols, how="inner").where(F.col("page") <= F.col("__last_ok")).drop("__last_ok")
 
 
 VALID_TITLE = r"[A-Za-z\s]"
@@ -141,7 +149,7 @@ def detail_money(resp: DataFrame) -> DataFrame:
 
 def harvest_records(resp: DataFrame) -> DataFrame:
     """Harvested records: valid titles once per (run, feed, id), enriched."""
-    items = page_items(kept_pages(parsed_pages(resp)))
+    items = kept_items(page_items(parsed_pages(resp).where(good_response())))
     valid = F.col("title").isNotNull() & F.col("title").rlike(VALID_TITLE)
     search_ok = (
         F.lower(F.col("title")).contains(F.lower(search_term(F.col("request"))))
