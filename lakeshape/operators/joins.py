@@ -64,12 +64,14 @@ def nearest_by_date(
     ``by`` values whose date is nearest, at most ``max_days`` away.  Ties go
     to the earlier right date, then the smaller ``right_id``.
 
-    Time is cut into buckets ``max_days`` wide: every candidate of a left row
-    lies in its bucket or the one before (looking back) or after (looking
-    forward), so each right row is copied into two buckets per direction -
-    a constant factor, never a pair expansion.  Within (by, bucket) a running
-    ``last(ignorenulls)`` over the date order yields the nearest right row
-    on each side.  Returns left_key, right_id (NULL when none is close
+    Time is cut into buckets ``max_days`` wide, so every candidate of a left
+    row lies in its bucket or an adjacent one.  Each right row is copied into
+    its bucket and both neighbours - a constant factor of three, never a
+    pair expansion - and unioned with the left rows.  One shuffle on
+    (by, bucket) feeds two running ``last(ignorenulls)`` windows, one over
+    ascending dates (nearest right row at or before) and one over descending
+    dates (nearest at or after); no group larger than three buckets of one
+    key meets in a task.  Returns left_key, right_id (NULL when none is close
     enough) and days_apart.
     """
     width = max(int(max_days), 1)
@@ -80,39 +82,40 @@ def nearest_by_date(
     rrows = right.select(*by, F.col(right_id).alias("__rid"), _epoch_day(F.col(right_date)).alias("__d")).where(
         F.col("__d").isNotNull()
     )
-    lrows = lrows.withColumn("__b", F.floor(F.col("__d") / width))
-    rrows = rrows.withColumn("__b0", F.floor(F.col("__d") / width))
-
-    def side(shift: int, descending: bool) -> DataFrame:
-        films = rrows.select(
-            *by,
-            F.explode(F.array(F.col("__b0"), F.col("__b0") + shift)).alias("__b"),
-            F.lit(None).cast(lrows.schema["__lk"].dataType).alias("__lk"),
-            "__d",
-            F.lit(0).alias("__kind"),
-            F.struct(F.col("__d").alias("d"), F.col("__rid").alias("id")).alias("__cand"),
-        )
-        games = lrows.select(*by, "__b", "__lk", "__d", F.lit(1).alias("__kind"), F.lit(None).alias("__cand"))
-        both = films.unionByName(games.withColumn("__cand", F.col("__cand").cast(films.schema["__cand"].dataType)))
-        date_order = F.col("__d").desc() if descending else F.col("__d").asc()
-        w = (
-            Window.partitionBy(*by, "__b")
-            .orderBy(date_order, F.col("__kind").asc(), F.col("__cand.id").desc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        found = both.withColumn("__best", F.last("__cand", ignorenulls=True).over(w))
-        return found.where(F.col("__kind") == 1).select(F.col("__lk"), "__d", "__best")
-
-    before = side(1, descending=False).select("__lk", "__d", F.col("__best").alias("__bef"))
-    after = side(-1, descending=True).select("__lk", F.col("__best").alias("__aft"))
-    both = before.join(after, on="__lk", how="inner")
+    b0 = F.floor(F.col("__d") / width)
+    cand = F.struct(F.col("__d").alias("d"), F.col("__rid").alias("id"))
+    films = rrows.select(
+        *by,
+        F.explode(F.array(b0 - 1, b0, b0 + 1)).alias("__b"),
+        F.lit(None).cast(lrows.schema["__lk"].dataType).alias("__lk"),
+        "__d",
+        F.lit(0).alias("__kind"),
+        cand.alias("__cand"),
+    )
+    games = lrows.select(
+        *by, b0.alias("__b"), "__lk", "__d", F.lit(1).alias("__kind"), F.lit(None).cast(films.schema["__cand"].dataType).alias("__cand")
+    )
+    both = films.unionByName(games)
+    # right rows sort before left rows of the same date, and among equal
+    # dates the smallest id comes last, so "last so far" is the wanted one
+    tie = [F.col("__kind").asc(), F.col("__cand.id").desc()]
+    running = (Window.unboundedPreceding, Window.currentRow)
+    w_up = Window.partitionBy(*by, "__b").orderBy(F.col("__d").asc(), *tie).rowsBetween(*running)
+    w_down = Window.partitionBy(*by, "__b").orderBy(F.col("__d").desc(), *tie).rowsBetween(*running)
+    found = both.select(
+        "__lk",
+        "__d",
+        "__kind",
+        F.last("__cand", ignorenulls=True).over(w_up).alias("__bef"),
+        F.last("__cand", ignorenulls=True).over(w_down).alias("__aft"),
+    ).where(F.col("__kind") == 1)
     db = F.col("__d") - F.col("__bef.d")
     da = F.col("__aft.d") - F.col("__d")
     pick_before = F.col("__bef").isNotNull() & (F.col("__aft").isNull() | (db <= da))
     chosen_id = F.when(pick_before, F.col("__bef.id")).otherwise(F.col("__aft.id"))
     chosen_gap = F.when(pick_before, db).otherwise(da)
     ok = chosen_gap.isNotNull() & (chosen_gap <= max_days)
-    return both.select(
+    return found.select(
         F.col("__lk").alias(left_key),
         F.when(ok, chosen_id).alias(right_id),
         F.when(ok, chosen_gap).cast("int").alias("days_apart"),

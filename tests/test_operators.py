@@ -72,8 +72,9 @@ def test_nearest_by_date_matches_brute_force(spark):
     base = dt.date(2000, 1, 1)
     films = [(rng.randint(1, 3), i, rng.randint(0, 3000)) for i in range(60)]
     films += [(1, 100, 500), (1, 101, 500)]  # a date tie between two films
+    films += [(4, 200, 1000), (4, 201, 1730), (5, 300, 100)]  # equal gaps of exactly 365 days; a lone film
     games = [(f"g{i}", rng.randint(1, 3), rng.randint(0, 3000)) for i in range(80)]
-    games += [("tie", 1, 600), ("same_day", 1, 500)]
+    games += [("tie", 1, 600), ("same_day", 1, 500), ("edge", 4, 1365), ("too_far", 5, 466), ("just_in", 5, 465)]
     fdf = spark.createDataFrame([(fr, fid, base + dt.timedelta(days=d)) for fr, fid, d in films], "fr int, fid int, fdate date")
     gdf = spark.createDataFrame([(k, fr, base + dt.timedelta(days=d)) for k, fr, d in games], "g string, fr int, gdate date")
     got = {r.g: (r.fid, r.days_apart) for r in nearest_by_date(gdf, fdf, ["fr"], "g", "gdate", "fid", "fdate", 365).collect()}
