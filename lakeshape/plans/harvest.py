@@ -235,7 +235,11 @@ def write_json_chunks(spark: SparkSession, root: str, raw_root: str, max_bytes:
     w = Window.partitionBy("run_id", "feed", "chunk_no").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     parts = chunks.withColumn("part", F.floor(F.sum(size).over(w) / max_bytes).cast("int"))
     return write_json_arrays(
-        parts, f"{raw_root.rstrip('/')}/filmapi/json_chunks", ["run_id", "feed", "chunk_no", "part"], F.col("ingest_date").cast("string")
+        parts,
+        f"{raw_root.rstrip('/')}/filmapi/json_chunks",
+        ["run_id", "feed", "chunk_no", "part"],
+        F.col("ingest_date").cast("string"),
+        helper_cols=["chunk_no", "part"],
     )
 
 

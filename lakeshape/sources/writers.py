@@ -105,15 +105,18 @@ def write_text_report(df: DataFrame, path: str, line: Column, order: Sequence[Co
     df.orderBy(*order).select(line.alias("value")).write.mode("overwrite").text(path)
 
 
-def write_json_arrays(df: DataFrame, path: str, chunk_cols: Sequence[str], folder: Column) -> DataFrame:
+def write_json_arrays(
+    df: DataFrame, path: str, chunk_cols: Sequence[str], folder: Column, helper_cols: Sequence[str] = ()
+) -> DataFrame:
     """One JSON-array text file per chunk under ``path/<folder>/``.
 
     Each chunk is folded into one text row (``to_json(collect_list(struct))``),
     a group bounded by the chunk size, and written as one file by
-    partitioning the text output on the chunk columns.  Returns the chunk
+    partitioning the text output on the chunk columns.  Records keep every
+    column except ``helper_cols`` (numbering helpers).  Returns the chunk
     manifest (chunk columns, record count, bytes).
     """
-    record_cols = [c for c in df.columns if c not in chunk_cols]
+    record_cols = [c for c in df.columns if c not in helper_cols]
     chunks = (
         df.withColumn("__folder", folder)
         .groupBy("__folder", *chunk_cols)

@@ -136,7 +136,9 @@ def test_json_chunks_never_drop_records(spark, tmp_out):
     chunks = harvest.json_chunks(records, 100)
     counts = sorted((r.chunk_no, r["count"]) for r in chunks.groupBy("chunk_no").count().collect())
     assert counts == [(1, 100), (2, 100), (3, 50)]
-    manifest = writers.write_json_arrays(chunks.withColumn("part", F.lit(0)), tmp_out, ["run_id", "feed", "chunk_no", "part"], F.col("ingest_date"))
+    manifest = writers.write_json_arrays(
+        chunks.withColumn("part", F.lit(0)), tmp_out, ["run_id", "feed", "chunk_no", "part"], F.col("ingest_date"), ["chunk_no", "part"]
+    )
     assert sum(r.record_count for r in manifest.collect()) == 250
     files = glob.glob(f"{tmp_out}/**/*.txt", recursive=True)
     ids = sorted(x["id"] for f in files for x in json.load(open(f)))
