@@ -17,6 +17,7 @@ from lakeshape.functions.dates import epoch_to_date
 from lakeshape.functions.text import word_total
 from lakeshape.operators.dedup import first_per_key, latest_per_key
 from lakeshape.operators.ranking import dense_number
+from lakeshape.sources.api import fetch_by_key, fetch_pages, land_responses
 from lakeshape.sources.tables import read_table
 from lakeshape.sources.writers import clustered, write_json_arrays, write_partitioned
 
@@ -169,6 +170,31 @@ def harvest_records(resp: DataFrame) -> DataFrame:
     )
 
 
+def harvest_live(
+    spark: SparkSession,
+    requests: DataFrame,
+    fetch,
+    responses_path: str,
+    max_pages: int = 50,
+    rate_per_second: float = 1.0,
+    tasks: int = 1,
+) -> DataFrame:
+    """Harvest runs against the live API: page every (run_id, feed, request)
+    with the injected ``fetch``, land the page responses, fetch one detail
+    per listed film of the run at the given overall rate, land those too, and
+    return the harvested records computed from the landed responses.  Every
+    response is written before it is used, so a retried task or a rerun
+    never needs the API again for data already landed."""
+    pages = land_responses(spark, fetch_pages(requests, fetch, max_pages), responses_path)
+    runs = requests.select("run_id").distinct()
+    run_pages = pages.join(runs, on="run_id", how="left_semi")
+    items = kept_items(page_items(parsed_pages(run_pages).where(good_response())))
+    film_ids = items.where(F.col("content_type") == "movie").select("run_id", F.col("id").alias("key"))
+    land_responses(spark, fetch_by_key(film_ids, fetch, DETAIL_FEED, rate_per_second, tasks), responses_path)
+    landed = spark.read.parquet(responses_path).join(runs, on="run_id", how="left_semi")
+    return harvest_records(landed)
+
+
 def harvest_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Harvested film and series records, one per (run, feed, id)."""
     return harvest_records(responses(spark, root))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeshape.functions.arrays import distinct_map_values, sum_delimited, unnest_parallel
 from lakeshape.operators import cleaning
+from lakeshape.plans import harvest
 from lakeshape.sources import api, archives, files
 
 
@@ -128,3 +129,25 @@ def test_array_helpers(spark):
     exploded = unnest_parallel(df.select("x", "y"), ["x", "y"]).collect()
     assert [(r.idx, r.x, r.y) for r in exploded] == [(0, 1, "a"), (1, 2, None)]
     assert df.select(distinct_map_values(F.col("m"))).collect()[0][0] == ["v"]
+
+
+def test_live_harvest_with_replayed_api(spark):
+    # replayed API: two discover pages, an empty third page, details for two films
+    def page(n, ids):
+        return json.dumps({"page": n, "results": [{"id": i, "title": f"Film {i}", "genre_ids": [16], "release_date": "2001-01-01"} for i in ids]})
+
+    replies = {
+        ("discover/movie", "with_genres=16", 1): (200, page(1, [1, 2])),
+        ("discover/movie", "with_genres=16", 2): (200, page(2, [2, 3])),
+        ("discover/movie", "with_genres=16", 3): (200, page(3, [])),
+        ("movie", "1", None): (200, json.dumps({"id": 1, "budget": 10, "revenue": 20})),
+        ("movie", "3", None): (200, json.dumps({"id": 3, "budget": 0, "revenue": 5})),
+    }
+
+    def fetch(feed, request, page_no):
+        return replies.get((feed, request, page_no), (404, None))
+
+    reqs = spark.createDataFrame([(41, "discover/movie", "with_genres=16")], "run_id long, feed string, request string")
+    records = harvest.harvest_live(spark, reqs, fetch, os.path.join(scratch(), "responses"), rate_per_second=1000.0)
+    got = sorted((r.id, r.budget, r.revenue) for r in records.collect())
+    assert got == [(1, 10, 20), (2, None, None), (3, 0, 5)]
