@@ -395,3 +395,95 @@ def test_games(spark, name):
         out[g] = (i + 1, d, film)
     got = {r.game_title: (r.game_no, r.game_release_date, r.film_id) for r in refine.game_dimension(spark, root).collect()}
     assert got == out
+
+
+def py_movies(root):
+    return [e for e in py_harvest(root).values() if e["content_type"] == "movie" and e["genre_ids"] is not None and 16 in e["genre_ids"]]
+
+
+def _iso(text):
+    try:
+        return dt.date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", text or "") else None
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("name", ROOTS)
+def test_match_catalogues_equals_or_join(spark, name):
+    root = folder(name)
+    api = [(e["id"], e["title"], e["original_title"]) for e in py_movies(root)]
+    csv_rows = [(r[0], r[1], r[2]) for r in {tuple(r) for r in catalog.promote_catalog_csv(spark, root).collect()} if r[0] is not None]
+
+    def norm(t):
+        return None if t is None else t.strip(" ").lower()
+
+    pairs = {}
+    for aid, at, ao in api:
+        for cid, ct, co in csv_rows:
+            on_t = norm(at) is not None and norm(at) == norm(ct)
+            on_o = norm(ao) is not None and norm(ao) == norm(co)
+            if on_t or on_o:
+                old = pairs.get((aid, cid), (False, False))
+                pairs[(aid, cid)] = (old[0] or on_t, old[1] or on_o)
+    got = {(r.api_id, r.csv_id): (r.on_title, r.on_original_title) for r in refine.match_catalogues(spark, root).collect()}
+    assert got == pairs
+
+
+@pytest.mark.parametrize("name", ROOTS)
+def test_link_games_nearest_date_brute_force(spark, name):
+    root = folder(name)
+    films = py_films(root)
+    games = py_release_dates(root)
+    expected = {}
+    for g, (d, _) in games.items():
+        norm = g.strip(" ").lower()
+        fr = next((i + 1 for i, kw in enumerate(RULES) if kw in norm), None)
+        if fr is None:
+            continue
+        best = None
+        for fid, f in films.items():
+            if f["franchise"] != fr or f["release"] is None:
+                continue
+            gap = abs((f["release"] - d).days)
+            cand = (gap, f["release"], fid)
+            if gap <= 365 and (best is None or cand < best):
+                best = cand
+        expected[g] = (d, fr, best[2] if best else None, best[0] if best else None)
+    got = {r.game: (r.release_date, r.franchise_id, r.film_id, r.days_apart) for r in refine.link_games_nearest_date(spark, root).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("name", ROOTS)
+def test_game_side_dashboard_measures(spark, name):
+    root = folder(name)
+    films = py_films(root)
+    star = {k: f for k, f in films.items() if f["franchise"] == 1}
+    dim = {r.game_title: (r.game_release_date, r.film_id) for r in refine.game_dimension(spark, root).collect()}
+    linked = {g: v for g, v in dim.items() if v[1] is not None and v[1] in star}
+    got = {r.game_title: (r.films, r.mean_popularity) for r in dashboard.popularity_by_related_game(spark, root).collect()}
+    same(got, {g: (1, star[v[1]]["popularity"]) for g, v in linked.items()})
+    film_side = {}
+    for f in star.values():
+        if f["release"] is not None:
+            film_side.setdefault(f["release"].year, []).append(f["revenue"])
+    game_side = {}
+    for g, (d, _) in linked.items():
+        game_side.setdefault(d.year, set()).add(g)
+    years = set(film_side) | set(game_side)
+    exp = {y: ((sum(film_side[y]) / len(film_side[y])) if y in film_side else None, len(game_side.get(y, ()))) for y in years}
+    got2 = {r.year: (r.mean_revenue, r.games) for r in dashboard.revenue_vs_releases(spark, root).collect()}
+    same(got2, exp)
+
+
+@pytest.mark.parametrize("name", ROOTS)
+def test_time_dimension_and_genres(spark, name):
+    root = folder(name)
+    movies = py_movies(root)
+    dates = {_iso(e["release_date"]) for e in movies} - {None}
+    got = {r.date: (r.year, r.month, r.day, r.weekday) for r in refine.time_dimension(spark, root).collect()}
+    assert got == {d: (d.year, d.month, d.day, (d.weekday() + 1) % 7) for d in dates}
+    names = {28: "Action", 12: "Adventure", 16: "Animation", 35: "Comedy", 80: "Crime", 99: "Documentary", 18: "Drama",
+             10751: "Family", 14: "Fantasy", 36: "History", 27: "Horror", 10402: "Music", 9648: "Mystery", 10749: "Romance",
+             878: "Science Fiction", 10770: "TV Movie", 53: "Thriller", 10752: "War", 37: "Western"}
+    got_g = {(r.run_id, r.feed, r.id): r.genres for r in harvest.decode_genres(spark, root).collect()}
+    assert got_g == {(e["run_id"], e["feed"], e["id"]): ", ".join(names.get(c, "Desconhecido") for c in e["genre_ids"]) for e in movies}
