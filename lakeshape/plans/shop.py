@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeshape.operators.aggregates import exact_median_summary, round_half_up_ratio
 from lakeshape.operators.dedup import dedup_audit, latest_per_key
+from lakeshape.operators.merge import upsert_latest
 from lakeshape.operators.ranking import arg_max, top_k
 from lakeshape.sources.tables import read_table
 
@@ -46,6 +47,12 @@ def sales_current(spark: SparkSession, root: str) -> DataFrame:
     return current_sales(sales_feed(spark, root))
 
 
+def upsert_sales(spark: SparkSession, table_path: str, incoming: DataFrame, buckets: int = 64) -> DataFrame:
+    """Merge newly arrived feed rows into the current-state sales table
+    keyed by ``sale_id``; the newer ``loaded_at`` wins, reruns change nothing."""
+    return upsert_latest(spark, table_path, incoming, ["sale_id"], "loaded_at", buckets)
+
+
 def deleted_sales(spark: SparkSession, root: str) -> DataFrame:
     """Ids of soft-deleted current sales, by id."""
     cur = current_sales(sales_feed(spark, root).select("sale_id", "sale_date", "status", "deleted", "loaded_at"))

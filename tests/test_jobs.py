@@ -249,3 +249,15 @@ def test_category_share_sums_to_one(spark, root):
     rows = apps.category_share(spark, root).collect()
     assert abs(sum(r.share for r in rows) - 1.0) < 1e-9
     assert sum(1 for r in rows if r.category == "Others") == 1
+
+
+def test_sales_upsert_is_order_independent_and_idempotent(spark, root, tmp_out):
+    feed = _sales(spark, root)
+    table = f"{tmp_out}/sales_current"
+    late, early = feed.randomSplit([0.4, 0.6], seed=9)
+    shop.upsert_sales(spark, table, late, buckets=8)
+    shop.upsert_sales(spark, table, early, buckets=8)
+    once = shop.upsert_sales(spark, table, early, buckets=8)
+    expected = shop.current_sales(feed)
+    rows = sorted(map(tuple, once.select(*expected.columns).collect()), key=str)
+    assert rows == sorted(map(tuple, expected.collect()), key=str)
