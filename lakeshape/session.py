@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when the session
-    has none (a local run) is a fresh private folder created and registered.
+    The cluster names it in ``spark.checkpoint.dir``.  Only a local-mode
+    session without the setting gets a fresh private folder; on a cluster a
+    missing setting is an error, since a machine-local folder would not be
+    visible to other executors.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
@@ -21,6 +23,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             conf = jdir.get()
     if not conf:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by the cluster; "
+                "jobs keep checkpoints and intermediate tables there"
+            )
+        # a single-machine session: a private folder is as shared as it gets
         conf = tempfile.mkdtemp(prefix="lakeshape-ckpt-")
         spark.conf.set("spark.checkpoint.dir", conf)
     # make sure RDD checkpointing (DataFrame.checkpoint) writes there too
