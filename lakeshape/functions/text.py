@@ -116,8 +116,3 @@ def count_plain_vowels(c: Column) -> Column:
 def sha1_hex(c: Column) -> Column:
     """Hex SHA-1 of the UTF-8 bytes; an unsalted hash is a pseudonym only."""
     return F.sha1(c.cast("binary"))
-
-
-def title_case_words(c: Column) -> Column:
-    """Upper-case the first letter of each space-separated word."""
-    return F.initcap(c)

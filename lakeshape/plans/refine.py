@@ -61,11 +61,6 @@ def franchise_name_of(fid: Column, rules=FRANCHISE_RULES) -> Column:
     return out
 
 
-def franchise_table(spark: SparkSession, rules=FRANCHISE_RULES) -> DataFrame:
-    """The franchise rules as a small dimension (one row per rule)."""
-    return spark.createDataFrame(
-        [(fid, kw, franchise_label(kw)) for fid, kw in rules], "franchise_id int, keyword string, franchise string"
-    )
 
 
 def ingest_date_of(df: DataFrame) -> Column:

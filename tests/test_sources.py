@@ -12,6 +12,7 @@ from lakeshape.functions.arrays import distinct_map_values, sum_delimited, unnes
 from lakeshape.operators import cleaning
 from lakeshape.plans import harvest
 from lakeshape.sources import api, archives, files
+from lakeshape.sources.tables import read_partition
 
 
 def scratch():
@@ -151,3 +152,11 @@ def test_live_harvest_with_replayed_api(spark):
     records = harvest.harvest_live(spark, reqs, fetch, os.path.join(scratch(), "responses"), rate_per_second=1000.0)
     got = sorted((r.id, r.budget, r.revenue) for r in records.collect())
     assert got == [(1, 10, 20), (2, None, None), (3, 0, 5)]
+
+
+def test_read_one_partition(spark):
+    d = os.path.join(scratch(), "t")
+    spark.createDataFrame([(1, 2024), (2, 2023)], "v int, year int").write.partitionBy("year").parquet(d)
+    one = read_partition(spark, d, year=2024)
+    assert [tuple(r) for r in one.collect()] == [(1, 2024)]
+    assert "PartitionFilters: [isnotnull(year" in one._jdf.queryExecution().executedPlan().toString()
