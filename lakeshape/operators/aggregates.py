@@ -72,25 +72,26 @@ def share_with_others(
     below ``threshold`` merge into one ``other_label`` row, which is always
     emitted (0 when nothing merges).
 
-    The total is a one-row aggregate joined back by broadcast on a constant
-    key (a scalar attach, not a pair product); the second
-    grouping works on one row per label.
+    The total is a scalar subquery (a one-row aggregate evaluated once and
+    inlined into the projection), so no join is planned; the second grouping
+    works on one row per label.
     """
-    total = counts.agg(F.sum(count_col).alias("__total")).withColumn("__one", F.lit(1))
-    with_share = counts.withColumn("__one", F.lit(1)).join(F.broadcast(total), on="__one").withColumn(
-        "__share", F.col(count_col) / F.col("__total")
-    )
+    total = counts.agg(F.sum(count_col)).scalar()
+    with_share = counts.withColumn("__total", total).withColumn("__share", F.col(count_col) / F.col("__total"))
     # exact comparison: count / total < num / den  <=>  count * den < num * total
     frac = Fraction(threshold).limit_denominator(10**6)
     below = F.col(count_col) * F.lit(frac.denominator) < F.lit(frac.numerator) * F.col("__total")
     relabelled = with_share.withColumn(label, F.when(below, F.lit(other_label)).otherwise(F.col(label)))
-    merged = relabelled.groupBy(label).agg(
-        F.sum(count_col).cast("bigint").alias(count_col), F.sum("__share").alias("share")
+    # a zero row guarantees the merged label exists even when nothing merges
+    zero = counts.sparkSession.createDataFrame(
+        [(other_label, 0, 0.0)], f"{label} string, {count_col} bigint, __share double"
+    )
+    return (
+        relabelled.select(label, F.col(count_col).cast("bigint").alias(count_col), "__share")
+        .unionByName(zero)
+        .groupBy(label)
+        .agg(F.sum(count_col).cast("bigint").alias(count_col), F.sum("__share").alias("share"))
     )
-    spark = counts.sparkSession
-    placeholder = spark.createDataFrame([(other_label, 0, 0.0)], f"{label} string, {count_col} bigint, share double")
-    missing_other = placeholder.join(merged.select(label), on=label, how="left_anti")
-    return merged.unionByName(missing_other)
 
 
 def signed_balance(df: DataFrame, by: Sequence[str], amount: str, kind: str, credit: str = "C") -> DataFrame:

@@ -245,10 +245,10 @@ def products_above_mean_price(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("product_id")
         .agg((F.sum("unit_price").cast("double") / F.count(F.lit(1))).alias("mean_price"))
     )
-    overall = means.agg(F.avg("mean_price").alias("overall")).withColumn("__one", F.lit(1))
-    joined = means.withColumn("__one", F.lit(1)).join(F.broadcast(overall), on="__one")
+    # the overall mean is a scalar subquery: evaluated once, no join
+    overall = means.agg(F.avg("mean_price")).scalar()
     return (
-        joined.where(F.col("mean_price") > F.col("overall"))
+        means.where(F.col("mean_price") > overall)
         .select("product_id", "mean_price")
         .orderBy("mean_price", "product_id")
     )
