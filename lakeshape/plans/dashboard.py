@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshape.plans.refine import FRANCHISE_RULES, franchise_label, films, game_dimension, guarded_difference
+from lakeshape.plans.refine import (
+    FRANCHISE_RULES,
+    films,
+    franchise_label,
+    game_dimension_frames,
+    games,
+    guarded_difference,
+)
+from lakeshape.sources.tables import read_table
 
 
 def _label(franchise_id: int) -> str | None:
@@ -21,6 +29,14 @@ def franchise_films(spark: SparkSession, root: str, franchise_id: int) -> DataFr
     return films(spark, root).where(F.col("franchise_id") == franchise_id)
 
 
+def films_and_games(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Films and the game dimension built from the same film rows, so the
+    film subplan is planned once and its exchanges are reused."""
+    f = films(spark, root)
+    g = game_dimension_frames(games(spark, root), read_table(spark, root, "title_links"), f)
+    return f, g
+
+
 def franchise_title_count(spark: SparkSession, root: str, franchise_id: int = 1) -> DataFrame:
     """Distinct films tagged with the franchise (emitted with 0 when none)."""
     f = franchise_films(spark, root, franchise_id)
@@ -58,8 +74,9 @@ def revenue_by_franchise(spark: SparkSession, root: str) -> DataFrame:
 def popularity_by_related_game(spark: SparkSession, root: str, franchise_id: int = 1) -> DataFrame:
     """Per game linked to a film of the franchise: linked films and their
     mean popularity, each film once."""
-    f = franchise_films(spark, root, franchise_id).select(F.col("id").alias("film_id"), "popularity")
-    g = game_dimension(spark, root).where(F.col("film_id").isNotNull()).select("game_title", "film_id").distinct()
+    all_films, dim = films_and_games(spark, root)
+    f = all_films.where(F.col("franchise_id") == franchise_id).select(F.col("id").alias("film_id"), "popularity")
+    g = dim.where(F.col("film_id").isNotNull()).select("game_title", "film_id").distinct()
     return g.join(f, on="film_id", how="inner").groupBy("game_title").agg(
         F.count_distinct("film_id").cast("bigint").alias("films"), F.avg("popularity").alias("mean_popularity")
     )
@@ -68,11 +85,12 @@ def popularity_by_related_game(spark: SparkSession, root: str, franchise_id: int
 def revenue_vs_releases(spark: SparkSession, root: str, franchise_id: int = 1) -> DataFrame:
     """Per year: mean film revenue of the franchise beside the number of
     distinct linked games released that year."""
-    f = franchise_films(spark, root, franchise_id)
+    all_films, dim = films_and_games(spark, root)
+    f = all_films.where(F.col("franchise_id") == franchise_id)
     film_side = f.where(F.col("year").isNotNull()).groupBy(F.col("year").cast("int").alias("year")).agg(
         F.avg(F.col("revenue").cast("double")).alias("mean_revenue")
     )
-    g = game_dimension(spark, root).join(f.select(F.col("id").alias("film_id")), on="film_id", how="left_semi")
+    g = dim.join(f.select(F.col("id").alias("film_id")), on="film_id", how="left_semi")
     game_side = g.groupBy(F.year("game_release_date").cast("int").alias("year")).agg(
         F.count_distinct("game_title").cast("bigint").alias("games")
     ).where(F.col("year").isNotNull())
