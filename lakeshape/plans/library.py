@@ -17,22 +17,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.functions.numbers import to_money
+from lakeshape.operators.dedup import first_per_key
 from lakeshape.operators.ranking import top_k
 from lakeshape.sources.tables import read_table
 from lakeshape.sources.writers import export_csv
 
 
 def first_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Per part, its first line item.  ``min`` over a struct is a partial
-    aggregate: each task ships one row per part it saw."""
+    """Per part, its first line item: smallest (ship date, order, line,
+    supplier), a NULL in any of them sorting after every value.  The
+    row-number filter plans as a window group limit whose partial phase runs
+    before the shuffle, so each task ships one row per part it saw."""
     li = read_table(spark, root, "lineitem").select("l_partkey", "l_shipdate", "l_orderkey", "l_linenumber", "l_suppkey")
-    first = li.where(F.col("l_partkey").isNotNull()).groupBy("l_partkey").agg(
-        F.min(F.struct("l_shipdate", "l_orderkey", "l_linenumber", "l_suppkey")).alias("f")
-    )
+    order = [F.col(c).asc_nulls_last() for c in ("l_shipdate", "l_orderkey", "l_linenumber", "l_suppkey")]
+    first = first_per_key(li.where(F.col("l_partkey").isNotNull()), ["l_partkey"], order)
     return first.select(
         F.col("l_partkey").alias("book_id"),
-        F.col("f.l_suppkey").alias("author_id"),
-        F.to_date(F.col("f.l_shipdate")).alias("published"),
+        F.col("l_suppkey").alias("author_id"),
+        F.to_date(F.col("l_shipdate")).alias("published"),
     )
 
 
@@ -170,9 +172,10 @@ def write_top_publishers_export(spark: SparkSession, root: str, path: str) -> bo
 
 BOOKS_CTE = """
 fl AS (
-  SELECT l_partkey, arg_min(l_suppkey, (l_shipdate, l_orderkey, l_linenumber, l_suppkey)) AS author_id,
-         CAST(min(l_shipdate) AS DATE) AS published
-  FROM lineitem WHERE l_partkey IS NOT NULL GROUP BY l_partkey
+  SELECT l_partkey, l_suppkey AS author_id, CAST(l_shipdate AS DATE) AS published FROM (
+    SELECT *, row_number() OVER (PARTITION BY l_partkey ORDER BY l_shipdate ASC NULLS LAST, l_orderkey ASC NULLS LAST,
+                                 l_linenumber ASC NULLS LAST, l_suppkey ASC NULLS LAST) AS rn
+    FROM lineitem WHERE l_partkey IS NOT NULL) WHERE rn = 1
 ),
 books AS (
   SELECT p_partkey AS book_id, p_name AS title, CAST(round(CAST(p_retailprice AS DECIMAL(38,8)), 2) AS DECIMAL(10,2)) AS price,
