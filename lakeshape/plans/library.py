@@ -168,7 +168,7 @@ def write_top_publishers_export(spark: SparkSession, root: str, path: str) -> bo
     return export_csv(export_top_publishers(spark, root), path, sep="|", order=[F.col("rank")], single_file=True)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements
 
 BOOKS_CTE = """
 fl AS (

@@ -205,7 +205,7 @@ def population_by_generation(spark: SparkSession, root: str) -> DataFrame:
     return population_by_generation_df(generate_people(spark, root))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements
 
 NAME_ROWS_CTE = "nr AS (SELECT DISTINCT ON (name, sex, year) * FROM name_counts)"
 

@@ -263,7 +263,7 @@ def states_in_both(spark: SparkSession, root: str) -> DataFrame:
     return shop.intersect(rent)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements
 # DuckDB statements over the same tables, used by the tests as an
 # independent statement of what each job returns.
 

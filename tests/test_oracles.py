@@ -61,13 +61,13 @@ def con(root):
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql(spark, root, con, module, name):
+def test_matches_duckdb_statement(spark, root, con, module, name):
     df = getattr(module, name)(spark, root)
     assert_same(df, con, getattr(module, name.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, module, name):
+def test_matches_duckdb_statement_on_odd_rows(spark, module, name):
     import os
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
