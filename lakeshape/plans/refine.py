@@ -105,6 +105,20 @@ def franchise_dimension(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def series_by_franchise(spark: SparkSession, root: str) -> DataFrame:
+    """Trusted animated series tagged with the franchise rules: per series id
+    its latest harvest (greatest ingest date, then run), normalised title,
+    franchise id and name; untagged series give no row."""
+    series = harvest.promote_api_series(spark, root).withColumn("__ingest", ingest_date_of(harvest.promote_api_series(spark, root)))
+    latest = first_per_key(series, ["id"], [F.col("__ingest").desc(), F.col("run_id").desc()])
+    norm = match_key(F.col("title"))
+    fid = franchise_id_of(norm)
+    tagged = latest.select(
+        F.col("id").alias("series_id"), norm.alias("title"), fid.alias("franchise_id"), franchise_name_of(fid).alias("franchise")
+    )
+    return tagged.where(F.col("franchise_id").isNotNull())
+
+
 def time_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Distinct valid release dates of trusted films with calendar parts."""
     dates = harvest.promote_api_movies(spark, root).select(parse_iso_date(F.col("release_date")).alias("date"))

@@ -105,6 +105,26 @@ def seller_commission(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy(F.col("commission").desc_nulls_last(), F.col("seller_id"))
 
 
+def seller_commission_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Completed-sales total and commission per registered seller and sale
+    month (first day of the month), to follow commissions over time."""
+    cur = current_sales(
+        sales_feed(spark, root).select("sale_id", "sale_date", "seller_id", "status", "quantity", "unit_price", "loaded_at")
+    )
+    monthly = completed(cur).groupBy("seller_id", F.trunc("sale_date", "month").alias("month")).agg(
+        F.sum(sale_value()).alias("total")
+    )
+    sellers = read_table(spark, root, "sellers").select("seller_id", F.col("seller_name").alias("seller"), "commission_pct")
+    joined = monthly.join(sellers, on="seller_id", how="inner")
+    return joined.select(
+        "seller_id",
+        "seller",
+        "month",
+        F.round(F.col("total"), 2).cast("decimal(38,2)").alias("total_sales"),
+        F.round(F.col("total").cast("decimal(38,2)") * F.col("commission_pct") / F.lit(100), 2).cast("decimal(38,2)").alias("commission"),
+    )
+
+
 def top_customer(spark: SparkSession, root: str, status: str | None = None) -> DataFrame:
     """The customer with the highest total spend over current sales."""
     cur = current_sales(
@@ -282,7 +302,7 @@ t AS (
 )
 SELECT t.seller_id, s.seller_name AS seller,
        CAST(round(t.total, 2) AS DECIMAL(38,2)) AS total_sales,
-       CAST(round(CAST(t.total AS DECIMAL(38,6)) * s.commission_pct / 100, 2) AS DECIMAL(38,2)) AS commission
+       CAST(round(CAST(t.total AS DECIMAL(38,6)) * s.commission_pct * 0.01, 2) AS DECIMAL(38,2)) AS commission
 FROM t JOIN sellers s USING (seller_id)
 """
 
@@ -351,16 +371,24 @@ SELECT DISTINCT sale_id, loaded_at, customer_id, sha1(customer_name) AS customer
 """
 
 MEAN_SPEND_BY_STATE_SQL = f"""
-WITH {CURRENT_SALES_CTE}
-SELECT state, CAST(round(sum(CAST(quantity AS DECIMAL(10,0)) * unit_price) / count(*), 2) AS DECIMAL(38,2)) AS mean_spend
-FROM cur WHERE status = 'Concluído' GROUP BY state
+WITH {CURRENT_SALES_CTE},
+g AS (
+  SELECT state, CAST(sum(CAST(quantity AS DECIMAL(10,0)) * unit_price) * 100 AS HUGEINT) AS cents, count(*) AS n
+  FROM cur WHERE status = 'Concluído' GROUP BY state
+)
+SELECT state, CAST(CAST((2 * cents + n) // (2 * n) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) AS mean_spend FROM g
 """
 
 MEAN_QUANTITY_BY_STATE_PRODUCT_SQL = f"""
-WITH {CURRENT_SALES_CTE}
-SELECT state, product_id, min(product_name) AS product_name,
-       CAST(round(avg(CAST(quantity AS DECIMAL(18,4))), 4) AS DECIMAL(14,4)) AS mean_quantity
-FROM cur WHERE status = 'Concluído' GROUP BY state, product_id
+WITH {CURRENT_SALES_CTE},
+g AS (
+  SELECT state, product_id, min(product_name) AS product_name,
+         CAST(sum(quantity) AS HUGEINT) * 10000 AS units, count(quantity) AS n
+  FROM cur WHERE status = 'Concluído' GROUP BY state, product_id
+)
+SELECT state, product_id, product_name,
+       CAST(CAST((2 * units + n) // (2 * n) AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(14,4)) AS mean_quantity
+FROM g
 """
 
 TOP_CUSTOMER_SQL = f"""
@@ -391,3 +419,16 @@ SELECT product_id, mean_price FROM m WHERE mean_price > (SELECT avg(mean_price)
 """
 
 SALES_CURRENT_SQL = f"WITH {CURRENT_SALES_CTE} SELECT * FROM cur"
+
+SELLER_COMMISSION_BY_MONTH_SQL = f"""
+WITH {CURRENT_SALES_CTE},
+t AS (
+  SELECT seller_id, CAST(date_trunc('month', sale_date) AS DATE) AS month,
+         sum(CAST(quantity AS DECIMAL(10,0)) * unit_price) AS total
+  FROM cur WHERE status = 'Concluído' GROUP BY 1, 2
+)
+SELECT t.seller_id, s.seller_name AS seller, t.month,
+       CAST(round(t.total, 2) AS DECIMAL(38,2)) AS total_sales,
+       CAST(round(CAST(t.total AS DECIMAL(38,6)) * s.commission_pct * 0.01, 2) AS DECIMAL(38,2)) AS commission
+FROM t JOIN sellers s USING (seller_id)
+"""

@@ -487,3 +487,22 @@ def test_time_dimension_and_genres(spark, name):
              878: "Science Fiction", 10770: "TV Movie", 53: "Thriller", 10752: "War", 37: "Western"}
     got_g = {(r.run_id, r.feed, r.id): r.genres for r in harvest.decode_genres(spark, root).collect()}
     assert got_g == {(e["run_id"], e["feed"], e["id"]): ", ".join(names.get(c, "Desconhecido") for c in e["genre_ids"]) for e in movies}
+
+
+@pytest.mark.parametrize("name", ROOTS)
+def test_series_by_franchise(spark, name):
+    root = folder(name)
+    series = [e for e in py_harvest(root).values() if e["content_type"] == "tv" and e["genre_ids"] is not None and 16 in e["genre_ids"]]
+    best = {}
+    for e in series:
+        key = (e["ingest_date"], e["run_id"])
+        if e["id"] not in best or key > best[e["id"]][0]:
+            best[e["id"]] = (key, e)
+    expected = {}
+    for sid, (_, e) in best.items():
+        norm = None if e["title"] is None else e["title"].strip(" ").lower()
+        fr = next((i + 1 for i, kw in enumerate(RULES) if norm is not None and kw in norm), None)
+        if fr is not None:
+            expected[sid] = (norm, fr)
+    got = {r.series_id: (r.title, r.franchise_id) for r in refine.series_by_franchise(spark, root).collect()}
+    assert got == expected

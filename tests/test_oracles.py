@@ -22,6 +22,8 @@ CASES = [
     (shop, "weakest_seller_dependents"),
     (shop, "products_above_mean_price"),
     (shop, "sales_current"),
+    (shop, "seller_commission_by_month"),
+    (rentals, "rental_revenue_by_car_brand"),
     (sales_report, "sales_daily_report"),
     (library, "books_since"),
     (library, "priciest_books"),
