@@ -12,7 +12,7 @@ import unicodedata
 import pyarrow.parquet as pq
 import pytest
 
-from lakeshape.plans import actors, catalog, dashboard, harvest, refine, registry
+from lakeshape.plans import actors, catalog, dashboard, harvest, refine, registry, rentals
 
 ROOTS = ["sf0.01", "odd"]
 GENRES = {28, 12, 16, 35, 80, 99, 18, 10751, 14, 36, 27, 10402, 9648, 10749, 878, 10770, 53, 10752, 37}
@@ -506,3 +506,66 @@ def test_series_by_franchise(spark, name):
             expected[sid] = (norm, fr)
     got = {r.series_id: (r.title, r.franchise_id) for r in refine.series_by_franchise(spark, root).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ROOTS)
+def test_route_archive_members(spark, name):
+    root = folder(name)
+    files = {}
+    for r in rows(root, "catalog_csv_lines"):
+        files.setdefault(r["file_path"], []).append(r)
+    expected = {}
+    for path, lines in files.items():
+        fname = path.rsplit("/", 1)[-1]
+        low = fname.lower()
+        if not low.endswith(".csv"):
+            continue
+        route = "movies" if "movies" in low else "series" if "series" in low else None
+        if route is None:
+            continue
+        y, m, d = re.search(r"/(\d{4})/(\d{2})/(\d{2})/[^/]*$", path).groups()
+        data = sum(1 for ln in lines if ln["line_no"] > 1 and ln["line"].strip(" ") != "")
+        expected[path] = (route, dt.date(int(y), int(m), int(d)), len(lines), data)
+    got = {r.file_path: (r.route, r.ingest_date, r.line_count, r.data_lines) for r in catalog.route_archive_members(spark, root).collect()}
+    assert got == expected
+
+
+def _compact(text):
+    if text is None or not re.fullmatch(r"\d{8}", text):
+        return None
+    try:
+        return dt.date(int(text[:4]), int(text[4:6]), int(text[6:]))
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("name", ROOTS)
+def test_customers_upsert(spark, name):
+    root = folder(name)
+    cols = ["customer_name", "customer_city", "customer_state", "customer_country"]
+    old, new = {}, {}
+    for r in sorted(rows(root, "car_rentals"), key=lambda r: r["rental_id"]):
+        d = _compact(r["rental_date"])
+        target = old if d is not None and d < dt.date(2024, 1, 1) else new
+        target.setdefault(r["customer_id"], tuple(r[c] for c in cols))
+    expected = {k: v + ("existing",) for k, v in old.items()}
+    expected.update({k: v + ("inserted",) for k, v in new.items() if k not in old})
+    got = {r.customer_id: tuple(r)[1:] for r in rentals.customers_upsert(spark, root).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("name", ROOTS)
+def test_registry_by_class_and_film_frequency(spark, name):
+    root = folder(name)
+    clean = py_clean(py_registry(root))
+    per = {}
+    for row in clean:
+        per.setdefault(row[6], []).append(row[1])
+    expected = {k: (len(v), len({x for x in v if x is not None})) for k, v in per.items()}
+    got = {r.therapeutic_class: (r.registrations, r.distinct_products) for r in registry.registry_by_class(spark, root).collect()}
+    assert got == expected
+    tops = {}
+    for v in py_actor_rows(root).values():
+        if v[4] is not None:
+            tops[v[4]] = tops.get(v[4], 0) + 1
+    assert {r.top_movie: r.actors for r in actors.top_film_frequency(spark, root).collect()} == tops
