@@ -8,6 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshape.session import materialize
+
 
 def round_half_up_ratio(num: Column, den: Column, scale: int, precision: int = 38) -> Column:
     """``num / den`` rounded half-up (away from zero) to ``scale`` places, exactly.
@@ -29,39 +31,60 @@ def round_half_up_ratio(num: Column, den: Column, scale: int, precision: int = 3
 
 
 def exact_median_summary(
-    df: DataFrame, keys: Sequence[str], value: str
+    df: DataFrame, keys: Sequence[str], value: str, buckets: int | None = None
 ) -> DataFrame:
     """Per group: count, min, max, mean and exact median of ``value``.
 
-    Rows are first pre-aggregated to (key, value, count) on the map side, so
-    a hot group is reduced to its distinct values before it is shuffled and
-    no group's raw rows are ever collected in one task.  A running count over
-    the distinct values of a group locates the middle one (odd count) or the
-    two middle ones (even count, averaged).
+    1. Rows are pre-aggregated map-side to (key, value, count), so a hot
+       group shrinks to its distinct values before any shuffle.
+    2. Those rows are range-partitioned on (key, value) and checkpointed: a
+       group with very many distinct values is spread over several ranges
+       instead of landing in one task.
+    3. A small table of per-(range, key) counts gives each range the number
+       of the key's values in earlier ranges (at most one row per range per
+       key) and the key's total.
+    4. Running counts inside each (range, key) plus that offset give every
+       distinct value its cumulative position; the middle value (odd count)
+       or the two middle values (even count, averaged) are picked out and
+       everything is folded back to one row per key with partial
+       aggregation.
     """
     keys = list(keys)
+    spark = df.sparkSession
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
-    w_run = Window.partitionBy(*keys).orderBy(F.col(value)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*keys)
-    ranked = vals.select(
+    order = [*[F.col(k) for k in keys], F.col(value)]
+    ranged = materialize(
+        vals.repartitionByRange(buckets, *order).sortWithinPartitions(*order).withColumn("__b", F.spark_partition_id())
+    )
+    per_range = ranged.groupBy("__b", *keys).agg(F.sum("__c").alias("__s"))
+    by_key = Window.partitionBy(*keys)
+    offsets = per_range.select(
+        "__b",
         *keys,
-        value,
-        "__c",
-        F.sum("__c").over(w_run).alias("__cum"),
-        F.sum("__c").over(w_all).alias("__n"),
+        F.coalesce(F.sum("__s").over(by_key.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"),
+        F.sum("__s").over(by_key).alias("__n"),
     )
+    w_run = Window.partitionBy("__b", *keys).orderBy(F.col(value)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    positioned = ranged.withColumn("__run", F.sum("__c").over(w_run)).join(offsets, on=["__b", *keys], how="inner")
+    positioned = positioned.withColumn("__cum", F.col("__off") + F.col("__run"))
+
     def covers(pos: Column) -> Column:
         return (F.col("__cum") >= pos) & (F.col("__cum") - F.col("__c") < pos)
 
     lo = F.floor((F.col("__n") + 1) / 2)
     hi = F.floor(F.col("__n") / 2) + 1
-    return ranked.groupBy(*keys).agg(
+    return positioned.groupBy(*keys).agg(
         F.sum("__c").cast("bigint").alias("count"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
         # exact decimal sum, one rounding to double, then a double division
         (F.sum(F.col(value) * F.col("__c")).cast("double") / F.sum("__c").cast("double")).alias("mean"),
-        ((F.max(F.when(covers(lo), F.col(value))).cast("double") + F.max(F.when(covers(hi), F.col(value))).cast("double")) / 2).alias("median"),
+        (
+            (F.max(F.when(covers(lo), F.col(value))).cast("double") + F.max(F.when(covers(hi), F.col(value))).cast("double"))
+            / 2
+        ).alias("median"),
     )
 
 

@@ -84,9 +84,11 @@ def test_nearest_by_date_matches_brute_force(spark):
 
 def test_exact_median_summary(spark):
     rng = random.Random(5)
+    # key 1 is hot and has many distinct values, so it spans several ranges
     rows = [(rng.randint(1, 4), Decimal(rng.randint(1, 50)) / 4) for _ in range(300)] + [(9, None), (8, Decimal("2.50"))]
+    rows += [(1, Decimal(rng.randint(1, 100000)) / 100) for _ in range(2000)]
     df = spark.createDataFrame(rows, "k int, v decimal(18,2)")
-    got = {r.k: r for r in exact_median_summary(df, ["k"], "v").collect()}
+    got = {r.k: r for r in exact_median_summary(df, ["k"], "v", buckets=5).collect()}
     for k in {r[0] for r in rows if r[1] is not None}:
         vals = [float(v) for kk, v in rows if kk == k and v is not None]
         assert got[k]["count"] == len(vals)
