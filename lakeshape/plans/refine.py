@@ -109,7 +109,8 @@ def series_by_franchise(spark: SparkSession, root: str) -> DataFrame:
     """Trusted animated series tagged with the franchise rules: per series id
     its latest harvest (greatest ingest date, then run), normalised title,
     franchise id and name; untagged series give no row."""
-    series = harvest.promote_api_series(spark, root).withColumn("__ingest", ingest_date_of(harvest.promote_api_series(spark, root)))
+    trusted = harvest.promote_api_series(spark, root)
+    series = trusted.withColumn("__ingest", ingest_date_of(trusted))
     latest = first_per_key(series, ["id"], [F.col("__ingest").desc(), F.col("run_id").desc()])
     norm = match_key(F.col("title"))
     fid = franchise_id_of(norm)
