@@ -9,6 +9,10 @@ series to trusted tables.
 
 from __future__ import annotations
 
+import datetime as _dt
+import time
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -332,10 +336,12 @@ def decode_genres(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- games
 
 
-def harvest_release_dates(spark: SparkSession, root: str, lo: int = 1996, hi: int = 2022) -> DataFrame:
-    """One release date per searched game title: in the latest search with a
-    qualifying result, the first qualifying result by position."""
-    gs = read_table(spark, root, "game_search")
+def release_dates_from_search(gs: DataFrame, lo: int = 1996, hi: int = 2022) -> DataFrame:
+    """One release date per searched term from search-result rows
+    (term, position, game_name, first_release_date, searched_at): in the
+    latest search with a qualifying result, the first qualifying result by
+    position.  A result qualifies when its lower-cased name contains the
+    lower-cased term and its UTC release year lies in [lo, hi]."""
     rel = epoch_to_date(F.col("first_release_date"))
     ok = (
         F.col("first_release_date").isNotNull()
@@ -347,6 +353,39 @@ def harvest_release_dates(spark: SparkSession, root: str, lo: int = 1996, hi: in
     return best.select(F.col("term").alias("game"), "release_date", "game_name", "searched_at")
 
 
+def harvest_release_dates(spark: SparkSession, root: str, lo: int = 1996, hi: int = 2022) -> DataFrame:
+    """One release date per searched game title from the stored searches."""
+    return release_dates_from_search(read_table(spark, root, "game_search"), lo, hi)
+
+
+SEARCH_SCHEMA = "term STRING, position INT, game_name STRING, first_release_date BIGINT, searched_at TIMESTAMP_NTZ"
+
+
+def search_games_live(terms: DataFrame, search, rate_per_second: float = 1.0, tasks: int = 1) -> DataFrame:
+    """Search results for each distinct term through the injected
+    ``search(term) -> [(game_name, first_release_date), ...]``, one call per
+    term, the overall call rate split over ``tasks`` callers.  The rows have
+    the layout of the stored search table, so
+    :func:`release_dates_from_search` applies unchanged."""
+    gap = tasks / rate_per_second if rate_per_second > 0 else 0.0
+
+    def call(batches):
+        last = 0.0
+        for batch in batches:
+            out = []
+            for term in batch["term"]:
+                wait = last + gap - time.monotonic()
+                if wait > 0:
+                    time.sleep(wait)
+                last = time.monotonic()
+                at = _dt.datetime.now()
+                for pos, (name, released) in enumerate(search(term) or [], start=1):
+                    out.append((term, pos, name, released, at))
+            yield pd.DataFrame(out, columns=["term", "position", "game_name", "first_release_date", "searched_at"])
+
+    return terms.select("term").distinct().repartition(tasks).mapInPandas(call, SEARCH_SCHEMA)
+
+
 def land_release_dates(spark: SparkSession, root: str, raw_root: str, day: str) -> None:
     """Land (game, release_date) records as JSON in the raw zone for ``day``."""
     rows = harvest_release_dates(spark, root).select("game", F.col("release_date").cast("string").alias("release_date"))

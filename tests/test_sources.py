@@ -1,5 +1,6 @@
 """File readers, the API harvester and archive landing on files written here."""
 
+import datetime as dt
 import io
 import json
 import os
@@ -160,3 +161,15 @@ def test_read_one_partition(spark):
     one = read_partition(spark, d, year=2024)
     assert [tuple(r) for r in one.collect()] == [(1, 2024)]
     assert "PartitionFilters: [isnotnull(year" in one._jdf.queryExecution().executedPlan().toString()
+
+
+def test_live_game_search_feeds_release_dates(spark):
+    # replayed search service
+    results = {
+        "Starbloom Quest": [("Starbloom Quest 2", 1500000000), ("Starbloom Quest", 1458000000), ("Starbloom Quest", None)],
+        "Old Game": [("Old Game", 100)],  # 1970: out of the year range
+    }
+    terms = spark.createDataFrame([("Starbloom Quest",), ("Old Game",), ("Starbloom Quest",)], "term string")
+    rows = harvest.search_games_live(terms, lambda t: results.get(t, []), rate_per_second=1000.0, tasks=2)
+    got = [(r.game, r.release_date, r.game_name) for r in harvest.release_dates_from_search(rows).collect()]
+    assert got == [("Starbloom Quest", dt.date(2017, 7, 14), "Starbloom Quest 2")]
