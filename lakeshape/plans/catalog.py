@@ -164,3 +164,36 @@ def land_routed_files(spark: SparkSession, root: str, dst: str) -> DataFrame:
         .text(dst)
     )
     return manifest.withColumn("skipped", F.col("route").isNull())
+
+
+# ------------------------------------------------------------ DuckDB statements
+
+_INT_FIELD = "CASE WHEN regexp_full_match(trim(f[{i}]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[{i}]) AS INTEGER) END"
+_NUM_FIELD = (
+    "CASE WHEN regexp_full_match(trim(f[{i}]), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN TRY_CAST(trim(f[{i}]) AS FLOAT) END"
+)
+_PATH_PART = "CAST(regexp_extract(file_path, '/([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/[^/]*$', {g}) AS INTEGER)"
+
+READ_CATALOG_CSV_SQL = f"""
+SELECT file_path, line_no,
+       NULLIF(f[1], '') AS id, NULLIF(f[2], '') AS title, NULLIF(f[3], '') AS original_title,
+       {_INT_FIELD.format(i=4)} AS release_year, {_INT_FIELD.format(i=5)} AS runtime_minutes,
+       NULLIF(f[6], '') AS genre, {_NUM_FIELD.format(i=7)} AS vote_average, {_INT_FIELD.format(i=8)} AS vote_count,
+       {_PATH_PART.format(g=1)} AS ingest_year, {_PATH_PART.format(g=2)} AS ingest_month, {_PATH_PART.format(g=3)} AS ingest_day
+FROM (SELECT file_path, line_no, string_split(line, '|') AS f FROM catalog_csv_lines
+      WHERE starts_with(file_path, 'raw/local/csv/movies/') AND ends_with(file_path, '.csv') AND line_no > 1)
+"""
+
+ROUTE_ARCHIVE_MEMBERS_SQL = """
+WITH files AS (
+  SELECT file_path, lower(regexp_extract(file_path, '([^/]*)$', 1)) AS name, count(*) AS line_count,
+         count(*) FILTER (WHERE line_no > 1 AND trim(line) <> '') AS data_lines
+  FROM catalog_csv_lines GROUP BY file_path
+)
+SELECT file_path,
+       CASE WHEN name LIKE '%movies%' THEN 'movies' ELSE 'series' END AS route,
+       CAST(strptime(regexp_extract(file_path, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1), '%Y/%m/%d') AS DATE) AS ingest_date,
+       line_count, data_lines
+FROM files WHERE ends_with(name, '.csv') AND (name LIKE '%movies%' OR name LIKE '%series%')
+"""

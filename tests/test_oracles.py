@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeshape.plans import apps, ledger, library, names, rentals, sales_report, shop
+from lakeshape.plans import apps, catalog, ledger, library, names, rentals, sales_report, shop
 from oracle import assert_same, duck
 
 CASES = [
@@ -54,6 +54,8 @@ CASES = [
     (rentals, "rental_date_dimension"),
     (rentals, "check_rental_constraints"),
     (ledger, "ledger_balance"),
+    (catalog, "read_catalog_csv"),
+    (catalog, "route_archive_members"),
 ]
 
 
