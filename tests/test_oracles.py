@@ -54,6 +54,7 @@ CASES = [
     (rentals, "rental_date_dimension"),
     (rentals, "check_rental_constraints"),
     (ledger, "ledger_balance"),
+    (ledger, "best_three_mean"),
     (catalog, "read_catalog_csv"),
     (catalog, "route_archive_members"),
 ]
