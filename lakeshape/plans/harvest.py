@@ -391,3 +391,18 @@ def land_release_dates(spark: SparkSession, root: str, raw_root: str, day: str)
     rows = harvest_release_dates(spark, root).select("game", F.col("release_date").cast("string").alias("release_date"))
     rows.write.mode("overwrite").json(f"{raw_root.rstrip('/')}/gameapi/json/{day}")
 
+
+
+# ------------------------------------------------------------ DuckDB statements
+
+HARVEST_RELEASE_DATES_SQL = """
+WITH q AS (
+  SELECT term, position, game_name, searched_at,
+         CAST(DATE '1970-01-01' + to_days(CAST(floor(first_release_date / 86400) AS INTEGER)) AS DATE) AS release_date
+  FROM game_search
+  WHERE first_release_date IS NOT NULL AND contains(lower(game_name), lower(term))
+)
+SELECT term AS game, release_date, game_name, searched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY term ORDER BY searched_at DESC, position) AS rn
+  FROM q WHERE year(release_date) BETWEEN 1996 AND 2022
+) WHERE rn = 1"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeshape.plans import apps, catalog, ledger, library, names, rentals, sales_report, shop
+from lakeshape.plans import apps, catalog, harvest, ledger, library, names, rentals, sales_report, shop
 from oracle import assert_same, duck
 
 CASES = [
@@ -57,6 +57,7 @@ CASES = [
     (ledger, "best_three_mean"),
     (catalog, "read_catalog_csv"),
     (catalog, "route_archive_members"),
+    (harvest, "harvest_release_dates"),
 ]
 
 
