@@ -197,3 +197,13 @@ SELECT file_path,
        line_count, data_lines
 FROM files WHERE ends_with(name, '.csv') AND (name LIKE '%movies%' OR name LIKE '%series%')
 """
+
+PROMOTE_CATALOG_CSV_SQL = f"""
+WITH r AS ({READ_CATALOG_CSV_SQL}),
+t AS (
+  SELECT NULLIF(trim(id), '') AS id, NULLIF(trim(title), '') AS title, NULLIF(trim(original_title), '') AS original_title,
+         release_year, runtime_minutes, lower(NULLIF(trim(genre), '')) AS genre, vote_average, vote_count
+  FROM r
+)
+SELECT DISTINCT * FROM t WHERE contains(genre, 'animation') OR contains(genre, 'animação')
+"""

@@ -57,6 +57,8 @@ CASES = [
     (ledger, "best_three_mean"),
     (catalog, "read_catalog_csv"),
     (catalog, "route_archive_members"),
+    (catalog, "promote_catalog_csv"),
+    (rentals, "normalize_rentals"),
     (harvest, "harvest_release_dates"),
 ]
 
