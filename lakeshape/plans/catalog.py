@@ -207,3 +207,21 @@ t AS (
 )
 SELECT DISTINCT * FROM t WHERE contains(genre, 'animation') OR contains(genre, 'animação')
 """
+
+CATALOG_FILE_MANIFEST_SQL = """
+WITH files AS (
+  SELECT file_path, lower(regexp_extract(file_path, '([^/]*)$', 1)) AS name, count(*) AS line_count,
+         count(*) FILTER (WHERE line_no > 1 AND trim(line) <> '') AS data_lines
+  FROM catalog_csv_lines GROUP BY file_path
+),
+routed AS (
+  SELECT *, CASE WHEN NOT ends_with(name, '.csv') THEN NULL WHEN name LIKE '%movies%' THEN 'movies'
+                 WHEN name LIKE '%series%' THEN 'series' END AS route
+  FROM files
+)
+SELECT file_path, route,
+       TRY_CAST(strptime(regexp_extract(file_path, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$', 1), '%Y/%m/%d') AS DATE) AS ingest_date,
+       line_count, data_lines,
+       CASE WHEN route IS NOT NULL THEN 'routed' WHEN NOT ends_with(name, '.csv') THEN 'not csv' ELSE 'no route keyword' END AS status
+FROM routed
+"""

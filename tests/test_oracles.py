@@ -58,6 +58,7 @@ CASES = [
     (catalog, "read_catalog_csv"),
     (catalog, "route_archive_members"),
     (catalog, "promote_catalog_csv"),
+    (catalog, "catalog_file_manifest"),
     (rentals, "normalize_rentals"),
     (harvest, "harvest_release_dates"),
 ]
