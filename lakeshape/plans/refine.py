@@ -350,6 +350,17 @@ def game_film_series_bridge(spark: SparkSession, root: str) -> DataFrame:
     return refine_by_union_tables(spark, root)["bridge"]
 
 
+def catalogue_genre_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Genre dimension of the union refine: each normalised genre name of
+    the stacked film and series facts with the number of titles carrying it."""
+    t = refine_by_union_tables(spark, root)
+    both = aligned_union([t["film_fact"].select("genres"), t["series_fact"].select("genres")])
+    genres = both.select(F.explode(F.split(F.col("genres"), r",\s*")).alias("genre")).select(
+        F.lower(F.trim(F.col("genre"))).alias("genre")
+    )
+    return genres.where(F.col("genre") != "").groupBy("genre").agg(F.count(F.lit(1)).cast("bigint").alias("titles"))
+
+
 def write_refine_by_union(spark: SparkSession, root: str, refined_root: str) -> None:
     for name, df in refine_by_union_tables(spark, root).items():
         write_parquet(df, f"{refined_root.rstrip('/')}/union/{name}")
