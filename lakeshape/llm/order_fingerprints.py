@@ -71,7 +71,7 @@ def in_ranges(docs: DataFrame, ranges: int) -> DataFrame:
     follows = {heads[i]["doc_id"]: heads[i - 1]["range"] for i in range(len(heads))}
     if not follows:
         return dealt.withColumn("guest", F.lit(False))
-    before = docs.sparkSession.createDataFrame([*follows.items()], "doc_id bigint, range int")
+    before = docs.sparkSession.createDataFrame([*follows.items()], "doc_id bigint not null, range int not null")
     guests = docs.join(F.broadcast(before), "doc_id").withColumn("guest", F.lit(True))
     return dealt.withColumn("guest", F.lit(False)).unionByName(guests)
 
@@ -87,7 +87,8 @@ def edit_report(docs: DataFrame) -> DataFrame:
     """
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = in_ranges(docs, parts).repartition(parts, "range")
+    # by range, so that each task has one range; by hash some would have several
+    rows = in_ranges(docs, parts).repartitionByRange(parts, "range")
     order = Window.partitionBy("range").orderBy("guest", "doc_id", "text")
     length = F.length("text")
     half = F.floor(length / 2).cast("int")
