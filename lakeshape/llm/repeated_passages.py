@@ -29,6 +29,8 @@ WINDOW = 50
 #: Windows hashed before they are sorted and sent.
 BATCH_WINDOWS = 1_000_000
 PACKED = "bucket int, keys binary, docs binary, spots binary, more binary"
+#: Stands for a null doc_id, whose row neither gives nor loses passages.
+NO_ID = -(1 << 63)
 SPANS = "doc_id bigint, first int, last int"
 
 
@@ -139,7 +141,7 @@ def _anchor_windows(rows: Iterator[tuple], window: int) -> Iterator[tuple]:
     """All half-size windows of each text; those at multiples of the size are the blocks."""
     block = window // 2
     for key, text in rows:
-        words = _word_hashes(text)
+        words = _word_hashes(text) if key != NO_ID else ()
         if len(words) >= window:
             grams = rolling(words, block)
             spots = np.arange(len(grams), dtype=np.int32)
@@ -165,7 +167,8 @@ def _full_windows(rows: Iterator[tuple], window: int) -> Iterator[tuple]:
 def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id, spans``: where windows start that a document with a smaller doc_id also has.
 
-    ``texts`` holds ``doc_id bigint, text`` without nulls, partitioned by doc_id.
+    ``texts`` holds ``doc_id bigint, text`` without nulls, partitioned by doc_id;
+    rows with ``NO_ID`` take no part.
     """
     groups = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -190,10 +193,13 @@ def _kept(words: list[bytes], spans: list | None, window: int) -> list[bytes]:
 
 
 def _with_spans(docs: DataFrame, window: int) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    # without nulls no use of the table needs a filter of its own, so all share one shuffle of the texts
+    key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id")
+    texts = docs.select(key, F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
-    found = repeated_spans(texts.where("doc_id is not null"), window)
-    return texts.join(found.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "spans")
+    found = repeated_spans(texts, window)
+    rows = texts.join(found.hint("shuffle_hash"), "doc_id", "left")
+    return rows.select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "text", "spans")
 
 
 def removal_report(docs: DataFrame, window: int = WINDOW) -> DataFrame:
