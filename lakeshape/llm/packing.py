@@ -12,24 +12,26 @@ from __future__ import annotations
 
 import heapq
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.llm.batches import map_rows
+from lakeshape.llm.bpe_automaton import byte_characters
 from lakeshape.session import materialize
 from lakeshape.sources.tables import read_table
 
 SEQUENCE_LENGTH = 4096
 END_ID = 2
 #: Encoded chunks kept per process; a full table starts anew.
-CACHED = 400_000
-CHUNKS = regex.compile(r"[^ \n]+")
+CACHED = 600_000
+CLOSING = ".,;:!?"
+LAST_PLAIN_LETTER = "\u00ff"
 
 
 class ChunkEncoder:
@@ -42,21 +44,53 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        # the model reads bytes as printable characters
+        shown = {b: c for c, b in byte_characters().items()}
+        self.as_bytes = {i: "".join(shown[b] for b in chr(i).encode()) for i in range(128, ord(LAST_PLAIN_LETTER) + 1)}
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        chunks = CHUNKS.findall(text)
+        chunks = text.replace("\n", " ").split(" ")
         known = self.known
-        new = [c for c in dict.fromkeys(chunks) if c not in known]
+        new = {c for c in chunks if c not in known}
         if new:
             if len(known) + len(new) > CACHED:
                 known.clear()
-                new = list(dict.fromkeys(chunks))
-            for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[chunk] = np.array(found.ids, "<u4").tobytes()
+                new = set(chunks)
+            self._learn(new)
         return b"".join(map(known.__getitem__, chunks))
 
+    def _learn(self, chunks: set[str]) -> None:
+        """Encode chunks; those that differ in case or closing marks share the work."""
+        known, others = self.known, []
+        for chunk in chunks:
+            word = chunk.rstrip(CLOSING)
+            # for these letters, normalization is lower-casing and no split falls within the word
+            if word.isalpha() and max(word) <= LAST_PLAIN_LETTER:
+                known[chunk] = self._word(word.lower()) + self._marks(chunk[len(word) :])
+            else:
+                others.append(chunk)
+        for chunk, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[chunk] = pack_ids(found.ids)
+
+    def _word(self, word: str) -> bytes:
+        found = self.known.get(word)
+        if found is None:
+            found = self.known[word] = pack_ids([t.id for t in self.model.tokenize(word.translate(self.as_bytes))])
+        return found
+
+    def _marks(self, marks: str) -> bytes:
+        found = self.known.get(marks)
+        if found is None:
+            found = self.known[marks] = pack_ids(self.tokenizer.encode(marks, add_special_tokens=False).ids)
+        return found
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 @cache
 def load_encoder(path: str) -> ChunkEncoder:
