@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,7 +89,7 @@ def exact_median_summary(
 
 
 def share_with_others(
-    counts: DataFrame, label: str, count_col: str, threshold: float, other_label: str = "Others"
+    counts: DataFrame, label: str, count_col: str, threshold: float | Decimal, other_label: str = "Others"
 ) -> DataFrame:
     """Shares of ``count_col`` per ``label``; labels whose share is strictly
     below ``threshold`` merge into one ``other_label`` row, which is always
@@ -101,9 +101,9 @@ def share_with_others(
     """
     total = counts.agg(F.sum(count_col)).scalar()
     with_share = counts.withColumn("__total", total).withColumn("__share", F.col(count_col) / F.col("__total"))
-    # exact comparison: count / total < num / den  <=>  count * den < num * total
-    frac = Fraction(threshold).limit_denominator(10**6)
-    below = F.col(count_col) * F.lit(frac.denominator) < F.lit(frac.numerator) * F.col("__total")
+    # exact comparison in decimals: count / total < threshold  <=>  count < threshold * total
+    whole = F.col("__total").cast("decimal(19,0)")
+    below = F.col(count_col) < F.lit(Decimal(str(threshold))) * whole
     relabelled = with_share.withColumn(label, F.when(below, F.lit(other_label)).otherwise(F.col(label)))
     # a zero row guarantees the merged label exists even when nothing merges
     zero = counts.sparkSession.createDataFrame(

@@ -64,8 +64,9 @@ def page_items(pages: DataFrame) -> DataFrame:
     position and the title/date fields chosen by feed."""
     exploded = pages.select(
         "response_id", "run_id", "feed", "request", "page", "fetched_at",
-        F.posexplode(F.col("doc.results")).alias("position", "it"),
-    )
+        # the outer form adds no filter on the parsed body, which would parse it again
+        F.posexplode_outer(F.col("doc.results")).alias("position", "it"),
+    ).where(F.col("position").isNotNull())
     tv = F.col("feed") == SERIES_FEED
     return exploded.select(
         "response_id", "run_id", "feed", "request", "page", "fetched_at",
@@ -130,7 +131,7 @@ def kept_items(items: DataFrame) -> DataFrame:
     return items.join(last_ok, on=seq_cols, how="inner").where(F.col("page") <= F.col("__last_ok")).drop("__last_ok")
 
 
-VALID_TITLE = r"[A-Za-z\s]"
+VALID_TITLE = r"[A-Za-z\s\p{Z}]"
 
 
 def search_term(request: Column) -> Column:
@@ -179,7 +180,7 @@ def harvest_live(
     requests: DataFrame,
     fetch,
     responses_path: str,
-    max_pages: int = 50,
+    max_pages: int | None = None,
     rate_per_second: float = 1.0,
     tasks: int = 1,
 ) -> DataFrame:
@@ -210,6 +211,8 @@ def land_raw(df: DataFrame, raw_root: str, source: str, fmt: str, day_col: str)
     writer = (
         clustered(df, [day_col], 8).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col)
     )
+    if fmt == "json":
+        writer = writer.option("ignoreNullFields", False)
     getattr(writer, fmt)(path)
 
 
@@ -261,9 +264,19 @@ def write_json_chunks(spark: SparkSession, root: str, raw_root: str, max_bytes:
     chunk whose text would pass ``max_bytes`` is split into numbered parts
     instead of losing records."""
     chunks = json_chunks(harvest_catalog(spark, root))
-    size = F.octet_length(F.to_json(F.struct(*[c for c in chunks.columns if c != "chunk_no"]))) + 1
+    record = F.struct(*[c for c in chunks.columns if c != "chunk_no"])
+    size = F.octet_length(F.to_json(record, {"ignoreNullFields": "false"})) + 1
     w = Window.partitionBy("run_id", "feed", "chunk_no").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    parts = chunks.withColumn("part", F.floor(F.sum(size).over(w) / max_bytes).cast("int"))
+    # a record opens a new part if it would take the current one past the limit; one byte is the array's own
+    fill = F.aggregate(
+        F.collect_list(size).over(w),
+        F.struct(F.lit(0).alias("part"), F.lit(1).alias("used")),
+        lambda at, more: F.when(
+            (at["used"] > 1) & (at["used"] + more > max_bytes),
+            F.struct((at["part"] + 1).alias("part"), (more + 1).alias("used")),
+        ).otherwise(F.struct(at["part"].alias("part"), (at["used"] + more).alias("used"))),
+    )
+    parts = chunks.withColumn("part", fill["part"])
     return write_json_arrays(
         parts,
         f"{raw_root.rstrip('/')}/filmapi/json_chunks",

@@ -44,18 +44,18 @@ def build_lake(spark: SparkSession, root: str, lake_root: str, day: str = "2024-
     csv_films = spark.read.parquet(paths["trusted_catalog"])
     latest = refine.latest_films(api_movies)
     fact = refine.film_fact_frames(latest, csv_films)
-    write_partitioned(fact, f"{paths['refined']}/film_fact", ["ano_lancamento"])
+    write_partitioned(fact, f"{paths['refined']}/film_fact", ["released_on"])
     games = refine.game_dimension_frames(
         harvest.harvest_release_dates(spark, root), read_table(spark, root, "title_links"), latest
     )
     write_parquet(games, f"{paths['refined']}/game_dim")
     stored_fact = spark.read.parquet(f"{paths['refined']}/film_fact")
-    franchise = stored_fact.where(F.col("id_franquia").isNotNull()).select(
-        "id_filme", "id_original", "titulo", "id_franquia", refine.franchise_name_of(F.col("id_franquia")).alias("franquia")
+    franchise = stored_fact.where(F.col("franchise_no").isNotNull()).select(
+        "film_no", "api_film_id", "film_title", "franchise_no", refine.franchise_name_of(F.col("franchise_no")).alias("franquia")
     )
     write_parquet(franchise, f"{paths['refined']}/franchise_dim")
-    dates = stored_fact.where(F.col("data_lancamento").isNotNull()).select("data_lancamento").distinct()
-    write_parquet(dates.select(F.col("data_lancamento").alias("data"), *date_parts(F.col("data_lancamento"))), f"{paths['refined']}/time_dim")
+    dates = stored_fact.where(F.col("released_on").isNotNull()).select("released_on").distinct()
+    write_parquet(dates.select(F.col("released_on").alias("data"), *date_parts(F.col("released_on"))), f"{paths['refined']}/time_dim")
     return paths
 
 
@@ -63,22 +63,22 @@ def dashboard_measures(spark: SparkSession, refined_root: str) -> DataFrame:
     """Per franchise, from the stored refined tables: titles, mean revenue,
     mean known profit and linked games (each measure at its own grain)."""
     base = refined_root.rstrip("/")
-    fact = spark.read.parquet(f"{base}/film_fact").where(F.col("id_franquia").isNotNull())
-    film_side = fact.groupBy("id_franquia").agg(
-        F.count_distinct("id_filme").cast("bigint").alias("titles"),
-        F.avg(F.col("receita").cast("double")).alias("mean_revenue"),
-        F.avg(F.col("lucro").cast("double")).alias("mean_profit"),
-        F.avg("popularidade").alias("mean_popularity"),
+    fact = spark.read.parquet(f"{base}/film_fact").where(F.col("franchise_no").isNotNull())
+    film_side = fact.groupBy("franchise_no").agg(
+        F.count_distinct("film_no").cast("bigint").alias("titles"),
+        F.avg(F.col("film_revenue").cast("double")).alias("mean_revenue"),
+        F.avg(F.col("film_profit").cast("double")).alias("mean_profit"),
+        F.avg("film_popularity").alias("mean_popularity"),
     )
     games = spark.read.parquet(f"{base}/game_dim").where(F.col("film_id").isNotNull())
     game_side = (
-        games.join(fact.select(F.col("id_original").alias("film_id"), "id_franquia"), "film_id", "inner")
-        .groupBy("id_franquia")
+        games.join(fact.select(F.col("api_film_id").alias("film_id"), "franchise_no"), "film_id", "inner")
+        .groupBy("franchise_no")
         .agg(F.count_distinct("game_title").cast("bigint").alias("linked_games"))
     )
-    return film_side.join(game_side, "id_franquia", "left").select(
-        F.col("id_franquia").alias("franchise_id"),
-        refine.franchise_name_of(F.col("id_franquia")).alias("franchise"),
+    return film_side.join(game_side, "franchise_no", "left").select(
+        F.col("franchise_no").alias("franchise_id"),
+        refine.franchise_name_of(F.col("franchise_no")).alias("franchise"),
         "titles",
         "mean_revenue",
         "mean_profit",

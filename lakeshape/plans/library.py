@@ -23,12 +23,15 @@ from lakeshape.sources.tables import read_table
 from lakeshape.sources.writers import export_csv
 
 
-def first_lines(spark: SparkSession, root: str) -> DataFrame:
+def first_lines(spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
     """Per part, its first line item: smallest (ship date, order, line,
     supplier), a NULL in any of them sorting after every value.  The
     row-number filter plans as a window group limit whose partial phase runs
-    before the shuffle, so each task ships one row per part it saw."""
+    before the shuffle, so each task ships one row per part it saw.  ``only``
+    (a few rows with ``book_id``) limits the work to those parts."""
     li = read_table(spark, root, "lineitem").select("l_partkey", "l_shipdate", "l_orderkey", "l_linenumber", "l_suppkey")
+    if only is not None:
+        li = li.join(F.broadcast(only.select(F.col("book_id").alias("l_partkey"))), on="l_partkey", how="left_semi")
     order = [F.col(c).asc_nulls_last() for c in ("l_shipdate", "l_orderkey", "l_linenumber", "l_suppkey")]
     first = first_per_key(li.where(F.col("l_partkey").isNotNull()), ["l_partkey"], order)
     return first.select(
@@ -38,15 +41,19 @@ def first_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def books(spark: SparkSession, root: str) -> DataFrame:
-    """book_id, title, price, publisher_id, author_id, published."""
-    part = read_table(spark, root, "part").select(
+def listed_books(spark: SparkSession, root: str) -> DataFrame:
+    """book_id, title, price, publisher_id: what needs no line item."""
+    return read_table(spark, root, "part").select(
         F.col("p_partkey").alias("book_id"),
         F.col("p_name").alias("title"),
         to_money(F.col("p_retailprice")).alias("price"),
         F.pmod(F.col("p_size"), F.lit(25)).cast("int").alias("publisher_id"),
     )
-    return part.join(first_lines(spark, root), on="book_id", how="left")
+
+
+def books(spark: SparkSession, root: str) -> DataFrame:
+    """book_id, title, price, publisher_id, author_id, published."""
+    return listed_books(spark, root).join(first_lines(spark, root), on="book_id", how="left")
 
 
 def authors(spark: SparkSession, root: str) -> DataFrame:
@@ -80,14 +87,13 @@ def books_since(spark: SparkSession, root: str, since: str = "1998-01-01") -> Da
 
 def priciest_books(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k most expensive books, ties to the smaller id."""
-    b = books(spark, root).select("book_id", "title", "price")
+    b = listed_books(spark, root).select("book_id", "title", "price")
     return top_k(b, [F.col("price").desc_nulls_last(), F.col("book_id")], k).select("rank", "book_id", "title", "price")
 
 
 def _publisher_counts(spark: SparkSession, root: str) -> DataFrame:
-    counts = books(spark, root).groupBy("publisher_id").agg(F.count(F.lit(1)).alias("books"))
-    # publishers are the nation table: a fixed, small dimension
-    return counts.join(F.broadcast(publishers(spark, root)), on="publisher_id", how="inner")
+    counts = listed_books(spark, root).groupBy("publisher_id").agg(F.count(F.lit(1)).alias("books"))
+    return counts.join(publishers(spark, root), on="publisher_id", how="inner")
 
 
 def top_publishers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -114,7 +120,7 @@ def authors_outside_states(spark: SparkSession, root: str, states: Sequence[str]
     not in ``states``.  A semi join: each author once, no pair expansion."""
     outside_pubs = publishers(spark, root).where(F.col("state").isNotNull() & ~F.col("state").isin(*states))
     outside_books = books(spark, root).select("author_id", "publisher_id").join(
-        F.broadcast(outside_pubs.select("publisher_id")), on="publisher_id", how="left_semi"
+        outside_pubs.select("publisher_id"), on="publisher_id", how="left_semi"
     )
     return authors(spark, root).join(outside_books, on="author_id", how="left_semi").select("author_id", "name")
 
@@ -136,11 +142,11 @@ def authors_without_books(spark: SparkSession, root: str) -> DataFrame:
 
 def priciest_books_detailed(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k most expensive books with author and publisher names."""
-    b = books(spark, root).select("book_id", "title", "price", "author_id", "publisher_id")
-    top = top_k(b, [F.col("price").desc_nulls_last(), F.col("book_id")], k)
+    top = top_k(listed_books(spark, root), [F.col("price").desc_nulls_last(), F.col("book_id")], k)
+    top = top.join(first_lines(spark, root, only=top), on="book_id", how="left")
     # k rows: the joins below run on a bounded side
     named = top.join(authors(spark, root).withColumnRenamed("name", "author"), on="author_id", how="left").join(
-        F.broadcast(publishers(spark, root).select("publisher_id", F.col("name").alias("publisher"))),
+        publishers(spark, root).select("publisher_id", F.col("name").alias("publisher")),
         on="publisher_id",
         how="left",
     )

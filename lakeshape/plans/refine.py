@@ -214,36 +214,38 @@ def film_fact_frames(api_films: DataFrame, csv_films: DataFrame) -> DataFrame:
     franchise and profit."""
     matches = match_catalogue_frames(api_films, csv_films)
     best = matches.groupBy("api_id").agg(F.min("csv_id").alias("csv_id"))
-    csv = csv_films.where(F.col("id").isNotNull()).dropDuplicates(["id"]).select(
+    # of several versions of a catalogue id the first in column order stays, so a rerun keeps the same one
+    versions = csv_films.where(F.col("id").isNotNull())
+    csv = first_per_key(versions, ["id"], [F.col(c).asc_nulls_last() for c in versions.columns]).select(
         F.col("id").alias("csv_id"), F.col("title").alias("c_title"), F.col("original_title").alias("c_original_title"),
         F.col("release_year").alias("c_year"), F.col("runtime_minutes").alias("runtime_minutes"),
         F.col("vote_average").cast("double").alias("c_vote_average"), F.col("vote_count").cast("bigint").alias("c_vote_count"),
     )
     merged = api_films.join(best, api_films.id == best.api_id, "left").drop("api_id").join(csv, on="csv_id", how="left")
-    release = F.coalesce(parse_iso_date(F.col("release_date")), year_to_date(F.col("c_year"), 1800, 2100))
+    release = F.coalesce(parse_iso_date(F.col("release_date")), year_to_date(F.col("c_year")))
     fact = merged.select(
-        F.col("id").alias("id_original"),
+        F.col("id").alias("api_film_id"),
         "csv_id",
-        F.coalesce(F.col("title"), F.col("c_title")).alias("titulo"),
-        F.coalesce(F.col("original_title"), F.col("c_original_title")).alias("titulo_original"),
-        F.col("budget").alias("orcamento"),
-        F.col("revenue").alias("receita"),
-        decode_array(F.col("genre_ids")).alias("generos"),
-        release.alias("data_lancamento"),
-        F.col("popularity").alias("popularidade"),
-        F.coalesce(F.col("vote_average"), F.col("c_vote_average")).alias("nota_media"),
-        F.coalesce(F.col("vote_count"), F.col("c_vote_count")).alias("numero_votos"),
+        F.coalesce(F.col("title"), F.col("c_title")).alias("film_title"),
+        F.coalesce(F.col("original_title"), F.col("c_original_title")).alias("film_original_title"),
+        F.col("budget").alias("film_budget"),
+        F.col("revenue").alias("film_revenue"),
+        decode_array(F.col("genre_ids")).alias("genre_names"),
+        release.alias("released_on"),
+        F.col("popularity").alias("film_popularity"),
+        F.coalesce(F.col("vote_average"), F.col("c_vote_average")).alias("mean_vote"),
+        F.coalesce(F.col("vote_count"), F.col("c_vote_count")).alias("votes"),
         "runtime_minutes",
-    ).withColumn("__t", match_key(F.col("titulo")))
+    ).withColumn("__t", match_key(F.col("film_title")))
     fact = fact.where(F.col("__t").isNotNull())
-    one = first_per_key(fact, ["__t", "data_lancamento"], [F.col("popularidade").desc_nulls_last(), F.col("id_original")])
-    numbered = dense_number(one, [F.col("__t").asc(), F.col("data_lancamento").asc_nulls_first()], "id_filme")
+    one = first_per_key(fact, ["__t", "released_on"], [F.col("film_popularity").desc_nulls_last(), F.col("api_film_id")])
+    numbered = dense_number(one, [F.col("__t").asc(), F.col("released_on").asc_nulls_first()], "film_no")
     return numbered.select(
-        "id_filme", "id_original", "csv_id", "titulo", "titulo_original", "orcamento", "receita", "generos",
-        "data_lancamento", "popularidade", "nota_media", "numero_votos", "runtime_minutes",
-        guarded_difference(F.col("receita"), F.col("orcamento")).alias("lucro"),
-        franchise_id_of(F.col("__t")).alias("id_franquia"),
-        F.year("data_lancamento").alias("ano_lancamento"),
+        "film_no", "film_title", "released_on",
+        franchise_id_of(F.col("__t")).alias("franchise_no"),
+        guarded_difference(F.col("film_revenue"), F.col("film_budget")).alias("film_profit"),
+        "film_revenue", "film_budget", "runtime_minutes", "genre_names", "film_popularity", "votes", "mean_vote",
+        "film_original_title", "api_film_id", "csv_id",
     )
 
 
@@ -254,13 +256,13 @@ def refine_film_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_refined(spark: SparkSession, root: str, refined_root: str) -> None:
-    """Write the film fact by release year, and the franchise, time and game
+    """Write the film fact by release date, and the franchise, time and game
     dimensions beside it."""
     base = refined_root.rstrip("/")
-    write_partitioned(refine_film_fact(spark, root), f"{base}/fato_filme", ["ano_lancamento"])
-    write_parquet(franchise_dimension(spark, root), f"{base}/dim_franquia")
-    write_parquet(time_dimension(spark, root), f"{base}/dim_tempo")
-    write_parquet(game_dimension(spark, root), f"{base}/dim_jogo")
+    write_partitioned(refine_film_fact(spark, root), f"{base}/film_fact", ["released_on"])
+    write_parquet(franchise_dimension(spark, root), f"{base}/franchises")
+    write_parquet(time_dimension(spark, root), f"{base}/dates")
+    write_parquet(game_dimension(spark, root), f"{base}/games")
 
 
 # ---------------------------------------------------------------- union variant
@@ -291,7 +293,7 @@ def refine_by_union_tables(spark: SparkSession, root: str) -> dict[str, DataFram
     )
     csv_f = catalog.promote_catalog_csv(spark, root).select(
         F.col("id").alias("source_id"), "title", "original_title",
-        year_to_date(F.col("release_year"), 1800, 2100).alias("release_date"),
+        year_to_date(F.col("release_year")).alias("release_date"),
         F.col("vote_average").cast("double").alias("vote_average"), F.col("vote_count").cast("bigint").alias("vote_count"),
         F.col("genre").alias("genres"), F.lit("local").alias("source"),
     )
@@ -304,7 +306,7 @@ def refine_by_union_tables(spark: SparkSession, root: str) -> dict[str, DataFram
     )
     csv_s = catalogue_series(spark, root).select(
         F.col("id").alias("source_id"), "title", "original_title",
-        year_to_date(F.col("release_year"), 1800, 2100).alias("release_date"),
+        year_to_date(F.col("release_year")).alias("release_date"),
         F.col("vote_average").cast("double").alias("vote_average"), F.col("vote_count").cast("bigint").alias("vote_count"),
         F.col("genre").alias("genres"), F.lit("local").alias("source"),
     )
@@ -374,14 +376,14 @@ def serving_view_frames(fact: DataFrame, franchise: DataFrame, time: DataFrame,
     game keeps one row).  Film measures must be averaged per film, not per
     row, since several games can link to one film."""
     flat = (
-        fact.join(franchise.select(F.col("film_id").alias("id_original"), F.col("franchise").alias("franquia")), "id_original", "left")
-        .join(time.select(F.col("date").alias("data_lancamento"), "year", "month", "day", "weekday"), "data_lancamento", "left")
+        fact.join(franchise.select(F.col("film_id").alias("api_film_id"), F.col("franchise").alias("franquia")), "api_film_id", "left")
+        .join(time.select(F.col("date").alias("released_on"), "year", "month", "day", "weekday"), "released_on", "left")
         .join(
             game.where(F.col("film_id").isNotNull()).select(
-                F.col("film_id").alias("id_original"), F.col("game_title").alias("jogo_relacionado"),
+                F.col("film_id").alias("api_film_id"), F.col("game_title").alias("jogo_relacionado"),
                 F.col("game_release_date").alias("data_lancamento_jogo"),
             ),
-            "id_original",
+            "api_film_id",
             "left",
         )
     )

@@ -280,7 +280,8 @@ def states_in_both(spark: SparkSession, root: str) -> DataFrame:
     rent = read_table(spark, root, "car_rentals").select(F.col("customer_state").alias("state")).where(
         F.col("state").isNotNull()
     )
-    return shop.intersect(rent)
+    # each side shrinks to its few codes before the shuffle
+    return shop.distinct().intersect(rent.distinct())
 
 
 # ------------------------------------------------------------ DuckDB statements

@@ -3,8 +3,8 @@
 The HTTP call itself is injected: ``fetch(feed, request, page)`` returns
 ``(http_status, body)``.  Requests are spread over tasks with
 ``mapInPandas``; each task walks one request's pages in order and stops at
-the first failed or empty page (or the page limit), so one request never
-spans tasks and a task holds at most one page at a time.  Fetches must be
+the first failed or empty page, or the last one that the feed announces, so
+one request never spans tasks and a task holds one request's pages at most.  Fetches must be
 safe to repeat (tasks retry); results are landed once and read back before
 any reuse.  The output has the layout of the ``api_responses`` table, so
 the harvest jobs run unchanged on live or stored responses.
@@ -16,6 +16,7 @@ import datetime as _dt
 import json
 import time
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +29,14 @@ RESPONSE_SCHEMA = (
 Fetch = Callable[[str, str, "int | None"], "tuple[int, str | None]"]
 
 
-def _page_is_good(status: int, body: str | None) -> bool:
+def _has_next(status: int, body: str | None, page: int) -> bool:
+    """Whether the page is good and not the last one announced."""
     if status != 200 or body is None:
         return False
     try:
-        return len(json.loads(body).get("results") or []) > 0
-    except (ValueError, AttributeError):
+        doc = json.loads(body)
+        return bool(doc.get("results")) and page < (doc.get("total_pages") or page + 1)
+    except (ValueError, AttributeError, TypeError):
         return False
 
 
@@ -42,20 +45,21 @@ def _with_ids(df: DataFrame) -> DataFrame:
     return df.select(rid.alias("response_id"), "*")
 
 
-def fetch_pages(requests: DataFrame, fetch: Fetch, max_pages: int = 50) -> DataFrame:
+def fetch_pages(requests: DataFrame, fetch: Fetch, max_pages: int | None = None) -> DataFrame:
     """Page responses for each (run_id, feed, request) row, pages 1 upward,
-    stopping after the first failed or empty page."""
+    stopping after the first failed or empty page or the feed's last one.
+    ``max_pages`` is for callers who want fewer."""
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for run_id, feed, request in batch[["run_id", "feed", "request"]].itertuples(index=False):
-                for page in range(1, max_pages + 1):
+                out = []
+                for page in count(1) if max_pages is None else range(1, max_pages + 1):
                     status, body = fetch(feed, request, page)
                     out.append((run_id, feed, request, page, status, _dt.datetime.now(), body))
-                    if not _page_is_good(status, body):
+                    if not _has_next(status, body, page):
                         break
-            yield pd.DataFrame(out, columns=["run_id", "feed", "request", "page", "http_status", "fetched_at", "body"])
+                yield pd.DataFrame(out, columns=["run_id", "feed", "request", "page", "http_status", "fetched_at", "body"])
 
     keyed = requests.select("run_id", "feed", "request").distinct()
     spread = keyed.repartition("run_id", "feed", "request")

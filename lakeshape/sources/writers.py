@@ -121,7 +121,7 @@ def write_json_arrays(
         df.withColumn("__folder", folder)
         .groupBy("__folder", *chunk_cols)
         .agg(
-            F.to_json(F.collect_list(F.struct(*record_cols))).alias("value"),
+            F.to_json(F.collect_list(F.struct(*record_cols)), {"ignoreNullFields": "false"}).alias("value"),
             F.count(F.lit(1)).cast("int").alias("record_count"),
         )
     )

@@ -51,3 +51,10 @@ def test_scans_read_only_needed_columns(spark, root):
     plan = plan_of(shop.deleted_sales(spark, root))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert set(re.findall(r"(\w+):", schema)) == {"sale_id", "sale_date", "status", "deleted", "loaded_at"}
+
+
+def test_price_and_publisher_reports_read_no_line_items(spark, root):
+    from lakeshape.plans import library
+
+    for job in (library.priciest_books, library.top_publishers, library.export_top_publishers):
+        assert "lineitem.parquet" not in job(spark, root)._jdf.queryExecution().executedPlan().toString()

@@ -7,12 +7,14 @@ import os
 import tempfile
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshape.functions.arrays import distinct_map_values, sum_delimited, unnest_parallel
 from lakeshape.operators import cleaning
 from lakeshape.plans import harvest
 from lakeshape.sources import api, archives, files
+from lakeshape.sources.catalog import insert_select, register_external_table
 from lakeshape.sources.tables import read_partition
 
 
@@ -173,3 +175,25 @@ def test_live_game_search_feeds_release_dates(spark):
     rows = harvest.search_games_live(terms, lambda t: results.get(t, []), rate_per_second=1000.0, tasks=2)
     got = [(r.game, r.release_date, r.game_name) for r in harvest.release_dates_from_search(rows).collect()]
     assert got == [("Starbloom Quest", dt.date(2017, 7, 14), "Starbloom Quest 2")]
+
+
+def test_a_long_feed_is_read_to_its_end(spark):
+    # made-up responses: sixty good pages, then an empty one that is never asked for
+    def fetch(feed, request, page):
+        return 200, json.dumps({"page": page, "results": [{"id": page}] if page <= 60 else [], "total_pages": 60})
+
+    requests = spark.createDataFrame([(1, "discover/movie", "")], "run_id bigint, feed string, request string")
+    assert sorted(r.page for r in api.fetch_pages(requests, fetch).collect()) == list(range(1, 61))
+
+
+def test_table_names_are_not_taken_from_managed_tables(spark, tmp_out):
+    frame = spark.range(3)
+    for folder in ("one", "two"):
+        insert_select(spark, frame, "moved_numbers", "id bigint", f"{tmp_out}/{folder}")
+        assert spark.read.parquet(f"{tmp_out}/{folder}").count() == 3
+    spark.sql("DROP TABLE moved_numbers")
+    frame.write.saveAsTable("kept_numbers")
+    with pytest.raises(ValueError):
+        register_external_table(spark, "default", "kept_numbers", f"{tmp_out}/one")
+    assert spark.table("kept_numbers").count() == 3
+    spark.sql("DROP TABLE kept_numbers")

@@ -41,10 +41,10 @@ def test_rental_model_and_star(spark, root):
 def test_refined_zone_and_union_variant(spark, root):
     out = fresh()
     refine.write_refined(spark, root, out)
-    fact = spark.read.parquet(f"{out}/fato_filme")
+    fact = spark.read.parquet(f"{out}/film_fact")
     assert fact.count() == refine.refine_film_fact(spark, root).count()
-    assert fact.select("id_filme").distinct().count() == fact.count()
-    assert same_rows(spark.read.parquet(f"{out}/dim_jogo"), refine.game_dimension(spark, root))
+    assert fact.select("film_no").distinct().count() == fact.count()
+    assert same_rows(spark.read.parquet(f"{out}/games"), refine.game_dimension(spark, root))
     refine.write_refine_by_union(spark, root, out)
     assert same_rows(spark.read.parquet(f"{out}/union/bridge"), refine.game_film_series_bridge(spark, root))
 
@@ -90,6 +90,17 @@ def test_json_chunk_files_hold_every_record(spark, root):
     }
 
 
+def test_json_chunk_files_stay_below_the_limit_and_keep_nulls(spark, root):
+    out, limit = fresh(), 2_000
+    harvest.write_json_chunks(spark, root, out, max_bytes=limit)
+    texts = [open(f, encoding="utf-8").read().rstrip("\n") for f in glob.glob(f"{out}/filmapi/json_chunks/**/*.txt", recursive=True)]
+    landed = [json.loads(t) for t in texts]
+    records = harvest.harvest_catalog(spark, root)
+    assert sum(map(len, landed)) == records.count()
+    assert all(len(t.encode()) <= limit or len(rows) == 1 for t, rows in zip(texts, landed))
+    assert all(set(row) == set(records.columns) for rows in landed for row in rows)
+
+
 def test_trusted_api_keeps_other_days(spark, root):
     out = fresh()
     harvest.write_trusted_api(spark, root, out)
