@@ -16,11 +16,10 @@ from lakeshape.sources.tables import read_table
 
 WORDS_PER_KMER = 2
 TUPLES = 64
-KMERS_PER_TUPLE = 2
 EMPTY = "-" * 8
 
 
-def order_minhash(texts: DataFrame, keys: list[str], tuples: int = TUPLES, per_tuple: int = KMERS_PER_TUPLE) -> DataFrame:
+def order_minhash(texts: DataFrame, keys: list[str], tuples: int = TUPLES) -> DataFrame:
     """``keys, fingerprint`` of each row of ``texts`` (``keys`` and ``text``).
 
     If ``texts`` is partitioned by some of ``keys``, no rows move.  The
@@ -37,23 +36,27 @@ def order_minhash(texts: DataFrame, keys: list[str], tuples: int = TUPLES, per_t
     rows = rows.withColumn("mixed", F.xxhash64(*keys, "kmer"))
     occurrence = F.row_number().over(Window.partitionBy("mixed", *keys, "kmer").orderBy("place"))
     rows = rows.select(*keys, "place", F.xxhash64("kmer", occurrence).alias("hash"))
-    slot = F.pmod("hash", F.lit(tuples * per_tuple)).cast("int")
+    slot = F.pmod("hash", F.lit(2 * tuples)).cast("int")
     least = rows.groupBy(*keys, slot.alias("slot")).agg(F.min("hash").alias("hash"), F.min_by("place", "hash").alias("place"))
-    # per tuple, in the order of the text
-    chosen = F.sort_array(F.collect_list(F.struct((F.col("slot") % tuples).alias("tuple"), "place", "hash")))
-    signed = least.groupBy(*keys).agg(chosen.alias("chosen"))
-    part = lambda t: F.filter("chosen", lambda c: c["tuple"] == t)
-    code = lambda t: F.when(F.size(part(t)) > 0, F.substring(F.lpad(F.hex(F.xxhash64(F.transform(part(t), lambda c: c["hash"]))), 16, "0"), 9, 8)).otherwise(EMPTY)
-    return signed.select(*keys, F.lower(F.concat_ws("", F.transform(F.sequence(F.lit(0), F.lit(tuples - 1)), code))).alias("fingerprint"))
+    # the pair in the order of the text; a lone k-mer stands for both
+    code = F.xxhash64(F.min_by("hash", "place"), F.max_by("hash", "place"))
+    pairs = least.groupBy(*keys, (F.col("slot") % tuples).alias("tuple")).agg(code.alias("code"))
+    pairs = pairs.select(*keys, "tuple", F.lower(F.substring(F.lpad(F.hex("code"), 16, "0"), 9, 8)).alias("code"))
+    signed = pairs.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("tuple", "code"))).alias("codes"))
+    own = lambda t: F.coalesce(F.get(F.filter("codes", lambda c: c["tuple"] == t), F.lit(0))["code"], F.lit(EMPTY))
+    filled = F.when(F.size("codes") == tuples, F.col("codes.code")).otherwise(F.transform(F.sequence(F.lit(0), F.lit(tuples - 1)), own))
+    return signed.select(*keys, F.concat_ws("", filled).alias("fingerprint"))
 
 
-def likeness(a: Column, b: Column, tuples: int = TUPLES) -> Column:
+def likeness(a: Column, b: Column) -> Column:
     """Share of equal tuples among those that either fingerprint has; equal fingerprints have 1."""
-    places = F.sequence(F.lit(0), F.lit(tuples - 1))
-    at = lambda x, i: F.substring(x, i * 8 + 1, F.lit(8))
-    equal = F.size(F.filter(places, lambda i: (at(a, i) == at(b, i)) & (at(a, i) != EMPTY)))
-    either = F.size(F.filter(places, lambda i: (at(a, i) != EMPTY) | (at(b, i) != EMPTY)))
-    return F.when(a == b, 1.0).otherwise(equal / F.greatest(either, F.lit(1)))
+    codes = lambda x: F.regexp_extract_all(x, F.lit("(.{8})"), F.lit(1))
+    used = lambda x, y: ((x != EMPTY) | (y != EMPTY)).cast("int")
+    pairs = F.zip_with(codes(a), codes(b), lambda x, y: F.struct(((x == y) & (x != EMPTY)).cast("int").alias("equal"), used(x, y).alias("used")))
+    none = F.struct(F.lit(0).alias("equal"), F.lit(0).alias("used"))
+    add = lambda at, p: F.struct((at["equal"] + p["equal"]).alias("equal"), (at["used"] + p["used"]).alias("used"))
+    share = F.aggregate(pairs, none, add, lambda at: at["equal"] / F.greatest(at["used"], F.lit(1)))
+    return F.when(a == b, 1.0).otherwise(share)
 
 
 def in_ranges(docs: DataFrame, ranges: int) -> DataFrame:
