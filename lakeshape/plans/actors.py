@@ -14,7 +14,7 @@ from lakeshape.functions.numbers import parse_decimal_text, parse_int_text
 from lakeshape.functions.text import count_plain_vowels
 from lakeshape.operators.ranking import arg_max, dense_number
 from lakeshape.sources.tables import read_table
-from lakeshape.sources.writers import write_text_report
+from lakeshape.sources.writers import write_parquet, write_text_report
 
 ACTOR_FIELDS = ["actor", "total_gross", "movies", "average", "top_movie", "gross"]
 
@@ -58,6 +58,40 @@ def parse_actor_lines(spark: SparkSession, root: str) -> DataFrame:
     return parse_actor_rows(read_table(spark, root, "actor_lines"))
 
 
+NUMBER_FIELDS = ["total_gross", "movies", "average", "gross"]
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def number_cells(lines: DataFrame) -> DataFrame:
+    """``file_name, line_no, column_name, value`` of every number cell below the headers."""
+    fields = lines.where(F.col("line_no") > 1).select("file_name", "line_no", split_csv_line(F.col("line")).alias("f"))
+    cell = lambda name: F.struct(
+        F.lit(name).alias("column_name"),
+        unquote(F.try_element_at(F.col("f"), F.lit(ACTOR_FIELDS.index(name) + 1))).alias("value"),
+    )
+    return fields.select("file_name", "line_no", F.inline(F.array(*map(cell, NUMBER_FIELDS))))
+
+
+def load_actors(spark: SparkSession, root: str) -> DataFrame:
+    """The number cells that hold no number (null: the line has no such field),
+    so that what the typed table leaves null is on record."""
+    return number_cells(read_table(spark, root, "actor_lines")).where(~F.coalesce(F.col("value").rlike(_NUMBER), F.lit(False)))
+
+
+def write_actors(spark: SparkSession, root: str, dst: str) -> None:
+    """Write the typed actor table, and the rejected cells beside it.
+
+    A fraction in ``movies`` is cut to its integer part.
+    """
+    lines = read_table(spark, root, "actor_lines")
+    number = F.when(F.col("value").rlike(_NUMBER), F.col("value").try_cast("decimal(38,6)"))
+    numbers = number_cells(lines).groupBy("file_name", "line_no").pivot("column_name", NUMBER_FIELDS).agg(F.first(number))
+    texts = parse_actor_rows(lines).select("file_name", "line_no", "actor", "top_movie")
+    typed = texts.join(numbers, ["file_name", "line_no"]).withColumn("movies", F.col("movies").cast("bigint"))
+    write_parquet(typed, f"{dst.rstrip('/')}/actors")
+    write_parquet(load_actors(spark, root), f"{dst.rstrip('/')}/actor_rejects")
+
+
 def input_order() -> list:
     return [F.col("file_name").asc(), F.col("line_no").asc()]
 

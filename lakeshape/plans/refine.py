@@ -283,6 +283,19 @@ def aligned_union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def financial_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Budget, revenue and profit of every film of either catalogue, one row
+    per source and film.  The catalogue files have no money."""
+    api = latest_films(harvest.promote_api_movies(spark, root)).select(
+        F.lit("api").alias("source"), F.col("id").cast("string").alias("film_id"), "budget", "revenue"
+    )
+    local = catalog.promote_catalog_csv(spark, root).where(F.col("id").isNotNull()).select(
+        F.lit("csv").alias("source"), F.col("id").alias("film_id")
+    )
+    films = api.unionByName(local.distinct(), allowMissingColumns=True)
+    return films.withColumn("profit", guarded_difference(F.col("revenue"), F.col("budget")))
+
+
 def refine_by_union_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Film and series facts stacked from every catalogue, four dimensions
     and a game-film-series bridge by equal normalised title."""
