@@ -71,29 +71,32 @@ def nearest_by_date(
     (by, bucket) feeds two running ``last(ignorenulls)`` windows, one over
     ascending dates (nearest right row at or before) and one over descending
     dates (nearest at or after); no group larger than three buckets of one
-    key meets in a task.  Returns left_key, right_id (NULL when none is close
-    enough) and days_apart.
+    key meets in a task.  Before that each side shrinks to one row per key and
+    date, so a group has at most a few thousand rows however many share a
+    date.  Returns left_key, right_id (NULL when none is close enough) and
+    days_apart.
     """
     width = max(int(max_days), 1)
     by = list(by)
-    lrows = left.select(*by, F.col(left_key).alias("__lk"), _epoch_day(F.col(left_date)).alias("__d")).where(
+    asking = left.select(*by, F.col(left_key).alias("__lk"), _epoch_day(F.col(left_date)).alias("__d")).where(
         F.col("__d").isNotNull()
     )
+    lrows = asking.select(*by, "__d").distinct()
     rrows = right.select(*by, F.col(right_id).alias("__rid"), _epoch_day(F.col(right_date)).alias("__d")).where(
         F.col("__d").isNotNull()
     )
+    rrows = rrows.groupBy(*by, "__d").agg(F.min("__rid").alias("__rid"))
     b0 = F.floor(F.col("__d") / width)
     cand = F.struct(F.col("__d").alias("d"), F.col("__rid").alias("id"))
     films = rrows.select(
         *by,
         F.explode(F.array(b0 - 1, b0, b0 + 1)).alias("__b"),
-        F.lit(None).cast(lrows.schema["__lk"].dataType).alias("__lk"),
         "__d",
         F.lit(0).alias("__kind"),
         cand.alias("__cand"),
     )
     games = lrows.select(
-        *by, b0.alias("__b"), "__lk", "__d", F.lit(1).alias("__kind"), F.lit(None).cast(films.schema["__cand"].dataType).alias("__cand")
+        *by, b0.alias("__b"), "__d", F.lit(1).alias("__kind"), F.lit(None).cast(films.schema["__cand"].dataType).alias("__cand")
     )
     both = films.unionByName(games)
     # right rows sort before left rows of the same date, and among equal
@@ -103,7 +106,7 @@ def nearest_by_date(
     w_up = Window.partitionBy(*by, "__b").orderBy(F.col("__d").asc(), *tie).rowsBetween(*running)
     w_down = Window.partitionBy(*by, "__b").orderBy(F.col("__d").desc(), *tie).rowsBetween(*running)
     found = both.select(
-        "__lk",
+        *by,
         "__d",
         "__kind",
         F.last("__cand", ignorenulls=True).over(w_up).alias("__bef"),
@@ -115,8 +118,7 @@ def nearest_by_date(
     chosen_id = F.when(pick_before, F.col("__bef.id")).otherwise(F.col("__aft.id"))
     chosen_gap = F.when(pick_before, db).otherwise(da)
     ok = chosen_gap.isNotNull() & (chosen_gap <= max_days)
-    return found.select(
-        F.col("__lk").alias(left_key),
-        F.when(ok, chosen_id).alias(right_id),
-        F.when(ok, chosen_gap).cast("int").alias("days_apart"),
+    near = found.select(
+        *by, "__d", F.when(ok, chosen_id).alias(right_id), F.when(ok, chosen_gap).cast("int").alias("days_apart")
     )
+    return asking.join(near, [*by, "__d"], "left").select(F.col("__lk").alias(left_key), right_id, "days_apart")

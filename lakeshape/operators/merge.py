@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeshape.operators.dedup import latest_per_key
 from lakeshape.session import materialize
+from lakeshape.sources.writers import write_partitioned
 
 BUCKET_COL = "key_bucket"
 
@@ -51,11 +52,5 @@ def upsert_latest(
         merged = fresh
     # the merge reads the buckets it replaces: materialize before writing
     merged = materialize(merged)
-    (
-        merged.repartition(BUCKET_COL)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL)
-        .parquet(table_path)
-    )
+    write_partitioned(merged, table_path, [BUCKET_COL])
     return spark.read.parquet(table_path).drop(BUCKET_COL)

@@ -9,13 +9,16 @@ animated films.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.functions.dates import path_date_parts
 from lakeshape.functions.numbers import parse_decimal_text, parse_int_text
 from lakeshape.sources.tables import read_table
-from lakeshape.sources.writers import write_parquet
+from lakeshape.sources.writers import write_parquet, write_partitioned
 
 CATALOG_FIELDS = [
     ("id", "text"),
@@ -33,6 +36,7 @@ CATALOG_DDL = (
     "genre STRING, vote_average FLOAT, vote_count INT"
 )
 FILM_PREFIX = "raw/local/csv/movies/"
+SERIES_PREFIX = "raw/local/csv/series/"
 
 # Routing rules, tried in order on the lower-cased file name: keyword, route.
 ROUTES = [("movies", "movies"), ("series", "series")]
@@ -60,12 +64,19 @@ def parse_catalog_rows(lines: DataFrame) -> DataFrame:
     return data.select("file_path", "line_no", *cols, *path_date_parts(F.col("file_path")))
 
 
+def csv_lines(lines: DataFrame, prefix: str) -> DataFrame:
+    """Lines of the CSV files under ``prefix``."""
+    return lines.where(F.col("file_path").startswith(prefix) & F.col("file_path").endswith(".csv"))
+
+
 def read_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
     """Every dated folder of film files read with the positional schema."""
-    lines = catalog_lines(spark, root).where(
-        F.col("file_path").startswith(FILM_PREFIX) & F.col("file_path").endswith(".csv")
-    )
-    return parse_catalog_rows(lines)
+    return parse_catalog_rows(csv_lines(catalog_lines(spark, root), FILM_PREFIX))
+
+
+def is_animated(genre: Column) -> Column:
+    """Whether genre text names animation in one of its spellings."""
+    return reduce(or_, (F.lower(genre).contains(word) for word in ANIMATION_KEYWORDS))
 
 
 def promote_catalog_rows(rows: DataFrame) -> DataFrame:
@@ -75,11 +86,7 @@ def promote_catalog_rows(rows: DataFrame) -> DataFrame:
             for n, kind in CATALOG_FIELDS
         ]
     ).withColumn("genre", F.lower(F.col("genre")))
-    animated = None
-    for kw in ANIMATION_KEYWORDS:
-        cond = F.col("genre").contains(kw)
-        animated = cond if animated is None else (animated | cond)
-    return trimmed.where(animated).dropDuplicates(CATALOG_COLS)
+    return trimmed.where(is_animated(F.col("genre"))).dropDuplicates(CATALOG_COLS)
 
 
 def promote_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -88,9 +95,8 @@ def promote_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
     return promote_catalog_rows(read_catalog_csv(spark, root))
 
 
-def write_trusted_catalog(spark: SparkSession, root: str, path: str) -> None:
-    """Replace the trusted catalogue table (schema declared, not inferred)."""
-    df = promote_catalog_csv(spark, root)
+def write_trusted_catalog(df: DataFrame, path: str) -> None:
+    """Replace a trusted catalogue table (schema declared, not inferred)."""
     schema_cols = [F.col(c.split()[0]).cast(c.split()[1]) for c in CATALOG_DDL.split(", ")]
     write_parquet(df.select(*schema_cols), path)
 
@@ -108,6 +114,11 @@ def route_of(name):
     return F.when(lowered.endswith(".csv"), route)
 
 
+def landing_date(path: Column) -> Column:
+    """The date that a file's year, month and day folders spell, or NULL."""
+    return F.try_to_date(F.regexp_extract(path, r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$", 1), "yyyy/MM/dd")
+
+
 def file_manifest(lines: DataFrame) -> DataFrame:
     """One row per landed file: route (NULL when skipped), ingest date, line
     counts.  A per-file aggregate; file content is never touched."""
@@ -116,10 +127,7 @@ def file_manifest(lines: DataFrame) -> DataFrame:
         F.count_if((F.col("line_no") > 1) & (F.trim(F.col("line")) != "")).cast("bigint").alias("data_lines"),
     )
     name = file_name_of(F.col("file_path"))
-    parts = F.regexp_extract(F.col("file_path"), r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]*$", 0)
-    day = F.try_to_date(
-        F.regexp_replace(F.regexp_replace(parts, r"/[^/]*$", ""), r"^/", ""), "yyyy/MM/dd"
-    )
+    day = landing_date(F.col("file_path"))
     return per_file.select("file_path", route_of(name).alias("route"), day.alias("ingest_date"), "line_count", "data_lines")
 
 
@@ -140,6 +148,23 @@ def catalog_file_manifest(spark: SparkSession, root: str) -> DataFrame:
     return m.select("file_path", "route", "ingest_date", "line_count", "data_lines", reason.alias("status"))
 
 
+LANDED_LINES = "file_path STRING, line_no INT, line STRING, kind STRING, ingest_date DATE"
+
+
+def land_catalog(spark: SparkSession, root: str, dst: str) -> DataFrame:
+    """Land all film and series files by kind and ingest date; returns the
+    lines as read back.
+
+    Lines stay unchanged and carry their file and number, so many tasks can
+    share a large file and it can still be put together again.
+    """
+    lines = catalog_lines(spark, root).select("file_path", "line_no", "line")
+    kinds = [csv_lines(lines, prefix).withColumn("kind", F.lit(kind)) for kind, prefix in (("movies", FILM_PREFIX), ("series", SERIES_PREFIX))]
+    landed = kinds[0].unionByName(kinds[1]).withColumn("ingest_date", landing_date(F.col("file_path")))
+    write_partitioned(landed, dst, ["kind", "ingest_date"])
+    return spark.read.schema(LANDED_LINES).parquet(dst)
+
+
 def land_routed_files(spark: SparkSession, root: str, dst: str) -> DataFrame:
     """Copy each routed file, lines unchanged and in order, under
     ``<dst>/route=<route>/ingest_date=<day>/file=<name>``; returns the

@@ -209,7 +209,7 @@ def land_raw(df: DataFrame, raw_root: str, source: str, fmt: str, day_col: str)
     """Store records unchanged under ``<raw_root>/<source>/<fmt>/<day>``."""
     path = f"{raw_root.rstrip('/')}/{source}/{fmt}"
     writer = (
-        clustered(df, [day_col], 8).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col)
+        clustered(df, [day_col]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col)
     )
     if fmt == "json":
         writer = writer.option("ignoreNullFields", False)
@@ -223,12 +223,18 @@ def harvest_feed_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+LANDED_SCHEMA = (
+    "run_id BIGINT, feed STRING, id BIGINT, title STRING, original_title STRING, release_date STRING, "
+    "popularity DOUBLE, vote_average DOUBLE, vote_count BIGINT, genre_ids ARRAY<BIGINT>, overview STRING, "
+    "content_type STRING, budget BIGINT, revenue BIGINT, ingest_date DATE"
+)
+
+
 def land_harvest(spark: SparkSession, root: str, raw_root: str) -> DataFrame:
-    """Land the harvested records as JSON by ingest date; returns the record
-    count per feed."""
-    records = harvest_catalog(spark, root)
-    land_raw(records, raw_root, "filmapi", "json", "ingest_date")
-    return records.groupBy("feed").agg(F.count(F.lit(1)).alias("records"))
+    """Land the harvested records as JSON by ingest date, every field
+    included; returns them as read back."""
+    land_raw(harvest_catalog(spark, root), raw_root, "filmapi", "json", "ingest_date")
+    return spark.read.schema(LANDED_SCHEMA).json(f"{raw_root.rstrip('/')}/filmapi/json")
 
 
 def number_within_groups(df: DataFrame, by: list[str], order: list[Column], name: str) -> DataFrame:
@@ -332,9 +338,13 @@ INGEST_PARTITIONS = ["ingest_year", "ingest_month", "ingest_day"]
 
 
 def write_trusted_api(spark: SparkSession, root: str, trusted_root: str) -> None:
+    """Harvested films and series as trusted tables."""
+    write_trusted_records(harvest_catalog(spark, root), trusted_root)
+
+
+def write_trusted_records(records: DataFrame, trusted_root: str) -> None:
     """Write films and series to separate trusted tables by ingest day,
     replacing only the days written."""
-    records = harvest_catalog(spark, root)
     base = trusted_root.rstrip("/")
     write_partitioned(promote_movies(records), f"{base}/api_movies", INGEST_PARTITIONS)
     write_partitioned(promote_series(records), f"{base}/api_series", INGEST_PARTITIONS)
@@ -399,11 +409,13 @@ def search_games_live(terms: DataFrame, search, rate_per_second: float = 1.0, ta
     return terms.select("term").distinct().repartition(tasks).mapInPandas(call, SEARCH_SCHEMA)
 
 
-def land_release_dates(spark: SparkSession, root: str, raw_root: str, day: str) -> None:
-    """Land (game, release_date) records as JSON in the raw zone for ``day``."""
+def land_release_dates(spark: SparkSession, root: str, raw_root: str, day: str) -> DataFrame:
+    """Land (game, release_date) records as JSON in the raw zone for ``day``;
+    returns them as read back."""
     rows = harvest_release_dates(spark, root).select("game", F.col("release_date").cast("string").alias("release_date"))
-    rows.write.mode("overwrite").json(f"{raw_root.rstrip('/')}/gameapi/json/{day}")
-
+    path = f"{raw_root.rstrip('/')}/gameapi/json/{day}"
+    rows.write.mode("overwrite").json(path)
+    return spark.read.schema("game STRING, release_date DATE").json(path)
 
 
 # ------------------------------------------------------------ DuckDB statements

@@ -13,52 +13,86 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshape.functions.dates import date_parts
 from lakeshape.plans import catalog, harvest, refine
+from lakeshape.plans.sales_report import feed_glob
 from lakeshape.session import scratch_path
 from lakeshape.sources.catalog import register_external_table
 from lakeshape.sources.tables import read_table
 from lakeshape.sources.writers import write_parquet, write_partitioned
+from lakeshape.streaming.films import read_films, run_films
 
 
-def build_lake(spark: SparkSession, root: str, lake_root: str, day: str = "2024-05-25") -> dict[str, str]:
-    """Land raw files and API records, promote them to trusted tables,
-    refine the film star and return the path of every table written."""
+def lake_paths(lake_root: str) -> dict[str, str]:
     base = lake_root.rstrip("/")
-    paths = {
-        "raw_catalog": f"{base}/raw/local/csv",
+    return {
+        "raw_catalog": f"{base}/raw/local/lines",
         "raw_api": f"{base}/raw",
         "trusted_catalog": f"{base}/trusted/local/movies",
+        "trusted_series": f"{base}/trusted/local/series",
         "trusted_api": f"{base}/trusted/filmapi",
         "refined": f"{base}/refined",
     }
+
+
+def promote_landed(lines: DataFrame, records: DataFrame, paths: dict[str, str]) -> None:
+    """Build every trusted table from landed catalogue lines and API records."""
+    for kind, target in (("movies", "trusted_catalog"), ("series", "trusted_series")):
+        rows = catalog.parse_catalog_rows(lines.where(F.col("kind") == kind))
+        catalog.write_trusted_catalog(catalog.promote_catalog_rows(rows), paths[target])
+    harvest.write_trusted_records(records, paths["trusted_api"])
+
+
+def build_lake(spark: SparkSession, root: str, lake_root: str, day: str = "2024-05-25") -> dict[str, str]:
+    """Land raw files and API records, promote them to trusted tables,
+    refine the film star and return the path of every table written."""
+    paths = lake_paths(lake_root)
     # Raw zone
-    catalog.land_routed_files(spark, root, paths["raw_catalog"])
-    harvest.land_harvest(spark, root, paths["raw_api"])
-    harvest.land_release_dates(spark, root, paths["raw_api"], day)
-    # Trusted zone
-    catalog.write_trusted_catalog(spark, root, paths["trusted_catalog"])
-    harvest.write_trusted_api(spark, root, paths["trusted_api"])
+    lines = catalog.land_catalog(spark, root, paths["raw_catalog"])
+    records = harvest.land_harvest(spark, root, paths["raw_api"])
+    released = harvest.land_release_dates(spark, root, paths["raw_api"], day)
+    # Trusted zone, from the landed files
+    promote_landed(lines, records, paths)
     # Refined zone, from the trusted tables as stored
     api_movies = spark.read.parquet(f"{paths['trusted_api']}/api_movies")
     csv_films = spark.read.parquet(paths["trusted_catalog"])
     latest = refine.latest_films(api_movies)
     fact = refine.film_fact_frames(latest, csv_films)
     write_partitioned(fact, f"{paths['refined']}/film_fact", ["released_on"])
-    games = refine.game_dimension_frames(
-        harvest.harvest_release_dates(spark, root), read_table(spark, root, "title_links"), latest
-    )
+    games = refine.game_dimension_frames(released, read_table(spark, root, "title_links"), latest)
     write_parquet(games, f"{paths['refined']}/game_dim")
     stored_fact = spark.read.parquet(f"{paths['refined']}/film_fact")
     franchise = stored_fact.where(F.col("franchise_no").isNotNull()).select(
-        "film_no", "api_film_id", "film_title", "franchise_no", refine.franchise_name_of(F.col("franchise_no")).alias("franquia")
+        "film_no", "api_film_id", "film_title", "franchise_no", refine.franchise_name_of(F.col("franchise_no")).alias("franchise")
     )
     write_parquet(franchise, f"{paths['refined']}/franchise_dim")
-    dates = stored_fact.where(F.col("released_on").isNotNull()).select("released_on").distinct()
-    write_parquet(dates.select(F.col("released_on").alias("data"), *date_parts(F.col("released_on"))), f"{paths['refined']}/time_dim")
+    write_parquet(refine.date_dimension(stored_fact.select("released_on")), f"{paths['refined']}/time_dim")
     return paths
 
 
+def rebuild_trusted_from_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Land both sources, rebuild all trusted tables from the landed files
+    alone, and count landed and animated records per dataset and ingest date.
+
+    Repeated records count each time; the trusted tables keep one.
+    """
+    paths = lake_paths(scratch_path(spark, "lake"))
+    lines = catalog.land_catalog(spark, root, paths["raw_catalog"])
+    records = harvest.land_harvest(spark, root, paths["raw_api"])
+    promote_landed(lines, records, paths)
+    rows = catalog.parse_catalog_rows(lines).select("file_path", "genre")
+    kind = F.when(F.col("file_path").startswith(catalog.SERIES_PREFIX), "csv_series").otherwise("csv_movies")
+    files = rows.select(
+        kind.alias("dataset"),
+        catalog.landing_date(F.col("file_path")).alias("ingest_date"),
+        catalog.is_animated(F.col("genre")).alias("animated"),
+    )
+    kind = F.when(F.col("content_type") == "tv", "api_series").otherwise("api_movies")
+    api = records.select(kind.alias("dataset"), "ingest_date", F.array_contains("genre_ids", harvest.ANIMATION).alias("animated"))
+    return files.unionByName(api).groupBy("dataset", "ingest_date").agg(
+        F.count("*").alias("landed"), F.count_if("animated").alias("animated")
+    )
+
+
 def dashboard_measures(spark: SparkSession, refined_root: str) -> DataFrame:
     """Per franchise, from the stored refined tables: titles, mean revenue,
     mean known profit and linked games (each measure at its own grain)."""
@@ -94,11 +128,19 @@ def lake_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     return dashboard_measures(spark, paths["refined"])
 
 
+def incremental_film_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Current film catalogue built by incremental runs over the API responses."""
+    table = scratch_path(spark, "films")
+    run_films(spark, feed_glob(root, "api_responses"), table, scratch_path(spark, "films-progress"))
+    return read_films(spark, table)
+
+
 def register_lake(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Register the trusted and refined folders as external tables and list
     them with their row counts."""
     tables = [
         ("trusted", "catalog_movies", paths["trusted_catalog"], False),
+        ("trusted", "catalog_series", paths["trusted_series"], False),
         ("trusted", "api_movies", f"{paths['trusted_api']}/api_movies", True),
         ("trusted", "api_series", f"{paths['trusted_api']}/api_series", True),
         ("refined", "film_fact", f"{paths['refined']}/film_fact", True),

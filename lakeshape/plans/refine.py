@@ -18,6 +18,7 @@ from lakeshape.operators.dedup import first_per_key
 from lakeshape.operators.joins import match_any_key, nearest_by_date
 from lakeshape.operators.ranking import dense_number
 from lakeshape.plans import catalog, harvest
+from lakeshape.session import scratch_path
 from lakeshape.sources.tables import read_table
 from lakeshape.sources.writers import write_parquet, write_partitioned
 
@@ -61,8 +62,6 @@ def franchise_name_of(fid: Column, rules=FRANCHISE_RULES) -> Column:
     return out
 
 
-
-
 def ingest_date_of(df: DataFrame) -> Column:
     return F.make_date(F.col("ingest_year"), F.col("ingest_month"), F.col("ingest_day"))
 
@@ -105,25 +104,42 @@ def franchise_dimension(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def series_by_franchise(spark: SparkSession, root: str) -> DataFrame:
-    """Trusted animated series tagged with the franchise rules: per series id
-    its latest harvest (greatest ingest date, then run), normalised title,
-    franchise id and name; untagged series give no row."""
-    trusted = harvest.promote_api_series(spark, root)
-    series = trusted.withColumn("__ingest", ingest_date_of(trusted))
-    latest = first_per_key(series, ["id"], [F.col("__ingest").desc(), F.col("run_id").desc()])
+def latest_series(series: DataFrame) -> DataFrame:
+    """One row per series id: greatest ingest date, then run."""
+    return first_per_key(series, ["id"], [ingest_date_of(series).desc(), F.col("run_id").desc()])
+
+
+def tagged_series(spark: SparkSession, root: str) -> DataFrame:
+    """Latest trusted row of each series with normalised title, year of its
+    first broadcast, franchise id and name; untagged series give no row."""
     norm = match_key(F.col("title"))
     fid = franchise_id_of(norm)
-    tagged = latest.select(
-        F.col("id").alias("series_id"), norm.alias("title"), fid.alias("franchise_id"), franchise_name_of(fid).alias("franchise")
+    tagged = latest_series(harvest.promote_api_series(spark, root)).select(
+        "*",
+        norm.alias("norm_title"),
+        F.year(parse_iso_date(F.col("first_air_date"))).alias("year"),
+        fid.alias("franchise_id"),
+        franchise_name_of(fid).alias("franchise"),
     )
     return tagged.where(F.col("franchise_id").isNotNull())
 
 
+def series_by_franchise(spark: SparkSession, root: str) -> DataFrame:
+    """Trusted animated series tagged with the franchise rules."""
+    return tagged_series(spark, root).select(
+        F.col("id").alias("series_id"), F.col("norm_title").alias("title"), "franchise_id", "franchise"
+    )
+
+
+def date_dimension(dates: DataFrame) -> DataFrame:
+    """Distinct dates of a one-column frame with their calendar parts."""
+    day = F.col(dates.columns[0])
+    return dates.where(day.isNotNull()).distinct().select(day.alias("date"), *date_parts(day))
+
+
 def time_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Distinct valid release dates of trusted films with calendar parts."""
-    dates = harvest.promote_api_movies(spark, root).select(parse_iso_date(F.col("release_date")).alias("date"))
-    return dates.where(F.col("date").isNotNull()).distinct().select("date", *date_parts(F.col("date")))
+    return date_dimension(harvest.promote_api_movies(spark, root).select(parse_iso_date(F.col("release_date")).alias("date")))
 
 
 def number_films(spark: SparkSession, root: str) -> DataFrame:
@@ -207,6 +223,14 @@ def guarded_difference(a: Column, b: Column) -> Column:
     return F.nullif(a, F.lit(0)) - F.nullif(b, F.lit(0))
 
 
+def catalogue_versions(rows: DataFrame) -> DataFrame:
+    """One row per catalogue id: of several versions the first in column
+    order, so a rerun keeps the same one.  Rows without an id all stay."""
+    own = F.when(F.col("id").isNull(), F.xxhash64(*rows.columns))
+    order = [F.col(c).asc_nulls_last() for c in rows.columns]
+    return first_per_key(rows.withColumn("__own", own), ["id", "__own"], order).drop("__own")
+
+
 def film_fact_frames(api_films: DataFrame, csv_films: DataFrame) -> DataFrame:
     """Film fact from both catalogues: API films matched to catalogue films
     (smallest catalogue id per API film), fields merged with API precedence,
@@ -214,9 +238,7 @@ def film_fact_frames(api_films: DataFrame, csv_films: DataFrame) -> DataFrame:
     franchise and profit."""
     matches = match_catalogue_frames(api_films, csv_films)
     best = matches.groupBy("api_id").agg(F.min("csv_id").alias("csv_id"))
-    # of several versions of a catalogue id the first in column order stays, so a rerun keeps the same one
-    versions = csv_films.where(F.col("id").isNotNull())
-    csv = first_per_key(versions, ["id"], [F.col(c).asc_nulls_last() for c in versions.columns]).select(
+    csv = catalogue_versions(csv_films).where(F.col("id").isNotNull()).select(
         F.col("id").alias("csv_id"), F.col("title").alias("c_title"), F.col("original_title").alias("c_original_title"),
         F.col("release_year").alias("c_year"), F.col("runtime_minutes").alias("runtime_minutes"),
         F.col("vote_average").cast("double").alias("c_vote_average"), F.col("vote_count").cast("bigint").alias("c_vote_count"),
@@ -270,9 +292,7 @@ def write_refined(spark: SparkSession, root: str, refined_root: str) -> None:
 
 def catalogue_series(spark: SparkSession, root: str) -> DataFrame:
     """Series rows of the catalogue files (same positional layout as films)."""
-    lines = catalog.catalog_lines(spark, root).where(
-        F.col("file_path").startswith("raw/local/csv/series/") & F.lower(F.col("file_path")).endswith(".csv")
-    )
+    lines = catalog.csv_lines(catalog.catalog_lines(spark, root), catalog.SERIES_PREFIX)
     return catalog.promote_catalog_rows(catalog.parse_catalog_rows(lines))
 
 
@@ -296,89 +316,102 @@ def financial_dimension(spark: SparkSession, root: str) -> DataFrame:
     return films.withColumn("profit", guarded_difference(F.col("revenue"), F.col("budget")))
 
 
-def refine_by_union_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Film and series facts stacked from every catalogue, four dimensions
-    and a game-film-series bridge by equal normalised title."""
-    api_f = latest_films(harvest.promote_api_movies(spark, root)).select(
-        F.col("id").cast("string").alias("source_id"), "title", "original_title",
-        parse_iso_date(F.col("release_date")).alias("release_date"), "popularity", "vote_average", "vote_count",
-        decode_array(F.col("genre_ids")).alias("genres"), "budget", "revenue", F.lit("api").alias("source"),
-    )
-    csv_f = catalog.promote_catalog_csv(spark, root).select(
-        F.col("id").alias("source_id"), "title", "original_title",
-        year_to_date(F.col("release_year")).alias("release_date"),
-        F.col("vote_average").cast("double").alias("vote_average"), F.col("vote_count").cast("bigint").alias("vote_count"),
-        F.col("genre").alias("genres"), F.lit("local").alias("source"),
-    )
-    film_fact = aligned_union([api_f, csv_f]).distinct()
-    film_fact = film_fact.withColumn("norm_title", match_key(F.col("title")))
-    api_s = harvest.promote_api_series(spark, root).dropDuplicates(["id"]).select(
-        F.col("id").cast("string").alias("source_id"), "title", "original_title",
-        parse_iso_date(F.col("first_air_date")).alias("release_date"), "popularity", "vote_average", "vote_count",
-        decode_array(F.col("genre_ids")).alias("genres"), F.lit("api").alias("source"),
-    )
-    csv_s = catalogue_series(spark, root).select(
-        F.col("id").alias("source_id"), "title", "original_title",
-        year_to_date(F.col("release_year")).alias("release_date"),
-        F.col("vote_average").cast("double").alias("vote_average"), F.col("vote_count").cast("bigint").alias("vote_count"),
-        F.col("genre").alias("genres"), F.lit("local").alias("source"),
-    )
-    series_fact = aligned_union([api_s, csv_s]).distinct().withColumn("norm_title", match_key(F.col("title")))
-    dates = aligned_union([film_fact.select("release_date"), series_fact.select("release_date")])
-    dim_time = dates.where(F.col("release_date").isNotNull()).distinct().select(
-        F.col("release_date").alias("date"), *date_parts(F.col("release_date"))
-    )
-    dim_genre = aligned_union([film_fact.select("genres"), series_fact.select("genres")]).select(
-        F.explode(F.split(F.col("genres"), r",\s*")).alias("genre")
-    ).where(F.col("genre") != "").distinct()
-    dim_franchise = film_fact.select(
-        "source", "source_id", franchise_id_of(F.col("norm_title")).alias("franchise_id")
-    ).where(F.col("franchise_id").isNotNull())
-    game_rows = games(spark, root).select(F.col("game"), "release_date", match_key(F.col("game")).alias("norm_title"))
-    dim_game = game_rows.select("game", F.col("release_date").alias("game_release_date"))
-    bridge = (
-        game_rows.select("game", "norm_title")
-        .join(film_fact.select("norm_title", F.col("source_id").alias("film_source_id")), "norm_title", "left")
-        .join(series_fact.select("norm_title", F.col("source_id").alias("series_source_id")), "norm_title", "left")
-        .select("game", "film_source_id", "series_source_id")
-        .distinct()
+# Genre spellings of the catalogue files that mean a genre of the film API.
+GENRE_SPELLINGS = {"animação": "animation"}
+
+
+def genre_list(names: Column) -> Column:
+    """Distinct lower-cased genres of a comma-separated text, in one spelling each."""
+    known = F.create_map(*[F.lit(x) for pair in GENRE_SPELLINGS.items() for x in pair])
+    genres = F.transform(F.split(F.lower(names), ","), lambda g: F.coalesce(F.try_element_at(known, F.trim(g)), F.trim(g)))
+    return F.array_distinct(F.array_remove(genres, ""))
+
+
+def stacked_titles(api: DataFrame, local: DataFrame, date_column: str) -> DataFrame:
+    """API and catalogue titles as one fact, one row per source and id."""
+    stacked = aligned_union([
+        api.select(
+            F.lit("api").alias("source"), F.col("id").cast("string").alias("source_id"), "title", "original_title",
+            parse_iso_date(F.col(date_column)).alias("release_date"), "popularity", "vote_average", "vote_count",
+            genre_list(decode_array(F.col("genre_ids"))).alias("genres"),
+        ),
+        catalogue_versions(local).select(
+            F.lit("csv").alias("source"), F.col("id").alias("source_id"), "title", "original_title",
+            year_to_date(F.col("release_year")).alias("release_date"),
+            F.col("vote_average").cast("double").alias("vote_average"), F.col("vote_count").cast("bigint").alias("vote_count"),
+            genre_list(F.col("genre")).alias("genres"),
+        ),
+    ])
+    return stacked.withColumn("norm_title", match_key(F.col("title"))).withColumn("release_year", F.year("release_date"))
+
+
+def union_facts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Film and series facts stacked from every catalogue."""
+    films = latest_films(harvest.promote_api_movies(spark, root))
+    series = latest_series(harvest.promote_api_series(spark, root))
+    return (
+        stacked_titles(films, catalog.promote_catalog_csv(spark, root), "release_date"),
+        stacked_titles(series, catalogue_series(spark, root), "first_air_date"),
     )
+
+
+def titles_per_genre(facts: DataFrame) -> DataFrame:
+    """Number of titles that carry each genre."""
+    return facts.select(F.explode("genres").alias("genre")).groupBy("genre").agg(F.count("*").alias("titles"))
+
+
+def titles_by_game(game_rows: DataFrame, film_fact: DataFrame, series_fact: DataFrame) -> DataFrame:
+    """Each game with the films and series of its normalised title, one row
+    per game and title; a game without any keeps one row with NULLs."""
+    key = lambda fact, kind: fact.select("norm_title", F.lit(kind).alias("content_type"), "source", "source_id")
+    titles = key(film_fact, "movie").unionByName(key(series_fact, "tv"))
+    named = game_rows.select("game", match_key(F.col("game")).alias("norm_title"))
+    return named.join(titles, "norm_title", "left").select("game", "content_type", "source", "source_id")
+
+
+def refine_by_union_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Film and series facts of all catalogues, their dimensions, and the
+    bridge from games to films and series."""
+    film_fact, series_fact = union_facts(spark, root)
+    both = film_fact.unionByName(series_fact)
+    game_rows = games(spark, root)
+    franchise = franchise_id_of(F.col("norm_title"))
     return {
         "film_fact": film_fact,
         "series_fact": series_fact,
-        "dim_time": dim_time,
-        "dim_genre": dim_genre,
-        "dim_franchise": dim_franchise,
-        "dim_game": dim_game,
-        "bridge": bridge,
+        "dim_time": date_dimension(both.select("release_date")),
+        "dim_genre": titles_per_genre(both),
+        "dim_franchise": film_fact.select("source", "source_id", franchise.alias("franchise_id")).where("franchise_id is not null"),
+        "dim_game": game_rows.select("game", F.col("release_date").alias("game_release_date")),
+        "dim_financial": financial_dimension(spark, root),
+        "bridge": titles_by_game(game_rows, film_fact, series_fact),
     }
 
 
 def refine_by_union(spark: SparkSession, root: str) -> DataFrame:
     """Film fact of the union variant (films from every catalogue)."""
-    return refine_by_union_tables(spark, root)["film_fact"]
+    return union_facts(spark, root)[0]
 
 
 def game_film_series_bridge(spark: SparkSession, root: str) -> DataFrame:
-    """Bridge of the union variant: each game with the films and series that
-    share its normalised title (NULL when none)."""
-    return refine_by_union_tables(spark, root)["bridge"]
+    """Bridge of the union variant from games to films and series."""
+    return titles_by_game(games(spark, root), *union_facts(spark, root))
 
 
 def catalogue_genre_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Genre dimension of the union refine: each normalised genre name of
-    the stacked film and series facts with the number of titles carrying it."""
-    t = refine_by_union_tables(spark, root)
-    both = aligned_union([t["film_fact"].select("genres"), t["series_fact"].select("genres")])
-    genres = both.select(F.explode(F.split(F.col("genres"), r",\s*")).alias("genre")).select(
-        F.lower(F.trim(F.col("genre"))).alias("genre")
-    )
-    return genres.where(F.col("genre") != "").groupBy("genre").agg(F.count(F.lit(1)).cast("bigint").alias("titles"))
+    """Genre dimension of the union variant, with the number of titles."""
+    film_fact, series_fact = union_facts(spark, root)
+    return titles_per_genre(film_fact.unionByName(series_fact))
 
 
 def write_refine_by_union(spark: SparkSession, root: str, refined_root: str) -> None:
+    """Write all tables of the union variant, the facts by release year."""
     for name, df in refine_by_union_tables(spark, root).items():
-        write_parquet(df, f"{refined_root.rstrip('/')}/union/{name}")
+        path = f"{refined_root.rstrip('/')}/union/{name}"
+        if name.endswith("_fact"):
+            write_partitioned(df, path, ["release_year"])
+        else:
+            write_parquet(df, path)
 
 
 # ---------------------------------------------------------------- serving
@@ -388,23 +421,22 @@ def serving_view_frames(fact: DataFrame, franchise: DataFrame, time: DataFrame,
     """Flat reporting view: one row per film and linked game (a film with no
     game keeps one row).  Film measures must be averaged per film, not per
     row, since several games can link to one film."""
-    flat = (
-        fact.join(franchise.select(F.col("film_id").alias("api_film_id"), F.col("franchise").alias("franquia")), "api_film_id", "left")
+    linked = game.where(F.col("film_id").isNotNull()).select(
+        F.col("film_id").alias("api_film_id"), F.col("game_title").alias("related_game"), "game_release_date"
+    )
+    return (
+        fact.join(franchise.select(F.col("film_id").alias("api_film_id"), "franchise"), "api_film_id", "left")
         .join(time.select(F.col("date").alias("released_on"), "year", "month", "day", "weekday"), "released_on", "left")
-        .join(
-            game.where(F.col("film_id").isNotNull()).select(
-                F.col("film_id").alias("api_film_id"), F.col("game_title").alias("jogo_relacionado"),
-                F.col("game_release_date").alias("data_lancamento_jogo"),
-            ),
-            "api_film_id",
-            "left",
-        )
+        .join(linked, "api_film_id", "left")
     )
-    return flat
 
 
 def serving_view(spark: SparkSession, root: str) -> DataFrame:
-    """One flat reporting view over the film fact and its dimensions."""
+    """One flat reporting view over the film fact and its dimensions.  The
+    fact is stored first, since its own dates make the time dimension."""
+    path = scratch_path(spark, "film-fact")
+    write_parquet(refine_film_fact(spark, root), path)
+    fact = spark.read.parquet(path)
     return serving_view_frames(
-        refine_film_fact(spark, root), franchise_dimension(spark, root), time_dimension(spark, root), game_dimension(spark, root)
+        fact, franchise_dimension(spark, root), date_dimension(fact.select("released_on")), game_dimension(spark, root)
     )

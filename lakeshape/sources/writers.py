@@ -18,28 +18,18 @@ def write_parquet(df: DataFrame, path: str, compression: str = "snappy") -> None
     df.write.mode("overwrite").option("compression", compression).parquet(path)
 
 
-def spread_key(df: DataFrame, files_per_partition: int) -> Column:
-    """Deterministic salt in [0, files_per_partition): a hash of the whole
-    row, so a task retried after an executor loss sends every row to the
-    same writer again."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+def clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Bring the rows of each output partition together, in as many tasks as
+    their size needs: adaptive execution splits a large partition (one day
+    holding a third of the rows) and joins small ones."""
+    return df.hint("rebalance", *[F.col(c) for c in by])
 
 
-def clustered(df: DataFrame, by: Sequence[str], files_per_partition: int) -> DataFrame:
-    """Cluster rows by the partition columns plus a salt: each output
-    partition is written by at most ``files_per_partition`` tasks, so a hot
-    partition (one day holding a third of the rows) is split over several
-    writers instead of one, while files stay few and large."""
-    return df.repartition(*[F.col(c) for c in by], spread_key(df, files_per_partition))
-
-
-def write_partitioned(
-    df: DataFrame, path: str, by: Sequence[str], compression: str = "snappy", files_per_partition: int = 8
-) -> None:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], compression: str = "snappy") -> None:
     """Parquet partitioned by ``by``; only the partitions present in ``df``
     are replaced (dynamic partition overwrite), other days are kept."""
     (
-        clustered(df, by, files_per_partition)
+        clustered(df, by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
@@ -48,10 +38,10 @@ def write_partitioned(
     )
 
 
-def write_json_partitioned(df: DataFrame, path: str, by: Sequence[str], files_per_partition: int = 8) -> None:
+def write_json_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """JSON lines partitioned by ``by`` (for example sex, then year)."""
     (
-        clustered(df, by, files_per_partition)
+        clustered(df, by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)

@@ -35,12 +35,8 @@ def sales_stream(spark: SparkSession, src: str, max_files_per_trigger: int | Non
 def run_snapshot(spark: SparkSession, src: str, archive: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Archive every newly arrived row, with its arrival day, exactly once."""
     rows = sales_stream(spark, src, max_files_per_trigger).withColumn("snapshot_day", F.to_date("loaded_at"))
-    # cluster each day into a few files; the salt spreads a hot day over
-    # several writers instead of one task
-    salt = F.pmod(F.xxhash64("sale_id"), F.lit(4))
     query = (
-        rows.repartition("snapshot_day", salt)
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .option("compression", "gzip")
         .option("checkpointLocation", checkpoint)
         .partitionBy("snapshot_day")

@@ -46,7 +46,9 @@ def test_refined_zone_and_union_variant(spark, root):
     assert fact.select("film_no").distinct().count() == fact.count()
     assert same_rows(spark.read.parquet(f"{out}/games"), refine.game_dimension(spark, root))
     refine.write_refine_by_union(spark, root, out)
-    assert same_rows(spark.read.parquet(f"{out}/union/bridge"), refine.game_film_series_bridge(spark, root))
+    films = spark.read.parquet(f"{out}/union/film_fact")
+    assert films.count() == films.select("source", "source_id").distinct().count() > 0
+    assert {f"release_year={r.release_year}" for r in films.select("release_year").dropna().distinct().collect()} <= set(os.listdir(f"{out}/union/film_fact"))
 
 
 def test_names_json_by_sex_and_year(spark, root):
