@@ -1,6 +1,7 @@
 """Licence texts in documents, found by votes for diagonals.
 
-Every run of words in a document that also stands in a template votes for a
+The hashes of all rolling word pairs of a document are joined to the places they
+have in the templates.  Where the whole run of words agrees, it votes for a
 diagonal: its place in the document minus its place in the template.  An
 unchanged passage puts all its votes on one diagonal, an edited one on a few
 neighbouring ones, which are merged.  A template counts as found if the merged
@@ -18,7 +19,7 @@ from lakeshape.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Words of a template in a row that make a vote; shorter templates vote as a whole.
+#: Words of a template in a row that make a vote; templates of two words vote as a whole.
 GRAM = 3
 #: Phrases that count wherever their words stand in a row, by label.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
@@ -40,8 +41,10 @@ def template_grams(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
     rows = []
     for label, text in templates.items():
         words = [w for w in re.split(NO_WORD, text.translate(str.maketrans(UPPER, LOWER))) if w]
+        if len(words) < 2:
+            raise ValueError(f"template {label} needs two words or more")
         size = min(GRAM, len(words))
-        runs = [words[i : i + size] + [None] * (GRAM - size) for i in range(len(words) - size + 1)] if words else []
+        runs = [words[i : i + size] + [None] * (GRAM - size) for i in range(len(words) - size + 1)]
         rows += [(label, i, *run, len(runs)) for i, run in enumerate(runs)]
     return spark.createDataFrame(rows, "label string, at int, w0 string, w1 string, w2 string, votes int")
 
@@ -49,14 +52,15 @@ def template_grams(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
 def diagonal_votes(docs: DataFrame, grams: DataFrame) -> DataFrame:
     """``doc_id, label, diagonal, found, votes``: distinct template places met, by diagonal.
 
-    Votes compare the words themselves, so no two different runs are taken
-    for one another.  The templates are few and travel to the documents.
+    Hashes of word pairs find the places and the words themselves are compared,
+    so no two different runs are taken for one another.  The templates are few
+    and travel to the documents.
     """
     runs = docs.select("doc_id", F.posexplode(F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("b"), F.slice("words", 3, F.size("words")).alias("c"))).alias("place", "run"))
-    runs = runs.select("doc_id", "place", F.col("run.words").alias("w0"), F.col("run.b").alias("b"), F.col("run.c").alias("c"))
-    # a one-word template has no second word to meet, and a two-word one no third
-    wanted = (F.col("w1").isNull() | (F.col("w1") == F.col("b"))) & (F.col("w2").isNull() | (F.col("w2") == F.col("c")))
-    votes = runs.join(F.broadcast(grams), "w0").where(wanted)
+    runs = runs.select("doc_id", "place", F.col("run.words").alias("a"), F.col("run.b").alias("b"), F.col("run.c").alias("c"))
+    runs = runs.withColumn("pair", F.xxhash64("a", "b"))
+    same = (F.col("w0") == F.col("a")) & (F.col("w1") == F.col("b")) & (F.col("w2").isNull() | (F.col("w2") == F.col("c")))
+    votes = runs.join(F.broadcast(grams.withColumn("pair", F.xxhash64("w0", "w1"))), "pair").where(same)
     return votes.groupBy("doc_id", "label", (F.col("place") - F.col("at")).alias("diagonal")).agg(F.count("*").alias("found"), F.first("votes").alias("votes"))
 
 
@@ -78,6 +82,7 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     adds the templates covered to ``least`` or more, and ``score`` is the largest
     share found (1 for a phrase, 0 if nothing reaches ``least``).  A-Z are lower-cased; words
     are runs of ASCII letters and digits and of all characters beyond ASCII.
+    Phrases and templates have two words or more.
     Null texts have no words.  Rows that repeat a doc_id share its findings.
     """
     spark = docs.sparkSession

@@ -149,6 +149,8 @@ def test_edited_and_odd_licences(spark):
     assert {k: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for k, r in rows.items()} == {k: naive_phrases(t) for k, t in texts.items()}
     assert rows[1].labels == "bsd" and 0.75 <= rows[1].score < 1 and rows[5].labels == "" and rows[5].score == 0
     assert license_scan.scan_licences(docs.limit(0)).count() == 0
+    with pytest.raises(ValueError):
+        license_scan.scan_licences(docs, {"mit": "MIT"})
 
 
 def naive_neighbours(vectors, queries, count):
