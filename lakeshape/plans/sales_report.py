@@ -127,3 +127,6 @@ SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS rows,
 FROM shop_sales GROUP BY 1 ORDER BY 1"""
 
 INCREMENTAL_SALES_REPORT_SQL = SALES_DAILY_REPORT_SQL
+
+SALES_PREVIEW_SQL = """
+SELECT * FROM shop_sales ORDER BY loaded_at NULLS FIRST, sale_id NULLS FIRST LIMIT 10"""

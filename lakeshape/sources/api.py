@@ -90,7 +90,9 @@ def fetch_by_key(keys: DataFrame, fetch: Fetch, feed: str = "movie", rate_per_se
 
 
 def land_responses(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
-    """Write responses once (append per run) and return them read back, so
-    later steps never call the API again."""
-    responses.write.mode("append").partitionBy("run_id").parquet(path)
+    """Write responses once and return them read back, so later steps never
+    call the API again.  Responses of the same run and feed are replaced, so a
+    repeated harvest stores no page twice."""
+    writer = responses.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("run_id", "feed").parquet(path)
     return spark.read.parquet(path)

@@ -1,5 +1,7 @@
 """Each job against an independent DuckDB statement over the same tables."""
 
+from collections import Counter
+
 import pytest
 
 from lakeshape.plans import apps, catalog, harvest, ledger, library, names, rentals, sales_report, shop
@@ -25,6 +27,7 @@ CASES = [
     (shop, "seller_commission_by_month"),
     (rentals, "rental_revenue_by_car_brand"),
     (sales_report, "sales_daily_report"),
+    (sales_report, "sales_preview"),
     (library, "books_since"),
     (library, "priciest_books"),
     (library, "top_publishers"),
@@ -49,6 +52,8 @@ CASES = [
     (names, "publish_names_json"),
     (rentals, "rental_customers"),
     (rentals, "rental_cars"),
+    (rentals, "rental_fuels"),
+    (rentals, "rental_sellers"),
     (rentals, "rental_seller_dimension"),
     (rentals, "rental_star"),
     (rentals, "rental_date_dimension"),
@@ -82,3 +87,15 @@ def test_matches_duckdb_statement_on_odd_rows(spark, module, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     df = getattr(module, name)(spark, odd)
     assert_same(df, duck(odd), getattr(module, name.upper() + "_SQL"))
+
+
+def test_estimated_customers_are_near_the_exact_count(spark, root, con):
+    exact = dict(con.execute("SELECT state, count(DISTINCT customer_id) FROM shop_sales GROUP BY state").fetchall())
+    found = {r.state: r.customers_estimate for r in shop.approx_distinct_customers_by_state(spark, root).collect()}
+    assert found == {state: pytest.approx(n, rel=0.05, abs=1) for state, n in exact.items()}
+
+
+def test_feed_counts_add_up_the_harvest(spark, root):
+    records = Counter((r.run_id, r.ingest_date, r.feed) for r in harvest.harvest_catalog(spark, root).collect())
+    counts = harvest.harvest_feed_counts(spark, root).collect()
+    assert len(counts) == len(records) and {(r.run_id, r.ingest_date, r.feed): r.records for r in counts} == records

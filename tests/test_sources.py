@@ -34,6 +34,33 @@ def test_lenient_latin1_reader_rejects_long_lines(spark):
     assert [(r.line_no, r.field_count) for r in rejects.collect()] == [(3, 4)]
 
 
+def test_encoded_lines_are_numbered_across_splits(spark):
+    d = scratch()
+    texts = {"a.txt": [f"é{i}" * (i % 7) for i in range(401)], "b.txt": ["one"], "c.txt": []}
+    for name, lines in texts.items():
+        with open(os.path.join(d, name), "wb") as fh:
+            fh.write("\r\n".join(lines).encode("latin-1"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        lines = files.read_lines_encoded(spark, d)
+        assert spark.read.text(d).rdd.getNumPartitions() > 5
+        got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1)]
+
+
+def test_landing_the_same_run_again_stores_no_page_twice(spark):
+    # replayed responses instead of a live API
+    requests = spark.createDataFrame([(1, "discover/movie", ""), (1, "discover/tv", "")], "run_id bigint, feed string, request string")
+    path = os.path.join(scratch(), "responses")
+    for _ in range(2):
+        pages = api.fetch_pages(requests, lambda feed, request, page: (200, '{"results": [1], "total_pages": 3}'))
+        assert api.land_responses(spark, pages, path).count() == 6
+    more = api.fetch_pages(requests.selectExpr("run_id + 1 as run_id", "feed", "request").limit(1), lambda *_: (500, None))
+    assert api.land_responses(spark, more, path).count() == 7
+
+
 def test_typed_quoted_json_and_line_readers(spark):
     d = scratch()
     os.makedirs(os.path.join(d, "2024", "01", "02"))
