@@ -28,6 +28,8 @@ MAX_LABELLED = 10_000
 #: A feature needs this many labelled documents to get a weight.
 MIN_DOCUMENTS = 5
 CACHED = 400_000
+#: Letters of the word beginnings that count where different words share them.
+BEGINNINGS = range(4, 8)
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 RUNS = ((re.compile(r"[^\W\d_]+"), lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "a"), (re.compile(r"\d+"), "0"), (re.compile(r"(\W)\1+"), r"\1\1"))
 
@@ -40,28 +42,46 @@ class FeatureReader:
     """Turns texts into sets of feature buckets; remembers the words it has seen."""
 
     def __init__(self):
-        self.words: dict[str, tuple[int, str]] = {}
+        self.words: dict[str, tuple[int, str, tuple[int, ...]]] = {}
+        self.beginnings: dict[str, tuple[int, ...]] = {}
 
-    def _word(self, word: str) -> tuple[int, str]:
-        shape = word
-        for pattern, to in RUNS:
-            shape = pattern.sub(to, shape)
+    def _beginnings(self, start: str) -> tuple[int, ...]:
+        known = self.beginnings[start] = tuple(_bucket(f"{start[:n]} begins") for n in BEGINNINGS if n <= len(start))
+        return known
+
+    def _word(self, word: str) -> tuple[int, str, tuple[int, ...]]:
+        if word.isalpha():  # most words; the patterns would find the same
+            shape, bare = "A" if word.isupper() and len(word) > 1 else "a", word.lower()
+        else:
+            shape, bare = word, EDGES.sub("", word).lower()
+            for pattern, to in RUNS:
+                shape = pattern.sub(to, shape)
         if len(self.words) >= CACHED:
             self.words.clear()
-        known = self.words[word] = _bucket(EDGES.sub("", word).lower()), shape[:8]
+            self.beginnings.clear()
+        start = bare[: BEGINNINGS[-1]]
+        beginnings = self.beginnings.get(start)
+        known = self.words[word] = _bucket(bare), shape[:8], self._beginnings(start) if beginnings is None else beginnings
         return known
 
     def read(self, text: str | None) -> set[int]:
-        """Distinct words, and how large a share each word shape and repeated words have."""
+        """Distinct words, beginnings shared by several, and how large a share each word shape and repeated words have.
+
+        Shared beginnings show a theme by compounds and inflections that no labelled text has.
+        """
         words = (text or "").split()
         shapes: Counter[str] = Counter()
         features = set()
+        beginnings: list[int] = []
         counts = Counter(words)
         known = self.words
         for word, n in counts.items():
-            bucket, shape = known.get(word) or self._word(word)
-            features.add(bucket)
+            bucket, shape, begins = known.get(word) or self._word(word)
+            if bucket not in features:
+                features.add(bucket)
+                beginnings += begins
             shapes[shape] += n
+        features.update(b for b, n in Counter(beginnings).items() if n > 1)
         total = len(words)
         for shape, n in shapes.items():
             for part in (2, 5, 10, 20):
@@ -87,7 +107,7 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -500, 500)))
 
 
-def fit_grades(buckets: np.ndarray, lengths: np.ndarray, grades: np.ndarray, steps: int = 200, shrink: float = 1e-4) -> GradeModel:
+def fit_grades(buckets: np.ndarray, lengths: np.ndarray, grades: np.ndarray, steps: int = 200, shrink: float = 3e-4) -> GradeModel:
     """Maximum likelihood by full-batch Adam steps.
 
     ``buckets`` holds the features of all documents one after the other,

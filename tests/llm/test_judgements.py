@@ -23,6 +23,10 @@ def test_grades_hold_on_unseen_documents(spark, root):
     assert np.mean([k == (r.grade == quality_grades.GOOD) for k, r in zip(kept, rows)]) > 0.95
     means = [np.mean([r.expected_grade for r in rows if r.grade == g]) for g in range(3)]
     assert means == sorted(means)
+    langs = {r.doc_id: r.lang for r in docs.select("doc_id", "lang").collect()}
+    caught = {lang: [not k for k, r in zip(kept, rows) if r.grade == quality_grades.TOXIC and langs[r.doc_id] == lang] for lang in {*langs.values()}}
+    assert all(np.mean(c) >= 0.75 for c in caught.values() if c), caught
+    assert np.mean([k for k, r in zip(kept, rows) if r.grade == quality_grades.GOOD]) > 0.98
 
 
 def test_good_documents_keep_all_columns(spark):
