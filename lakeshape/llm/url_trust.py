@@ -2,7 +2,8 @@
 
 Personalised PageRank flows from trusted hosts along links.  Distrust flows from
 blocked hosts against them, to those that link there.  A host that gathers more
-distrust than trust is blocked.
+distrust than trust is blocked.  The distrust a host starts with doesn't count
+against its own other pages; only links can condemn those.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from lakeshape.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINKS = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
+#: Share of its rank that a host passes on along its links.
+FOLLOW = 0.85
 
 
 @dataclass(frozen=True)
@@ -76,25 +79,27 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("source <> '' and target <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def spread(seeds: DataFrame, edges: DataFrame, rounds: int = 10, follow: float = 0.85) -> DataFrame:
-    """Personalised PageRank: ``kind, host, rank`` of the hosts reached.
+def spread(seeds: DataFrame, edges: DataFrame, rounds: int = 10, follow: float = FOLLOW) -> DataFrame:
+    """Personalised PageRank: ``kind, host, rank, start`` of the hosts reached.
 
-    ``seeds`` has ``kind, host``, ``edges`` has ``kind, source, target, links``;
-    each kind is a walk of its own that restarts at its seeds.  What reaches a
-    host without links ends there.
+    ``seeds`` has ``kind, host`` and may have a ``weight`` up to 1, ``edges`` has
+    ``kind, source, target, links``; each kind is a walk of its own that restarts
+    at its seeds.  ``start`` is what a seed starts with: its weight by the number
+    of seeds.  What reaches a host without links ends there.
     """
     total = edges.groupBy("kind", "source").agg(F.sum("links").alias("total"))
     edges = materialize(edges.join(total, ["kind", "source"]).select("kind", "source", "target", (F.col("links") / F.col("total")).alias("share")))
     count = seeds.groupBy("kind").agg(F.count("*").alias("n"))
-    start = materialize(seeds.join(count, "kind").select("kind", "host", (1 / F.col("n")).alias("rank")))
-    ranks = start
+    weight = F.col("weight") if "weight" in seeds.columns else F.lit(1.0)
+    start = materialize(seeds.join(count, "kind").select("kind", "host", (weight / F.col("n")).alias("start")))
+    back = start.select("kind", "host", (F.col("start") * (1 - follow)).alias("rank"), "start")
     if edges.isEmpty():
-        return start
+        return back
+    ranks = start.select("kind", "host", F.col("start").alias("rank"))
     for _ in range(rounds):
         moved = ranks.withColumnRenamed("host", "source").join(edges, ["kind", "source"])
-        moved = moved.select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share") * follow).alias("rank"))
-        back = start.withColumn("rank", F.col("rank") * (1 - follow))
-        ranks = materialize(back.unionByName(moved).groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+        moved = moved.select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share") * follow).alias("rank"), F.lit(0.0).alias("start"))
+        ranks = materialize(back.unionByName(moved).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("start").alias("start")))
     return ranks
 
 
@@ -103,24 +108,28 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: flo
 
     The verdict is that of the longest rule that fits.  Other pages are
     allowed unless their host's distrust exceeds its trust by more than
-    ``threshold``; so hosts that no link reaches, and urls without a host, are
-    allowed.  Seeds are the hosts with pages that a rule allows or blocks; a
-    host with both is no seed.
+    ``threshold`` and the most that its own start can leave there; so hosts that
+    no link reaches, and urls without a host, are allowed.  Seeds are the hosts
+    with pages that a rule allows or blocks, weighted by the share of such pages;
+    a host with both is no seed.
     """
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     urls = urls.fillna("", ["host", "path"])
     urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     allowed = F.col("rule").isin([r.text for r in rules if r.allow])
-    seeds = urls.where("rule is not null").groupBy("host").agg(F.min(allowed).alias("low"), F.max(allowed).alias("high"))
-    seeds = seeds.where("low = high").select(F.when(F.col("low"), "trust").otherwise("distrust").alias("kind"), "host")
+    seeds = urls.where("rule is not null").groupBy("host").agg(F.min(allowed).alias("low"), F.max(allowed).alias("high"), F.count("*").alias("ruled"))
+    seeds = seeds.where("low = high").join(urls.groupBy("host").agg(F.count("*").alias("pages")), "host")
+    seeds = seeds.select(F.when(F.col("low"), "trust").otherwise("distrust").alias("kind"), "host", (F.col("ruled") / F.col("pages")).alias("weight"))
     links = materialize(host_links(pages))
     edges = links.select(F.lit("trust").alias("kind"), "source", "target", "links").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "links")
     )
-    value = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
-    scores = spread(seeds, edges).groupBy("host").agg(value("trust"), value("distrust"))
-    judged = urls.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
-    by_graph = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")
+    value = lambda kind, column="rank": F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(column))), F.lit(0.0))
+    # no host links to itself, so its own start is back every other step at most: 1 - f of it, times 1 + f^2 + f^4 ...
+    own = value("distrust", "start") / (1 + FOLLOW)
+    scores = spread(seeds, edges).groupBy("host").agg(value("trust").alias("trust"), value("distrust").alias("distrust"), own.alias("own"))
+    judged = urls.join(scores, "host", "left").fillna(0.0, ["trust", "distrust", "own"])
+    by_graph = F.when(F.col("distrust") - F.col("trust") > F.col("own") + threshold, "block").otherwise("allow")
     verdict = F.when(F.col("rule").isNull(), by_graph).when(allowed, "allow").otherwise("block")
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
 

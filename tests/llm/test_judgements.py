@@ -69,6 +69,15 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert {r.page_id: r.verdict for r in rows} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
 
 
+def test_blocked_pages_condemn_their_host_only_with_links(spark):
+    link = '<a href="http://bad.net/">there</a>'
+    pages = [(1, "http://bad.net/es/", ""), (2, "http://lone.net/es/", ""), (3, "http://lone.net/de/", "")]
+    pages += [(4, "http://linked.net/fr/", ""), *((i, f"http://linked.net/de/{i}", link) for i in range(5, 8))]
+    for html, blocked in (("html", {1, 2, 4, 5, 6, 7}), ("''", {1, 2, 4})):
+        frame = spark.createDataFrame(pages, "page_id bigint, url string, html string").withColumn("html", F.expr(html))
+        assert {r.page_id for r in url_trust.judge_urls(frame).collect() if r.verdict == "block"} == blocked
+
+
 def test_ranks_match_a_matrix_power(spark):
     draw = random.Random(2)
     edges = {(draw.randrange(12), draw.randrange(12)): draw.randint(1, 4) for _ in range(40)}
