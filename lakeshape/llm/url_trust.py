@@ -2,13 +2,15 @@
 
 Personalised PageRank flows from trusted hosts along links.  Distrust flows from
 blocked hosts against them, to those that link there.  A host that gathers more
-distrust than trust is blocked.  The distrust a host starts with doesn't count
+distrust than trust is blocked.  Distrust stops at trusted hosts, so none is
+blamed for linking to them.  The distrust a host starts with doesn't count
 against its own other pages; only links can condemn those.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINKS = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
 #: Share of its rank that a host passes on along its links.
 FOLLOW = 0.85
+#: Ranks are final when none changes by a larger share of itself.
+TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -79,28 +83,35 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("source <> '' and target <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def spread(seeds: DataFrame, edges: DataFrame, rounds: int = 10, follow: float = FOLLOW) -> DataFrame:
+def spread(seeds: DataFrame, edges: DataFrame, rounds: int | None = None, follow: float = FOLLOW) -> DataFrame:
     """Personalised PageRank: ``kind, host, rank, start`` of the hosts reached.
 
     ``seeds`` has ``kind, host`` and may have a ``weight`` up to 1, ``edges`` has
     ``kind, source, target, links``; each kind is a walk of its own that restarts
     at its seeds.  ``start`` is what a seed starts with: its weight by the number
-    of seeds.  What reaches a host without links ends there.
+    of seeds.  What reaches a host without links ends there.  The walks go on until
+    no host is new and no rank changes by more than ``TOLERANCE`` of itself, or for
+    ``rounds`` if given.
     """
     total = edges.groupBy("kind", "source").agg(F.sum("links").alias("total"))
     edges = materialize(edges.join(total, ["kind", "source"]).select("kind", "source", "target", (F.col("links") / F.col("total")).alias("share")))
-    count = seeds.groupBy("kind").agg(F.count("*").alias("n"))
+    sizes = seeds.groupBy("kind").agg(F.count("*").alias("n"))
     weight = F.col("weight") if "weight" in seeds.columns else F.lit(1.0)
-    start = materialize(seeds.join(count, "kind").select("kind", "host", (weight / F.col("n")).alias("start")))
+    start = materialize(seeds.join(sizes, "kind").select("kind", "host", (weight / F.col("n")).alias("start")))
     back = start.select("kind", "host", (F.col("start") * (1 - follow)).alias("rank"), "start")
     if edges.isEmpty():
         return back
     ranks = start.select("kind", "host", F.col("start").alias("rank"))
-    for _ in range(rounds):
+    for _ in count() if rounds is None else range(rounds):
         moved = ranks.withColumnRenamed("host", "source").join(edges, ["kind", "source"])
-        moved = moved.select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share") * follow).alias("rank"), F.lit(0.0).alias("start"))
-        ranks = materialize(back.unionByName(moved).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("start").alias("start")))
-    return ranks
+        moved = moved.select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share") * follow).alias("rank"))
+        before = ranks.select("kind", "host", F.col("rank").alias("before"))
+        parts = back.unionByName(moved, allowMissingColumns=True).unionByName(before, allowMissingColumns=True)
+        total = lambda name: F.coalesce(F.sum(name), F.lit(0.0)).alias(name)
+        ranks = materialize(parts.groupBy("kind", "host").agg(total("rank"), total("start"), total("before")))
+        if rounds is None and not ranks.where(F.abs(F.col("rank") - F.col("before")) > TOLERANCE * F.col("rank")).limit(1).count():
+            break
+    return ranks.select("kind", "host", "rank", "start")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = 0.0) -> DataFrame:
@@ -121,12 +132,14 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: flo
     seeds = seeds.where("low = high").join(urls.groupBy("host").agg(F.count("*").alias("pages")), "host")
     seeds = seeds.select(F.when(F.col("low"), "trust").otherwise("distrust").alias("kind"), "host", (F.col("ruled") / F.col("pages")).alias("weight"))
     links = materialize(host_links(pages))
+    trusted = seeds.where("kind = 'trust'").select(F.col("host").alias("target"))
+    blaming = links.join(trusted, "target", "left_anti")
     edges = links.select(F.lit("trust").alias("kind"), "source", "target", "links").unionByName(
-        links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "links")
+        blaming.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "links")
     )
     value = lambda kind, column="rank": F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(column))), F.lit(0.0))
     # no host links to itself, so its own start is back every other step at most: 1 - f of it, times 1 + f^2 + f^4 ...
-    own = value("distrust", "start") / (1 + FOLLOW)
+    own = value("distrust", "start") * (1 + TOLERANCE) / (1 + FOLLOW)
     scores = spread(seeds, edges).groupBy("host").agg(value("trust").alias("trust"), value("distrust").alias("distrust"), own.alias("own"))
     judged = urls.join(scores, "host", "left").fillna(0.0, ["trust", "distrust", "own"])
     by_graph = F.when(F.col("distrust") - F.col("trust") > F.col("own") + threshold, "block").otherwise("allow")

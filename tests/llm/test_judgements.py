@@ -78,6 +78,24 @@ def test_blocked_pages_condemn_their_host_only_with_links(spark):
         assert {r.page_id for r in url_trust.judge_urls(frame).collect() if r.verdict == "block"} == blocked
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    pages = [(0, "http://bad.net/es/", ""), (1, "http://h1.org/", '<a href="http://bad.net/">on</a>')]
+    pages += [(i, f"http://h{i}.org/", f'<a href="http://h{i - 1}.org/">on</a>') for i in range(2, 15)]
+    rows = url_trust.judge_urls(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r.verdict for r in rows} == {"block"}
+
+
+def test_final_ranks_solve_the_equation(spark):
+    edges = [("a", "b"), ("b", "a"), ("b", "c"), ("c", "a"), ("d", "a")]
+    matrix = np.zeros((4, 4))
+    for a, b in edges:
+        matrix["abcd".index(b), "abcd".index(a)] = 1
+    rank = np.linalg.solve(np.eye(4) - 0.85 * matrix / matrix.sum(axis=0), [0.15, 0, 0, 0])
+    frame = spark.createDataFrame([("t", *e, 1) for e in edges], "kind string, source string, target string, links int")
+    found = url_trust.spread(spark.createDataFrame([("t", "a")], "kind string, host string"), frame)
+    assert {r.host: r["rank"] for r in found.collect()} == pytest.approx(dict(zip("abc", rank)), rel=1e-4)
+
+
 def test_ranks_match_a_matrix_power(spark):
     draw = random.Random(2)
     edges = {(draw.randrange(12), draw.randrange(12)): draw.randint(1, 4) for _ in range(40)}
