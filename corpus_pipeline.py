@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from lakeshape.llm.packing import pack_documents
 from lakeshape.llm.quality_grades import good_documents
 from lakeshape.llm.repeated_passages import without_repeats
-from lakeshape.llm.simhash_groups import near_duplicate_groups
-from lakeshape.session import scratch_path
+from lakeshape.llm.simhash_groups import one_of_each_group
+from lakeshape.session import materialize, scratch_path
 from lakeshape.sources.tables import read_table
 
+#: Stand-in ids start here, beyond those of ordinary documents.
+LATE = 1 << 62
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop toxic and poor documents."""
@@ -26,17 +29,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs, shingle=3, max_distance=3)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each near-duplicate group, that with the smallest id if any has one."""
+    return one_of_each_group(docs, shingle=3, max_distance=3)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of 50 words or more that an earlier document has; lengths follow."""
-    rest = docs.drop("text", "n_chars")
-    cleaned = rest.join(without_repeats(docs), "doc_id").withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(docs.columns)
+    """Cut passages of 50 words or more that an earlier document has; lengths follow.
+
+    Different documents with the same id or none count as later than all others.
+    """
+    repeated = materialize(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    shared, rows = F.col("doc_id").isNull(), docs
+    if not repeated.isEmpty():
+        rows = docs.join(repeated.withColumn("is_shared", F.lit(True)), "doc_id", "left")
+        shared = shared | F.col("is_shared").isNotNull()
+    late = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(LATE - 1)).bitwiseOR(F.lit(LATE))
+    rows = rows.select(F.when(shared, late).otherwise(F.col("doc_id")).alias("doc_id"), "text", F.struct(*docs.drop("text").columns).alias("given"))
+    cleaned = without_repeats(rows).select("text", "given.*")
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeshape.llm.batches import map_rows
 from lakeshape.sources.tables import read_table
@@ -140,7 +141,7 @@ def _settle(frame: pd.DataFrame, smaller: bool) -> pd.DataFrame:
 def _anchor_windows(rows: Iterator[tuple], window: int) -> Iterator[tuple]:
     """All half-size windows of each text; those at multiples of the size are the blocks."""
     block = window // 2
-    for key, text in rows:
+    for key, text, *_ in rows:
         words = _word_hashes(text) if key != NO_ID else ()
         if len(words) >= window:
             grams = rolling(words, block)
@@ -151,7 +152,7 @@ def _anchor_windows(rows: Iterator[tuple], window: int) -> Iterator[tuple]:
 def _full_windows(rows: Iterator[tuple], window: int) -> Iterator[tuple]:
     """The full windows around each text's anchors, grouped by their smallest half-size window."""
     block = window // 2
-    for key, text, spans in rows:
+    for key, text, spans, *_ in rows:
         words = _word_hashes(text)
         change = np.zeros(len(words) + 2, np.int64)
         for span in spans:
@@ -168,7 +169,8 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id, spans``: where windows start that a document with a smaller doc_id also has.
 
     ``texts`` holds ``doc_id bigint, text`` without nulls, partitioned by doc_id;
-    rows with ``NO_ID`` take no part.
+    rows with ``NO_ID`` take no part.  Further columns are read along, so that
+    all uses of ``texts`` share one shuffle.
     """
     groups = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -177,7 +179,7 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
         return found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     anchors = map_rows(texts, lambda rows: _send(_anchor_windows(rows, window), groups, False), PACKED)
-    near = texts.join(spans(anchors, False).hint("shuffle_hash"), "doc_id").select("doc_id", "text", "spans")
+    near = texts.join(spans(anchors, False).hint("shuffle_hash"), "doc_id").select("doc_id", "text", "spans", *texts.columns[2:])
     return spans(map_rows(near, lambda rows: _send(_full_windows(rows, window), groups, True), PACKED), True)
 
 
@@ -192,14 +194,16 @@ def _kept(words: list[bytes], spans: list | None, window: int) -> list[bytes]:
     return [words[i] for i in np.flatnonzero(np.cumsum(change)[:-1] == 0)]
 
 
-def _with_spans(docs: DataFrame, window: int) -> DataFrame:
+def _with_spans(docs: DataFrame, window: int, others: list[str] | None = None) -> DataFrame:
+    """``doc_id, text, spans``, and the columns ``others`` as the struct ``others``."""
+    others = [F.struct(*others).alias("others")] if others else []
     # without nulls no use of the table needs a filter of its own, so all share one shuffle of the texts
     key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id")
-    texts = docs.select(key, F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(key, F.coalesce("text", F.lit("")).alias("text"), *others)
     texts = texts.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
     found = repeated_spans(texts, window)
     rows = texts.join(found.hint("shuffle_hash"), "doc_id", "left")
-    return rows.select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "text", "spans")
+    return rows.select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "text", "spans", *texts.columns[2:])
 
 
 def removal_report(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -222,13 +226,18 @@ def removal_report(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id, text`` with repeated passages removed; untouched texts keep their white space."""
+    """All rows and columns of ``docs`` with repeated passages removed; untouched texts keep their white space."""
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    schema = StructType().add("doc_id", "long").add("text", "string")
+    if others:
+        schema.add("others", StructType([docs.schema[name] for name in others]))
 
     def work(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, text, spans in rows:
-            yield key, b" ".join(_kept(text.encode().split(), spans, window)).decode() if spans else text
+        for key, text, spans, *rest in rows:
+            yield key, b" ".join(_kept(text.encode().split(), spans, window)).decode() if spans else text, *rest
 
-    return map_rows(_with_spans(docs, window), work, "doc_id bigint, text string")
+    cleaned = map_rows(_with_spans(docs, window, others), work, schema)
+    return cleaned.select(*(F.col("others")[name].alias(name) if name in others else name for name in docs.columns))
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -233,6 +233,14 @@ def _search(prints: np.ndarray, indexed: np.ndarray, max_distance: int):
         yield pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
+def _members(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``fingerprint, first_id, root``: each distinct fingerprint, its smallest doc_id and its group."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(near_links(distinct.select("fingerprint"), max_distance))
+    members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return members.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """One row per document: ``doc_id, fingerprint, component_id``.
 
@@ -243,15 +251,40 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
     only such rows has a null id.  Other columns of ``docs`` are ignored.
     """
     prints = materialize(fingerprints(docs, shingle))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(near_links(distinct.select("fingerprint"), max_distance))
-    members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    members = members.withColumn("root", F.coalesce("root", "fingerprint"))
+    members = _members(prints, max_distance)
     heads = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = members.join(heads, "root").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
+    """Exactly one row of ``docs`` for each near-duplicate group, all columns unchanged.
+
+    It is one with the group's smallest doc_id; only groups without any doc_id
+    keep a row with a null one.  Of several such rows the smallest is kept.
+    """
+    prints = materialize(fingerprints(docs, shingle))
+    head = F.min(F.struct(F.col("first_id").isNull().alias("no_id"), F.col("first_id").alias("doc_id"), "fingerprint"))
+    heads = materialize(_members(prints, max_distance).groupBy("root").agg(head.alias("head")).select("head.doc_id", "head.fingerprint"))
+    repeated = materialize(prints.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    # a doc_id of its own is enough to find the row; the others need their fingerprints
+    single = heads.where("doc_id is not null").join(repeated, "doc_id", "left_anti")
+    kept = docs.join(single, "doc_id", "left_semi").select(docs.columns)
+    shared = materialize(heads.join(repeated, "doc_id", "left_semi").unionByName(heads.where("doc_id is null")))
+    if shared.isEmpty():
+        return kept
+    rows = docs.join(repeated, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
+    schema = StructType([docs.schema["doc_id"], StructField("fingerprint", LongType()), StructField("row", docs.schema)])
+
+    def work(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((key, text_fingerprint(text, shingle), row) for key, text, row in rows)
+
+    rows = map_rows(rows.select("doc_id", "text", F.struct(*docs.columns).alias("row")), work, schema)
+    rows = rows.groupBy("doc_id", "fingerprint").agg(F.min("row").alias("row")).alias("rows")
+    same = F.col("rows.doc_id").eqNullSafe(F.col("shared.doc_id")) & (F.col("rows.fingerprint") == F.col("shared.fingerprint"))
+    return kept.unionByName(rows.join(shared.alias("shared"), same, "left_semi").select("row.*"))
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents, with fingerprints as 16 hex digits."""
     groups = near_duplicate_groups(read_table(spark, root, "documents"))
