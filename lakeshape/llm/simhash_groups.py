@@ -33,8 +33,12 @@ HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
 #: Candidate groups up to this size are compared by shifting, larger ones by search.
 SHIFTED_GROUP = 32
-#: Larger candidate groups are split into blocks of about this many rows.
+#: Candidate groups above this size are split once more by their other bits.
+SPLIT_GROUP = 4_096
+#: What is still larger than this is compared in blocks of about this many rows.
 BLOCK_ROWS = 50_000
+#: Cost of comparing two fingerprints, as a share of that of shuffling one.
+COMPARISON_COST = 0.001
 
 
 def text_fingerprint(text: str | None, shingle: int) -> int:
@@ -118,7 +122,9 @@ def plan_search(prints: DataFrame, max_distance: int) -> list[tuple[list[int], i
     correlation = np.abs(np.nan_to_num(correlation))
     plans = [correlated_parts(correlation, m) for m in range(2, max_distance + 2)] if max_distance else [[[*range(BITS)]]]
     keys = F.array(*(F.struct(F.lit(f"{i} {j}").alias("part"), F.col("fingerprint").bitwiseAND(F.lit(_mask(part))).alias("key")) for i, parts in enumerate(plans) for j, part in enumerate(parts)))
-    shared = prints.select(F.inline(keys)).groupBy("part", "key").count().groupBy("part").agg(F.sum(F.expr("double(count) * (count - 1) / 2")))
+    # a row meets half of its group, or about as many rows as a group has before it is split
+    compared = F.col("count") * F.least((F.col("count") - 1) / 2, F.lit(float(SPLIT_GROUP)))
+    shared = prints.select(F.inline(keys)).groupBy("part", "key").count().groupBy("part").agg(F.sum(compared))
     pairs = dict(tuple(row) for row in shared.collect())
     differ = 2 * ones * (1 - ones)
     options = []
@@ -131,7 +137,7 @@ def plan_search(prints: DataFrame, max_distance: int) -> list[tuple[list[int], i
                 odds = np.convolve(odds, [1.0, differ[b] / (1 - differ[b])])
             probes = np.cumsum([1.0, *(_choose(len(part), t) for t in range(1, max_distance + 1))])
             found = np.cumsum(odds[: max_distance + 1]) * pairs[f"{i} {j}"]
-            costs.append([0.0, *(count * probes[: len(found)] + found)])
+            costs.append([0.0, *(count * probes[: len(found)] + COMPARISON_COST * found)])
         cost, thresholds = allocate_thresholds(costs, max_distance - len(parts) + 1)
         options.append((cost, i, thresholds))
     _, i, thresholds = min(options)
@@ -159,16 +165,52 @@ def near_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
         flips = [0, *(_mask(list(c)) for t in range(1, threshold + 1) for c in combinations(part, t))]
         entries += [F.struct(F.lit(j).alias("part"), key.bitwiseXOR(F.lit(f)).alias("key"), F.lit(f == 0).alias("indexed")) for f in flips]
     rows = prints.select("fingerprint", F.inline(F.array(*entries)))
-    # a group above BLOCK_ROWS is cut into blocks, and each pair of blocks becomes a group of its own
-    large = rows.groupBy("part", "key").count().where(F.col("count") > BLOCK_ROWS)
-    large = large.select("part", "key", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
+    rows = _split_large(rows, [part for part, _ in plan], max_distance)
+    group = ["part", "key", "slice", "value", "cell"]
+    return rows.repartition(*group).sortWithinPartitions(*group).mapInPandas(partial(_compare, max_distance=max_distance), "a bigint, b bigint")
+
+
+def _split_large(rows: DataFrame, parts: list[list[int]], max_distance: int) -> DataFrame:
+    """Give the rows of large candidate groups smaller groups, in which each near pair still meets.
+
+    The bits outside the part are cut into one slice more than bits may differ,
+    so a near pair agrees on a whole slice.  Groups of equal slices that are
+    still large are cut into blocks, and each pair of blocks becomes a cell.
+    """
+    large = materialize(rows.groupBy("part", "key").count().where(F.col("count") > SPLIT_GROUP).select("part", "key"))
+    whole = {"slice": F.lit(-1), "value": F.lit(0).cast("bigint"), "cell": F.lit(0).cast("bigint")}
+    if large.isEmpty():
+        return rows.withColumns(whole)
+    masks = []
+    for part in parts:
+        others = [b for b in range(BITS) if b not in part]
+        masks.append(F.array(*(F.lit(_mask(others[i :: max_distance + 1])) for i in range(max_distance + 1))))
+    slices = F.posexplode(F.transform(F.array(*masks)[F.col("part")], lambda mask: F.col("fingerprint").bitwiseAND(mask)))
+    split = rows.join(large, ["part", "key"], "left_semi").select("*", slices.alias("slice", "value"))
+    group = ["part", "key", "slice", "value"]
+    huge = split.groupBy(*group).count().where(F.col("count") > BLOCK_ROWS)
+    huge = huge.select(*group, F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("fingerprint"), "blocks")
-    cells = F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("bigint"))).otherwise(
+    cells = F.when(F.col("blocks").isNull(), F.array(whole["cell"])).otherwise(
         F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.least(own, i) * F.col("blocks") + F.greatest(own, i))
     )
-    rows = rows.join(large, ["part", "key"], "left").select("part", "key", F.explode(cells).alias("cell"), "fingerprint", "indexed")
-    rows = rows.repartition("part", "key", "cell").sortWithinPartitions("part", "key", "cell")
-    return rows.mapInPandas(partial(_compare, max_distance=max_distance), "a bigint, b bigint")
+    split = split.join(huge, group, "left").select("fingerprint", *group, "indexed", F.explode(cells).alias("cell"))
+    return rows.join(large, ["part", "key"], "left_anti").withColumns(whole).unionByName(split)
+
+
+def _compare(frames, max_distance: int):
+    """Links within each run of rows that share all columns of their group."""
+    import pandas as pd
+
+    rest = None
+    for frame in frames:
+        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        keys = frame[["part", "key", "slice", "value", "cell"]].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+        rest = frame.iloc[starts[-1] :]
+        yield from _links_of(frame.iloc[: starts[-1]], starts[:-1], max_distance)
+    if rest is not None:
+        yield from _links_of(rest, np.array([0]), max_distance)
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:

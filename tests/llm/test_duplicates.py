@@ -67,6 +67,7 @@ def test_groups_of_odd_documents(spark):
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 5])
 def test_links_join_all_pairs_within_the_distance(spark, monkeypatch, distance):
+    monkeypatch.setattr(simhash_groups, "SPLIT_GROUP", 60)
     monkeypatch.setattr(simhash_groups, "BLOCK_ROWS", 100)
     draw = random.Random(distance)
     centres = [draw.getrandbits(64) & ~0xFFFFFF for _ in range(20)]
@@ -79,6 +80,16 @@ def test_links_join_all_pairs_within_the_distance(spark, monkeypatch, distance):
     assert {v: roots.get(v, v) for v in expected} == expected
 
 
+@pytest.mark.parametrize("copies", [0, 14_000])
+def test_near_copies_do_not_widen_the_search(spark, copies):
+    draw = random.Random(2)
+    centre = draw.getrandbits(64)
+    near = [centre ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 6))) for _ in range(copies)]
+    values = {draw.getrandbits(64) for _ in range(20_000)}.union(near)
+    frame = spark.createDataFrame([(int(np.uint64(v).astype(np.int64)),) for v in values], "fingerprint bigint")
+    assert [threshold for _, threshold in simhash_groups.plan_search(frame, 3)] == [0, 0, 0, 0]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 100), (7, 3), (200, 201)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
