@@ -14,12 +14,12 @@ from __future__ import annotations
 import codecs
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from functools import cache
 from math import inf
 
 import ahocorasick
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import sentencepiece_model_pb2 as model_format
@@ -28,6 +28,8 @@ from lakeshape.llm.batches import map_rows
 from lakeshape.sources.tables import read_table
 
 SPACE = "▁"
+#: A piece that goes on after a run of letters.
+BEYOND_WORD = regex.compile(r"\p{L}\P{L}")
 #: Entries kept in each table of encoded words and of compared pairs; a full table starts anew.
 CACHED = 400_000
 
@@ -71,12 +73,13 @@ class PrefixEncoder:
         for token in self.alphabet.union(self.ids):
             self.automaton.add_word(token, token)
         self.automaton.make_automaton()
-        # no piece goes on over a space after another character, so words are encoded one by one
-        inner = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self.chunks = re.compile("(?s).+" if inner else f"{SPACE}+[^{SPACE}]*")
+        # if no piece goes on after a run of letters, texts are encoded word by word
+        words = r"[^\p{L}]*\p{L}+|[^\p{L}]+" if "\n" in self.alphabet else r"\n|[^\p{L}\n]*\p{L}+|[^\p{L}\n]+"
+        self.chunks = regex.compile("(?s).+" if any(map(BEYOND_WORD.search, self.ids)) else words)
         self.merges: dict[str, list[tuple[float, str, str]] | None] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, str] = {}
+        self.older_words: dict[str, str] = {}
 
     def history(self, token: str) -> list[tuple[float, str, str]] | None:
         """The merges that build ``token`` alone: rank, then first and last symbol after it.
@@ -100,7 +103,6 @@ class PrefixEncoder:
         if known is None:
             if len(self.pairs) >= CACHED:
                 self.pairs.clear()
-                self.merges.clear()
             known = self.pairs[left, right] = self._stay_apart(left, right)
         return known
 
@@ -143,9 +145,10 @@ class PrefixEncoder:
     def _joined(self, word: str) -> str:
         known = self.words.get(word)
         if known is None:
+            known = self.older_words.get(word) or ",".join(map(str, self.encode_word(word)))
             if len(self.words) >= CACHED:
-                self.words.clear()
-            known = self.words[word] = ",".join(map(str, self.encode_word(word)))
+                self.older_words, self.words = self.words, {}
+            self.words[word] = known
         return known
 
     def encode_joined(self, text: str) -> str:
