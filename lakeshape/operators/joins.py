@@ -6,6 +6,8 @@
   union plus running ``last(ignorenulls)`` windows over time buckets, so no
   group larger than one bucket of one key ever meets in a task and no pairs
   are enumerated.
+* :func:`contained_names` - a join on "text contains name", written as an
+  equi-join on each name's rarest run of letters.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshape.session import materialize
+
 
 def match_any_key(
     left: DataFrame,
@@ -122,3 +126,34 @@ def nearest_by_date(
         *by, "__d", F.when(ok, chosen_id).alias(right_id), F.when(ok, chosen_gap).cast("int").alias("days_apart")
     )
     return asking.join(near, [*by, "__d"], "left").select(F.col("__lk").alias(left_key), right_id, "days_apart")
+
+
+def _runs(text: Column, size: Column) -> Column:
+    """All different runs of ``size`` characters in a text; none in a shorter one."""
+    last = F.length(text) - size + 1
+    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda at: F.substring(text, at, size)))
+
+
+def contained_names(texts: DataFrame, names: DataFrame, size: int = 3) -> DataFrame:
+    """``text, name``: each distinct text with every name that it contains.
+
+    ``texts`` and ``names`` have one column each; nulls and empty names match
+    nothing.  Each name is looked up by the run of ``size`` letters (or all of a
+    shorter name) that the fewest texts have, so common runs bring few texts to
+    compare, and no text meets a name that shares nothing with it.
+    """
+    texts = materialize(texts.toDF("text").where(F.col("text").isNotNull()).distinct())
+    names = materialize(names.toDF("name").where(F.length("name") > 0).distinct())
+    length = F.least(F.length("name"), F.lit(size))
+    # at most one row for each length up to ``size``
+    lengths = [row[0] for row in names.select(length).distinct().collect()]
+    wanted = names.select("name", F.explode(_runs(F.col("name"), length)).alias("run"))
+    runs = F.flatten(F.array(*(_runs(F.col("text"), F.lit(n)) for n in lengths))) if lengths else F.array().cast("array<string>")
+    found = texts.select("text", F.explode(runs).alias("run"))
+    spread = found.join(wanted.select("run").distinct(), "run", "left_semi").groupBy("run").agg(F.count("*").alias("texts"))
+    # a run that no text has rules its name out
+    rarest = F.min(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "run"))
+    index = wanted.join(spread, "run", "left").groupBy("name").agg(rarest.alias("rarest")).where("rarest.texts > 0")
+    pairs = found.join(index.select("name", F.col("rarest.run").alias("run")), "run")
+    return pairs.where(F.contains("text", "name")).select("text", "name")

@@ -26,7 +26,7 @@ def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
@@ -43,7 +43,7 @@ def upsert_latest(
     absent); per key the row with the greatest ``version`` wins.  Returns
     the table as stored."""
     fresh = with_bucket(latest_per_key(incoming, keys, version), keys, buckets)
-    if _table_exists(spark, table_path):
+    if table_exists(spark, table_path):
         # bucket ids only: at most ``buckets`` values reach the driver
         touched = [r[0] for r in fresh.select(BUCKET_COL).distinct().collect()]
         current = spark.read.parquet(table_path).where(F.col(BUCKET_COL).isin(touched))

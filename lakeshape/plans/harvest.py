@@ -20,8 +20,10 @@ from lakeshape.functions.arrays import GENRE_NAMES, decode_array, known_codes_so
 from lakeshape.functions.dates import epoch_to_date
 from lakeshape.functions.text import word_total
 from lakeshape.operators.dedup import first_per_key, latest_per_key
+from lakeshape.operators.joins import contained_names
 from lakeshape.operators.ranking import dense_number
-from lakeshape.sources.api import fetch_by_key, fetch_pages, land_responses
+from lakeshape.session import materialize
+from lakeshape.sources.api import add_responses, fetch_by_key, fetch_each, fetch_pages, land_responses
 from lakeshape.sources.tables import read_table
 from lakeshape.sources.writers import clustered, write_json_arrays, write_partitioned
 
@@ -84,6 +86,26 @@ def page_items(pages: DataFrame) -> DataFrame:
     )
 
 
+def listed_films(resp: DataFrame) -> DataFrame:
+    """One row per film that a successful page lists."""
+    items = page_items(parsed_pages(resp).where(good_response()))
+    return items.where(F.col("content_type") == "movie")
+
+
+def films_from_games(spark: SparkSession, root: str) -> DataFrame:
+    """Films made after games: every listed film whose title contains a game's name, in any case."""
+    stored = responses(spark, root).unionByName(read_table(spark, root, "search_responses"))
+    films = materialize(listed_films(stored).where(F.col("title").isNotNull()).select(F.col("id").alias("film_id"), "title").distinct())
+    games = materialize(harvest_release_dates(spark, root).select("game", F.col("release_date").alias("game_release_date")))
+    lowered, called = F.lower("title"), F.trim(F.lower("game"))
+    pairs = contained_names(films.select(lowered), games.select(called))
+    return (
+        pairs.join(films.withColumn("text", lowered), "text")
+        .join(games.withColumn("name", called), "name")
+        .select("film_id", "title", "game", "game_release_date")
+    )
+
+
 def flatten_api_pages(spark: SparkSession, root: str) -> DataFrame:
     """One row per listed film or series of every successful page."""
     items = page_items(parsed_pages(responses(spark, root)).where(good_response()))
@@ -163,7 +185,7 @@ def harvest_records(resp: DataFrame) -> DataFrame:
         & (F.regexp_extract(F.col("release_date"), r"^([0-9]{4})", 1).try_cast("int") <= 2022)
     )
     items = items.where(valid & ((F.col("feed") != SEARCH_FEED) | search_ok))
-    first = first_per_key(items, ["run_id", "feed", "id"], [F.col("page").asc(), F.col("position").asc()])
+    first = first_per_key(items, ["run_id", "feed", "id"], [F.col("page").asc(), F.col("position").asc(), F.col("request").asc()])
     money = detail_money(resp)
     enriched = first.withColumn("id_text", F.col("id").cast("string")).join(money, on=["run_id", "id_text"], how="left")
     series = F.col("content_type") == "tv"
@@ -200,6 +222,51 @@ def harvest_live(
     return harvest_records(landed)
 
 
+BRIEF_PAGE_SCHEMA = "results ARRAY<STRUCT<id BIGINT>>, total_pages INT"
+
+
+def missing_requests(resp: DataFrame) -> DataFrame:
+    """Pages and film details that the harvest runs in ``resp`` still lack.
+
+    ``run_id, feed, request, page`` (null for a detail) and ``attempts``, how
+    often it failed.  A paged request needs as many pages as its latest good page
+    announces, or the first one while it has none.  Every film listed in a good
+    page needs its details.
+    """
+    request = ["run_id", "feed", "request"]
+    doc = F.when(good_response() & F.col("feed").isin(*PAGED_FEEDS), F.from_json("body", BRIEF_PAGE_SCHEMA))
+    brief = materialize(
+        resp.select(*request, "page", "fetched_at", F.coalesce(good_response(), F.lit(False)).alias("good"), doc.alias("doc")).select(
+            *request, "page", "fetched_at", "good", F.col("doc.total_pages").alias("total_pages"), F.col("doc.results.id").alias("ids")
+        )
+    )
+    newest = F.max(F.when(F.col("good"), F.struct("fetched_at", "total_pages")))
+    paged = brief.where(F.col("feed").isin(*PAGED_FEEDS)).groupBy(*request).agg(F.coalesce(newest["total_pages"], F.lit(1)).alias("pages"))
+    pages = paged.where("pages > 0").select(*request, F.explode(F.sequence(F.lit(1), "pages")).alias("page"))
+    films = brief.where(F.col("feed") != SERIES_FEED).select("run_id", F.explode("ids").alias("id")).where("id is not null").distinct()
+    details = films.select("run_id", F.lit(DETAIL_FEED).alias("feed"), F.col("id").cast("string").alias("request"), F.lit(None).cast("int").alias("page"))
+    wanted = pages.unionByName(details).withColumn("wanted", F.lit(True))
+    asked = wanted.unionByName(brief.select(*request, "page", "good"), allowMissingColumns=True)
+    known = asked.groupBy(*request, "page").agg(
+        F.bool_or("wanted").alias("wanted"), F.bool_or("good").alias("good"), F.count_if(~F.col("good")).alias("attempts")
+    )
+    return known.where(F.col("wanted") & ~F.coalesce("good", F.lit(False))).select(*request, "page", "attempts")
+
+
+def resume_harvest(spark: SparkSession, root: str) -> DataFrame:
+    """Every page and film detail still to fetch to complete the stored harvests."""
+    return missing_requests(responses(spark, root).unionByName(read_table(spark, root, "search_responses")))
+
+
+def resume_live(spark: SparkSession, responses_path: str, fetch, rate_per_second: float = 1.0, tasks: int = 1) -> DataFrame:
+    """Fetch what the stored harvests lack and store it beside them; return what is still missing.
+
+    New pages may list films whose details are then missing, so call it until
+    nothing more comes in."""
+    plan = materialize(missing_requests(spark.read.parquet(responses_path)))
+    return missing_requests(add_responses(spark, fetch_each(plan, fetch, rate_per_second, tasks), responses_path))
+
+
 def harvest_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Harvested film and series records, one per (run, feed, id)."""
     return harvest_records(responses(spark, root))

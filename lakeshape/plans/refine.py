@@ -16,6 +16,7 @@ from lakeshape.functions.dates import date_parts, parse_iso_date, year_to_date
 from lakeshape.functions.text import match_key
 from lakeshape.operators.dedup import first_per_key
 from lakeshape.operators.joins import match_any_key, nearest_by_date
+from lakeshape.operators.keys import extend_keys
 from lakeshape.operators.ranking import dense_number
 from lakeshape.plans import catalog, harvest
 from lakeshape.session import scratch_path
@@ -151,6 +152,29 @@ def number_films(spark: SparkSession, root: str) -> DataFrame:
     return dense_number(pairs, [F.col("title").asc(), F.col("release_date").asc_nulls_first()], "film_no")
 
 
+def stable_film_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Film keys that survive reloads, built up in a stored key table."""
+    return extend_film_keys(harvest.promote_api_movies(spark, root), scratch_path(spark, "film-keys"))
+
+
+def extend_film_keys(films: DataFrame, path: str) -> DataFrame:
+    """Number the films that the key table at ``path`` doesn't know yet; return all keys.
+
+    ``films`` holds the trusted films of one or more harvests.  Known films keep
+    their number, and a harvest that is loaded again changes nothing.
+    """
+    films = films.withColumn("ingest_date", ingest_date_of(films)).select(
+        match_key(F.col("title")).alias("title"),
+        parse_iso_date(F.col("release_date")).alias("release_date"),
+        "ingest_date",
+        F.col("run_id").alias("first_run_id"),
+    )
+    order = [F.col("title").asc(), F.col("release_date").asc_nulls_first()]
+    named = films.where(F.col("title").isNotNull())
+    keys = extend_keys(named, path, ["title", "release_date"], ["ingest_date", "first_run_id"], order, "film_key")
+    return keys.select("title", "release_date", "film_key", "first_run_id")
+
+
 def match_catalogue_frames(api: DataFrame, csv: DataFrame) -> DataFrame:
     return match_any_key(
         api.select(F.col("id").alias("api_id"), "title", "original_title"),

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from itertools import count
 
@@ -66,33 +67,54 @@ def fetch_pages(requests: DataFrame, fetch: Fetch, max_pages: int | None = None)
     return _with_ids(spread.mapInPandas(walk, RESPONSE_SCHEMA))
 
 
-def fetch_by_key(keys: DataFrame, fetch: Fetch, feed: str = "movie", rate_per_second: float = 1.0, tasks: int = 1) -> DataFrame:
-    """One detail response per distinct (run_id, key); failures are kept
-    as responses (status, NULL body) so the caller decides.  The overall
-    request rate is split evenly over ``tasks`` parallel callers."""
+def fetch_each(wanted: DataFrame, fetch: Fetch, rate_per_second: float = 1.0, tasks: int = 1) -> DataFrame:
+    """One response for each distinct (run_id, feed, request, page) row; page is
+    null for details.  Failures are kept as responses (status, NULL body) so the
+    caller decides.  The overall request rate is split evenly over ``tasks``
+    parallel callers."""
     per_task_gap = tasks / rate_per_second if rate_per_second > 0 else 0.0
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = 0.0
         for batch in batches:
             out = []
-            for run_id, key in batch[["run_id", "key"]].itertuples(index=False):
+            for run_id, feed, request, page in batch.itertuples(index=False):
                 wait = last + per_task_gap - time.monotonic()
                 if wait > 0:
                     time.sleep(wait)
                 last = time.monotonic()
-                status, body = fetch(feed, str(key), None)
-                out.append((run_id, feed, str(key), None, status, _dt.datetime.now(), body))
+                page = None if pd.isna(page) else int(page)
+                status, body = fetch(feed, request, page)
+                out.append((run_id, feed, request, page, status, _dt.datetime.now(), body))
             yield pd.DataFrame(out, columns=["run_id", "feed", "request", "page", "http_status", "fetched_at", "body"])
 
-    distinct = keys.select("run_id", F.col("key").cast("string").alias("key")).distinct().repartition(tasks)
+    distinct = wanted.select("run_id", "feed", "request", "page").distinct().repartition(tasks)
     return _with_ids(distinct.mapInPandas(call, RESPONSE_SCHEMA))
 
 
+def fetch_by_key(keys: DataFrame, fetch: Fetch, feed: str = "movie", rate_per_second: float = 1.0, tasks: int = 1) -> DataFrame:
+    """One detail response per distinct (run_id, key)."""
+    page = F.lit(None).cast("int").alias("page")
+    wanted = keys.select("run_id", F.lit(feed).alias("feed"), F.col("key").cast("string").alias("request"), page)
+    return fetch_each(wanted, fetch, rate_per_second, tasks)
+
+
 def land_responses(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
     """Write responses once and return them read back, so later steps never
-    call the API again.  Responses of the same run and feed are replaced, so a
-    repeated harvest stores no page twice."""
-    writer = responses.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("run_id", "feed").parquet(path)
-    return spark.read.parquet(path)
+    call the API again.  Responses to the same request of a run are replaced, so
+    a repeated harvest stores no page twice and loses none of other requests.
+    Film details are kept by harvest, since each has a request of its own."""
+    paged = F.col("page").isNotNull()
+    stored = responses.withColumn("asked", F.when(paged, F.sha1("request")).otherwise("details"))
+    writer = stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("run_id", "feed", "asked").parquet(path)
+    return spark.read.parquet(path).drop("asked")
+
+
+def add_responses(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
+    """Store responses beside those of the same requests already at ``path``;
+    return all of them.  A batch gets a partition of its own, so none is lost."""
+    batch = responses.withColumn("asked", F.lit(f"again-{uuid.uuid4().hex}"))
+    writer = batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("run_id", "feed", "asked").parquet(path)
+    return spark.read.parquet(path).drop("asked")
