@@ -57,15 +57,15 @@ def build_lake(spark: SparkSession, root: str, lake_root: str, day: str = "2024-
     csv_films = spark.read.parquet(paths["trusted_catalog"])
     latest = refine.latest_films(api_movies)
     fact = refine.film_fact_frames(latest, csv_films)
-    write_partitioned(fact, f"{paths['refined']}/film_fact", ["released_on"])
+    write_partitioned(fact, f"{paths['refined']}/film_fact", ["release_date"])
     games = refine.game_dimension_frames(released, read_table(spark, root, "title_links"), latest)
     write_parquet(games, f"{paths['refined']}/game_dim")
     stored_fact = spark.read.parquet(f"{paths['refined']}/film_fact")
-    franchise = stored_fact.where(F.col("franchise_no").isNotNull()).select(
-        "film_no", "api_film_id", "film_title", "franchise_no", refine.franchise_name_of(F.col("franchise_no")).alias("franchise")
+    franchise = stored_fact.where(F.col("franchise_id").isNotNull()).select(
+        "film_no", "film_id", "title", "franchise_id", refine.franchise_name_of(F.col("franchise_id")).alias("franchise")
     )
     write_parquet(franchise, f"{paths['refined']}/franchise_dim")
-    write_parquet(refine.date_dimension(stored_fact.select("released_on")), f"{paths['refined']}/time_dim")
+    write_parquet(refine.date_dimension(stored_fact.select("release_date")), f"{paths['refined']}/time_dim")
     return paths
 
 
@@ -97,22 +97,22 @@ def dashboard_measures(spark: SparkSession, refined_root: str) -> DataFrame:
     """Per franchise, from the stored refined tables: titles, mean revenue,
     mean known profit and linked games (each measure at its own grain)."""
     base = refined_root.rstrip("/")
-    fact = spark.read.parquet(f"{base}/film_fact").where(F.col("franchise_no").isNotNull())
-    film_side = fact.groupBy("franchise_no").agg(
+    fact = spark.read.parquet(f"{base}/film_fact").where(F.col("franchise_id").isNotNull())
+    film_side = fact.groupBy("franchise_id").agg(
         F.count_distinct("film_no").cast("bigint").alias("titles"),
-        F.avg(F.col("film_revenue").cast("double")).alias("mean_revenue"),
-        F.avg(F.col("film_profit").cast("double")).alias("mean_profit"),
-        F.avg("film_popularity").alias("mean_popularity"),
+        F.avg(F.col("revenue").cast("double")).alias("mean_revenue"),
+        F.avg(F.col("profit").cast("double")).alias("mean_profit"),
+        F.avg("popularity").alias("mean_popularity"),
     )
     games = spark.read.parquet(f"{base}/game_dim").where(F.col("film_id").isNotNull())
     game_side = (
-        games.join(fact.select(F.col("api_film_id").alias("film_id"), "franchise_no"), "film_id", "inner")
-        .groupBy("franchise_no")
+        games.join(fact.select("film_id", "franchise_id"), "film_id", "inner")
+        .groupBy("franchise_id")
         .agg(F.count_distinct("game_title").cast("bigint").alias("linked_games"))
     )
-    return film_side.join(game_side, "franchise_no", "left").select(
-        F.col("franchise_no").alias("franchise_id"),
-        refine.franchise_name_of(F.col("franchise_no")).alias("franchise"),
+    return film_side.join(game_side, "franchise_id", "left").select(
+        "franchise_id",
+        refine.franchise_name_of(F.col("franchise_id")).alias("franchise"),
         "titles",
         "mean_revenue",
         "mean_profit",

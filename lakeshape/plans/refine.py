@@ -19,7 +19,7 @@ from lakeshape.operators.joins import match_any_key, nearest_by_date
 from lakeshape.operators.keys import extend_keys
 from lakeshape.operators.ranking import dense_number
 from lakeshape.plans import catalog, harvest
-from lakeshape.session import scratch_path
+from lakeshape.session import materialize, scratch_path
 from lakeshape.sources.tables import read_table
 from lakeshape.sources.writers import write_parquet, write_partitioned
 
@@ -81,11 +81,14 @@ def latest_films(movies: DataFrame) -> DataFrame:
 def films(spark: SparkSession, root: str) -> DataFrame:
     """Latest trusted row of each film, with normalised title, parsed release
     date and year, franchise id and name."""
-    f = latest_films(harvest.promote_api_movies(spark, root))
+    return tagged_films(latest_films(harvest.promote_api_movies(spark, root)))
+
+
+def tagged_films(latest: DataFrame) -> DataFrame:
     norm = match_key(F.col("title"))
     rel = parse_iso_date(F.col("release_date"))
     fid = franchise_id_of(norm)
-    return f.select(
+    return latest.select(
         "*",
         norm.alias("norm_title"),
         rel.alias("release"),
@@ -100,7 +103,11 @@ def films(spark: SparkSession, root: str) -> DataFrame:
 
 def franchise_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Films tagged with their franchise (untagged films give no row)."""
-    return films(spark, root).where(F.col("franchise_id").isNotNull()).select(
+    return franchise_rows(films(spark, root))
+
+
+def franchise_rows(tagged: DataFrame) -> DataFrame:
+    return tagged.where(F.col("franchise_id").isNotNull()).select(
         F.col("id").alias("film_id"), F.col("norm_title").alias("title"), "franchise_id", "franchise"
     )
 
@@ -255,44 +262,47 @@ def catalogue_versions(rows: DataFrame) -> DataFrame:
     return first_per_key(rows.withColumn("__own", own), ["id", "__own"], order).drop("__own")
 
 
+def listings_by_title(csv_films: DataFrame, column: str) -> DataFrame:
+    """``key, listing``: for each normalised title the catalogue version with the smallest id.
+
+    Of several versions of that id only those with this title count, and the
+    smallest is kept, so a rerun keeps the same one."""
+    version = F.struct(F.col("id").alias("catalogue_id"), "release_year", "runtime_minutes", "vote_average")
+    keyed = csv_films.where(F.col("id").isNotNull()).select(match_key(F.col(column)).alias("key"), version.alias("listing"))
+    return keyed.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("listing").alias("listing"))
+
+
 def film_fact_frames(api_films: DataFrame, csv_films: DataFrame) -> DataFrame:
-    """Film fact from both catalogues: API films matched to catalogue films
-    (smallest catalogue id per API film), fields merged with API precedence,
-    one row per (normalised title, release date), numbered, tagged with
-    franchise and profit."""
-    matches = match_catalogue_frames(api_films, csv_films)
-    best = matches.groupBy("api_id").agg(F.min("csv_id").alias("csv_id"))
-    csv = catalogue_versions(csv_films).where(F.col("id").isNotNull()).select(
-        F.col("id").alias("csv_id"), F.col("title").alias("c_title"), F.col("original_title").alias("c_original_title"),
-        F.col("release_year").alias("c_year"), F.col("runtime_minutes").alias("runtime_minutes"),
-        F.col("vote_average").cast("double").alias("c_vote_average"), F.col("vote_count").cast("bigint").alias("c_vote_count"),
+    """What reports measure about each film, one row per normalised title and release date.
+
+    A film of the API takes what the API doesn't know (runtime, a missing year or
+    rating) from the catalogue listing of the same title or original title with
+    the smallest id.  The most popular of equal films stays."""
+    by_title = listings_by_title(csv_films, "title").toDF("title_key", "titled")
+    by_original = listings_by_title(csv_films, "original_title").toDF("original_key", "original")
+    found = (
+        api_films.withColumns({"title_key": match_key(F.col("title")), "original_key": match_key(F.col("original_title"))})
+        .where(F.col("title_key").isNotNull())
+        .join(by_title, "title_key", "left")
+        .join(by_original, "original_key", "left")
+        .withColumn("listing", F.least("titled", "original"))
     )
-    merged = api_films.join(best, api_films.id == best.api_id, "left").drop("api_id").join(csv, on="csv_id", how="left")
-    release = F.coalesce(parse_iso_date(F.col("release_date")), year_to_date(F.col("c_year")))
-    fact = merged.select(
-        F.col("id").alias("api_film_id"),
-        "csv_id",
-        F.coalesce(F.col("title"), F.col("c_title")).alias("film_title"),
-        F.coalesce(F.col("original_title"), F.col("c_original_title")).alias("film_original_title"),
-        F.col("budget").alias("film_budget"),
-        F.col("revenue").alias("film_revenue"),
-        decode_array(F.col("genre_ids")).alias("genre_names"),
-        release.alias("released_on"),
-        F.col("popularity").alias("film_popularity"),
-        F.coalesce(F.col("vote_average"), F.col("c_vote_average")).alias("mean_vote"),
-        F.coalesce(F.col("vote_count"), F.col("c_vote_count")).alias("votes"),
-        "runtime_minutes",
-    ).withColumn("__t", match_key(F.col("film_title")))
-    fact = fact.where(F.col("__t").isNotNull())
-    one = first_per_key(fact, ["__t", "released_on"], [F.col("film_popularity").desc_nulls_last(), F.col("api_film_id")])
-    numbered = dense_number(one, [F.col("__t").asc(), F.col("released_on").asc_nulls_first()], "film_no")
-    return numbered.select(
-        "film_no", "film_title", "released_on",
-        franchise_id_of(F.col("__t")).alias("franchise_no"),
-        guarded_difference(F.col("film_revenue"), F.col("film_budget")).alias("film_profit"),
-        "film_revenue", "film_budget", "runtime_minutes", "genre_names", "film_popularity", "votes", "mean_vote",
-        "film_original_title", "api_film_id", "csv_id",
+    measures = found.select(
+        F.col("id").alias("film_id"),
+        "title_key",
+        "title",
+        F.coalesce(parse_iso_date(F.col("release_date")), year_to_date(F.col("listing.release_year"))).alias("release_date"),
+        franchise_id_of(F.col("title_key")).alias("franchise_id"),
+        "popularity",
+        F.coalesce("vote_average", F.col("listing.vote_average").cast("double")).alias("vote_average"),
+        "budget",
+        "revenue",
+        guarded_difference(F.col("revenue"), F.col("budget")).alias("profit"),
+        "listing.runtime_minutes",
+        "listing.catalogue_id",
     )
+    one = first_per_key(measures, ["title_key", "release_date"], [F.col("popularity").desc_nulls_last(), F.col("film_id")])
+    return dense_number(one, [F.col("title_key").asc(), F.col("release_date").asc_nulls_first()], "film_no").drop("title_key")
 
 
 def refine_film_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -305,7 +315,7 @@ def write_refined(spark: SparkSession, root: str, refined_root: str) -> None:
     """Write the film fact by release date, and the franchise, time and game
     dimensions beside it."""
     base = refined_root.rstrip("/")
-    write_partitioned(refine_film_fact(spark, root), f"{base}/film_fact", ["released_on"])
+    write_partitioned(refine_film_fact(spark, root), f"{base}/film_fact", ["release_date"])
     write_parquet(franchise_dimension(spark, root), f"{base}/franchises")
     write_parquet(time_dimension(spark, root), f"{base}/dates")
     write_parquet(game_dimension(spark, root), f"{base}/games")
@@ -352,12 +362,15 @@ def genre_list(names: Column) -> Column:
 
 
 def stacked_titles(api: DataFrame, local: DataFrame, date_column: str) -> DataFrame:
-    """API and catalogue titles as one fact, one row per source and id."""
+    """API and catalogue titles as one fact with their money, one row per source and id.
+
+    Only the film API knows money; profit is null where budget or revenue is unknown."""
+    money = [(F.col(c) if c in api.columns else F.lit(None)).cast("bigint").alias(c) for c in ("budget", "revenue")]
     stacked = aligned_union([
         api.select(
             F.lit("api").alias("source"), F.col("id").cast("string").alias("source_id"), "title", "original_title",
             parse_iso_date(F.col(date_column)).alias("release_date"), "popularity", "vote_average", "vote_count",
-            genre_list(decode_array(F.col("genre_ids"))).alias("genres"),
+            genre_list(decode_array(F.col("genre_ids"))).alias("genres"), *money,
         ),
         catalogue_versions(local).select(
             F.lit("csv").alias("source"), F.col("id").alias("source_id"), "title", "original_title",
@@ -366,13 +379,15 @@ def stacked_titles(api: DataFrame, local: DataFrame, date_column: str) -> DataFr
             genre_list(F.col("genre")).alias("genres"),
         ),
     ])
-    return stacked.withColumn("norm_title", match_key(F.col("title"))).withColumn("release_year", F.year("release_date"))
+    profit = guarded_difference(F.col("revenue"), F.col("budget"))
+    return stacked.withColumns({"profit": profit, "norm_title": match_key(F.col("title")), "release_year": F.year("release_date")})
 
 
-def union_facts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Film and series facts stacked from every catalogue."""
-    films = latest_films(harvest.promote_api_movies(spark, root))
-    series = latest_series(harvest.promote_api_series(spark, root))
+def union_facts(spark: SparkSession, root: str, records: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Film and series facts stacked from every catalogue; ``records`` are the
+    harvested ones if they are stored already."""
+    records = harvest.harvest_catalog(spark, root) if records is None else records
+    films, series = latest_films(harvest.promote_movies(records)), latest_series(harvest.promote_series(records))
     return (
         stacked_titles(films, catalog.promote_catalog_csv(spark, root), "release_date"),
         stacked_titles(series, catalogue_series(spark, root), "first_air_date"),
@@ -395,8 +410,9 @@ def titles_by_game(game_rows: DataFrame, film_fact: DataFrame, series_fact: Data
 
 def refine_by_union_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Film and series facts of all catalogues, their dimensions, and the
-    bridge from games to films and series."""
-    film_fact, series_fact = union_facts(spark, root)
+    bridge from games to films and series.  The harvest and both facts are
+    stored first, since most tables are built from them."""
+    film_fact, series_fact = map(materialize, union_facts(spark, root, materialize(harvest.harvest_catalog(spark, root))))
     both = film_fact.unionByName(series_fact)
     game_rows = games(spark, root)
     franchise = franchise_id_of(F.col("norm_title"))
@@ -407,7 +423,9 @@ def refine_by_union_tables(spark: SparkSession, root: str) -> dict[str, DataFram
         "dim_genre": titles_per_genre(both),
         "dim_franchise": film_fact.select("source", "source_id", franchise.alias("franchise_id")).where("franchise_id is not null"),
         "dim_game": game_rows.select("game", F.col("release_date").alias("game_release_date")),
-        "dim_financial": financial_dimension(spark, root),
+        "dim_financial": film_fact.where("source_id is not null").select(
+            "source", F.col("source_id").alias("film_id"), "budget", "revenue", "profit"
+        ),
         "bridge": titles_by_game(game_rows, film_fact, series_fact),
     }
 
@@ -446,21 +464,19 @@ def serving_view_frames(fact: DataFrame, franchise: DataFrame, time: DataFrame,
     game keeps one row).  Film measures must be averaged per film, not per
     row, since several games can link to one film."""
     linked = game.where(F.col("film_id").isNotNull()).select(
-        F.col("film_id").alias("api_film_id"), F.col("game_title").alias("related_game"), "game_release_date"
+        "film_id", F.col("game_title").alias("related_game"), "game_release_date"
     )
     return (
-        fact.join(franchise.select(F.col("film_id").alias("api_film_id"), "franchise"), "api_film_id", "left")
-        .join(time.select(F.col("date").alias("released_on"), "year", "month", "day", "weekday"), "released_on", "left")
-        .join(linked, "api_film_id", "left")
+        fact.join(franchise.select("film_id", "franchise"), "film_id", "left")
+        .join(time.select(F.col("date").alias("release_date"), "year", "month", "day", "weekday"), "release_date", "left")
+        .join(linked, "film_id", "left")
     )
 
 
 def serving_view(spark: SparkSession, root: str) -> DataFrame:
     """One flat reporting view over the film fact and its dimensions.  The
-    fact is stored first, since its own dates make the time dimension."""
-    path = scratch_path(spark, "film-fact")
-    write_parquet(refine_film_fact(spark, root), path)
-    fact = spark.read.parquet(path)
-    return serving_view_frames(
-        fact, franchise_dimension(spark, root), date_dimension(fact.select("released_on")), game_dimension(spark, root)
-    )
+    films are stored first, since all but the game list are built from them."""
+    latest = materialize(latest_films(harvest.promote_api_movies(spark, root)))
+    fact = materialize(film_fact_frames(latest, catalog.promote_catalog_csv(spark, root)))
+    game = game_dimension_frames(games(spark, root), read_table(spark, root, "title_links"), latest)
+    return serving_view_frames(fact, franchise_rows(tagged_films(latest)), date_dimension(fact.select("release_date")), game)
