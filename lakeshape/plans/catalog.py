@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.functions.dates import path_date_parts
@@ -95,6 +95,66 @@ def promote_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
     return promote_catalog_rows(read_catalog_csv(spark, root))
 
 
+LANDED_CSV = "raw/local/csv/"
+MISSING_CELLS = ["", "N/A", r"\N"]
+#: Types from narrow to wide; each holds all values of those before it.
+CELL_TYPES = ["void", "int", "bigint", "double", "string"]
+
+
+def landed_cells(lines: DataFrame) -> DataFrame:
+    """Trimmed cells of pipe-separated lines with their position from 1; missing ones are null."""
+    cells = lines.select("file_path", "line_no", F.posexplode(F.split("line", r"\|", -1)).alias("at", "cell"))
+    cell = F.trim("cell")
+    return cells.select("file_path", "line_no", (F.col("at") + 1).alias("position"), cell.alias("text"), F.when(~cell.isin(MISSING_CELLS), cell).alias("cell"))
+
+
+def column_types(lines: DataFrame) -> DataFrame:
+    """Name, narrowest fitting type and number of missing cells of every column of each file.
+
+    The widest type that any cell needs is the type of its column, so partial
+    results merge in any order and one pass over the lines is enough.
+    """
+    cell, whole = F.col("cell"), F.col("cell").rlike(r"^[+-]?[0-9]+$")
+    needs = (
+        F.when(cell.isNull(), 0)
+        .when(whole & cell.try_cast("int").isNotNull(), 1)
+        .when(whole & cell.try_cast("bigint").isNotNull(), 2)
+        .when(cell.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), 3)
+        .otherwise(4)
+    )
+    header = F.col("line_no") == 1
+    columns = landed_cells(lines).groupBy("file_path", "position").agg(
+        F.max(F.when(header, F.col("text"))).alias("column_name"),
+        F.max(F.when(~header, needs)).alias("type"),
+        F.count_if(~header & cell.isNotNull()).alias("filled"),
+        F.count_if(~header).alias("cells"),
+    )
+    # every line has a first cell; a line that is too short lacks the others
+    data_lines = F.max("cells").over(Window.partitionBy("file_path"))
+    types = F.array(*map(F.lit, CELL_TYPES))[F.coalesce("type", F.lit(0))]
+    columns = columns.select("file_path", "position", "column_name", types.alias("type"), (data_lines - F.col("filled")).alias("missing"))
+    return columns.where(F.col("column_name").isNotNull())
+
+
+def infer_catalog_types(spark: SparkSession, root: str) -> DataFrame:
+    """Column types of every landed catalogue file, found from its cells."""
+    return column_types(csv_lines(catalog_lines(spark, root), LANDED_CSV))
+
+
+def load_inferred(lines: DataFrame, file_path: str) -> DataFrame:
+    """One landed file as a table with the types that fit its cells; missing cells are null."""
+    own = lines.where(F.col("file_path") == file_path)
+    # one row for each column of the file
+    columns = column_types(own).orderBy("position").collect()
+    cells = F.split("line", r"\|", -1)
+    values = []
+    for c in columns:
+        cell = F.trim(F.get(cells, F.lit(c.position - 1)))
+        type_ = "string" if c.type == "void" else c.type
+        values.append(F.when(~cell.isin(MISSING_CELLS), cell).cast(type_).alias(c.column_name))
+    return own.where("line_no <> 1").select("line_no", *values)
+
+
 def write_trusted_catalog(df: DataFrame, path: str) -> None:
     """Replace a trusted catalogue table (schema declared, not inferred)."""
     schema_cols = [F.col(c.split()[0]).cast(c.split()[1]) for c in CATALOG_DDL.split(", ")]

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from lakeshape.functions.arrays import GENRE_NAMES, decode_array, known_codes_sorted
 from lakeshape.functions.dates import epoch_to_date
-from lakeshape.functions.text import word_total
+from lakeshape.functions.text import word_tokens, word_total
 from lakeshape.operators.dedup import first_per_key, latest_per_key
 from lakeshape.operators.joins import contained_names
-from lakeshape.operators.ranking import dense_number
+from lakeshape.operators.ranking import dense_number, top_k
 from lakeshape.session import materialize
 from lakeshape.sources.api import add_responses, fetch_by_key, fetch_each, fetch_pages, land_responses
 from lakeshape.sources.tables import read_table
@@ -130,6 +130,13 @@ def overview_word_count(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def top_overview_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The most frequent words of all overviews with exact counts, in any case; ties in code point order."""
+    words = flatten_api_pages(spark, root).select(F.explode(word_tokens(F.col("overview"))).alias("word"))
+    counts = words.groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("occurrences"))
+    return top_k(counts, [F.col("occurrences").desc(), F.col("word").asc()], k).select("rank", "word", "occurrences")
+
+
 def kept_items(items: DataFrame) -> DataFrame:
     """Items of the pages read from 1 upward, stopping before the first page
     that is missing, failed or empty.

@@ -110,6 +110,13 @@ def incremental_sales_snapshot(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def archive_sales_once(spark: SparkSession, root: str) -> DataFrame:
+    """Archive of the sales feed with each delivery once, built by incremental runs over its files."""
+    archive = scratch_path(spark, "deliveries")
+    incremental.run_deliveries(spark, feed_glob(root), archive, scratch_path(spark, "deliveries-progress"), files_per_day=4)
+    return incremental.read_snapshot(spark, archive)
+
+
 def incremental_sales_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-day report built by incremental runs over the sales feed files."""
     src = feed_glob(root)

@@ -7,6 +7,8 @@ its checkpoint; a stop and restart resumes after the last committed run.
 * :func:`run_snapshot` archives rows unchanged, as gzip Parquet partitioned by
   arrival day, through the file sink, whose commit log makes a replayed run
   a no-op.
+* :func:`run_deliveries` does the same but leaves out repeated deliveries, which
+  it recognises by streaming state kept for a limited time.
 * :func:`run_report` keeps per-run partial summaries in a history table
   partitioned by run id.  Each run overwrites only its own partition, so a
   replayed run replaces identical content; the final per-day report merges
@@ -34,7 +36,37 @@ def sales_stream(spark: SparkSession, src: str, max_files_per_trigger: int | Non
 
 def run_snapshot(spark: SparkSession, src: str, archive: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Archive every newly arrived row, with its arrival day, exactly once."""
-    rows = sales_stream(spark, src, max_files_per_trigger).withColumn("snapshot_day", F.to_date("loaded_at"))
+    _archive(sales_stream(spark, src, max_files_per_trigger), archive, checkpoint)
+
+
+def run_deliveries(
+    spark: SparkSession,
+    src: str,
+    archive: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    memory: str = "2 days",
+    files_per_day: int | None = None,
+) -> None:
+    """Archive each delivery of a sale once, even if it comes again in a later run or after a restart.
+
+    Rows equal in ``sale_id`` and ``loaded_at`` are one delivery.  Runs must come
+    in the order of ``loaded_at``, give or take ``memory``: deliveries older than
+    that against the newest one are forgotten, and rows that old are left out.
+
+    Every task writes the days it has.  For a run over many days, such as the
+    first one, ``files_per_day`` bounds the files, and so the tasks, of each.
+    """
+    # watermarks need a time with a zone
+    rows = sales_stream(spark, src, max_files_per_trigger).withColumn("arrived", F.col("loaded_at").cast("timestamp"))
+    once = rows.withWatermark("arrived", memory).dropDuplicates(["sale_id", "loaded_at", "arrived"])
+    if files_per_day:
+        once = once.repartition(F.to_date("loaded_at"), F.pmod(F.xxhash64("sale_id"), F.lit(files_per_day)))
+    _archive(once.drop("arrived"), archive, checkpoint)
+
+
+def _archive(rows: DataFrame, archive: str, checkpoint: str) -> None:
+    rows = rows.withColumn("snapshot_day", F.to_date("loaded_at"))
     query = (
         rows.writeStream.format("parquet")
         .option("compression", "gzip")
