@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshape.llm.batches import map_rows
@@ -21,11 +22,13 @@ from lakeshape.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CROSSING_RULES = ("first_byte", "last_byte")
+#: White space too long for the split pattern, which needs stack for each character of a run.
+LONG_SPACE = regex.compile(r"(?<!\p{White_Space})\p{White_Space}{1000,}+")
 
 
 @cache
 def load_encoding(path: str):
-    """The encoding of a rank file and the byte length of each token."""
+    """The encoding of a rank file, one that doesn't split texts, and the byte length of each token."""
     import tiktoken
 
     with open(path, "rb") as file:
@@ -33,7 +36,22 @@ def load_encoding(path: str):
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
+    split, whole = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT_PATTERN, "(?s).+"))
+    return split, whole, lengths
+
+
+def encode_text(split, whole, text: str) -> list[int]:
+    """Token ids of a text; long white space is split off where the pattern would.
+
+    The pattern takes a run of white space at once, but leaves its last
+    character to a text that follows.
+    """
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += split.encode_ordinary(text[start : run.start()]) + whole.encode_ordinary(text[run.start() : end])
+        start = end
+    return ids + split.encode_ordinary(text[start:])
 
 
 def count_by_span(token_lengths: np.ndarray, section_ends: np.ndarray, crossing: str = "first_byte") -> np.ndarray:
@@ -49,18 +67,18 @@ def section_tokens(docs: DataFrame, ranks_path: str, separator: str = "\n", cros
     Sections end after each ``separator``, which counts as theirs, and are
     numbered from 0.  The counts of a document add up to its own token count.
     Null and empty texts have one empty section; so has a text that ends with
-    the separator, after it.
+    the separator, after it.  Repeated rows return each time.
     """
     if crossing not in CROSSING_RULES:
         raise ValueError(f"crossing is one of {CROSSING_RULES}")
 
     def work(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoding, lengths = load_encoding(ranks_path)
+        split, whole, lengths = load_encoding(ranks_path)
         mark = separator.encode()
         for key, text in rows:
             sizes = np.array([len(s) + len(mark) for s in (text or "").encode().split(mark)])
             sizes[-1] -= len(mark)
-            ids = np.array(encoding.encode_ordinary(text or ""), np.int64)
+            ids = np.array(encode_text(split, whole, text or ""), np.int64)
             # an empty last section ends where the text does and so gets no token
             counts = count_by_span(lengths[ids], np.cumsum(sizes), crossing)
             yield from ((key, i, size, n) for i, (size, n) in enumerate(zip(sizes.tolist(), counts.tolist())))

@@ -116,7 +116,7 @@ def test_patterns_hold_the_whole_histogram():
 @pytest.mark.parametrize("crossing", section_tokens.CROSSING_RULES)
 def test_section_counts_match_token_spans(spark, crossing):
     path = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
-    encoding, _ = section_tokens.load_encoding(path)
+    encoding, *_ = section_tokens.load_encoding(path)
     texts = dict(enumerate([*ODD, *random_texts(200)]))
     docs = spark.createDataFrame([(k, v, 1) for k, v in texts.items()], "doc_id bigint, text string, section int")
     found = defaultdict(dict)
@@ -136,3 +136,13 @@ def test_section_counts_match_token_spans(spark, crossing):
 def test_unknown_crossing_rule_is_refused(spark):
     with pytest.raises(ValueError):
         section_tokens.section_tokens(odd_documents(spark), "unused", crossing="middle")
+
+
+def test_very_long_white_space():
+    split, whole, lengths = section_tokens.load_encoding(os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken"))
+    for space in (" " * 1500, "\n" * 1500, " \n\u2003\t" * 400, "\n" * 1400 + " ", " " * 1400 + "\n"):
+        for text in (space, f"a{space}", f"{space}b", f"a.{space}b {space}'s 1{space}"):
+            assert section_tokens.encode_text(split, whole, text) == split.encode_ordinary(text)
+    text = f"a{' ' * 2_000_000}b"
+    ids = section_tokens.encode_text(split, whole, text)
+    assert lengths[ids].sum() == len(text) and split.decode(ids) == text
