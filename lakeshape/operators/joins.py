@@ -157,3 +157,36 @@ def contained_names(texts: DataFrame, names: DataFrame, size: int = 3) -> DataFr
     index = wanted.join(spread, "run", "left").groupBy("name").agg(rarest.alias("rarest")).where("rarest.texts > 0")
     pairs = found.join(index.select("name", F.col("rarest.run").alias("run")), "run")
     return pairs.where(F.contains("text", "name")).select("text", "name")
+
+
+def overlapping_pairs(spans: DataFrame, group: str, key: str) -> DataFrame:
+    """Pairs of spans of one group that overlap: ``group, a, b, overlap``, with ``a`` the smaller key.
+
+    ``spans`` has whole numbers ``start`` and ``end`` beside ``group`` and a unique
+    ``key``; those that don't end after they start are left out.  Of two
+    overlapping spans, the later one starts inside the earlier one.  So each span
+    is stored in the windows that it covers, of a width between one and two times its
+    length, which are two at most, and looks for others in the one window of each width
+    that holds its start.  A pair meets once, and a group with many spans is
+    dealt out by time.
+    """
+    spans = spans.select(group, key, "start", "end").where(F.col("end") > F.col("start"))
+    length = F.col("end") - F.col("start")
+    # binary digits of the length: the window is wider than the span
+    spans = spans.withColumn("digits", F.length(F.bin(length)))
+    width = F.expr("shiftleft(1L, digits)")
+    window = lambda at: F.floor(F.col(at) / width)
+    stored = spans.select(group, "digits", F.explode(F.sequence(window("start"), F.floor((F.col("end") - 1) / width))).alias("window"), *(F.col(c).alias(f"first_{c}") for c in (key, "start", "end")))
+    # at most 64 different widths
+    widths = sorted(r[0] for r in spans.select("digits").distinct().collect())
+    asking = spans.drop("digits").withColumn("digits", F.explode(F.array(*map(F.lit, widths)) if widths else F.lit(None).cast("array<int>")))
+    asking = asking.withColumn("window", window("start"))
+    pairs = asking.join(stored, [group, "digits", "window"])
+    earlier = (F.col("first_start") < F.col("start")) | ((F.col("first_start") == F.col("start")) & (F.col(f"first_{key}") < F.col(key)))
+    pairs = pairs.where(earlier & (F.col("first_end") > F.col("start")))
+    return pairs.select(
+        group,
+        F.least(key, f"first_{key}").alias("a"),
+        F.greatest(key, f"first_{key}").alias("b"),
+        (F.least("end", "first_end") - F.col("start")).alias("overlap"),
+    )

@@ -167,6 +167,19 @@ def search_term(request: Column) -> Column:
     return F.regexp_extract(request, r"^query=(.*)$", 1)
 
 
+def valid_title() -> Column:
+    return F.col("title").isNotNull() & F.col("title").rlike(VALID_TITLE)
+
+
+def found_by_search() -> Column:
+    """The title contains the search term, and the release date is known and not after 2022."""
+    return (
+        F.lower(F.col("title")).contains(F.lower(search_term(F.col("request"))))
+        & (F.coalesce(F.col("release_date"), F.lit("")) != "")
+        & (F.regexp_extract(F.col("release_date"), r"^([0-9]{4})", 1).try_cast("int") <= 2022)
+    )
+
+
 def run_ingest_dates(resp: DataFrame) -> DataFrame:
     return resp.groupBy("run_id").agg(F.to_date(F.min("fetched_at")).alias("ingest_date"))
 
@@ -185,13 +198,7 @@ def detail_money(resp: DataFrame) -> DataFrame:
 def harvest_records(resp: DataFrame) -> DataFrame:
     """Harvested records: valid titles once per (run, feed, id), enriched."""
     items = kept_items(page_items(parsed_pages(resp).where(good_response())))
-    valid = F.col("title").isNotNull() & F.col("title").rlike(VALID_TITLE)
-    search_ok = (
-        F.lower(F.col("title")).contains(F.lower(search_term(F.col("request"))))
-        & (F.coalesce(F.col("release_date"), F.lit("")) != "")
-        & (F.regexp_extract(F.col("release_date"), r"^([0-9]{4})", 1).try_cast("int") <= 2022)
-    )
-    items = items.where(valid & ((F.col("feed") != SEARCH_FEED) | search_ok))
+    items = items.where(valid_title() & ((F.col("feed") != SEARCH_FEED) | found_by_search()))
     first = first_per_key(items, ["run_id", "feed", "id"], [F.col("page").asc(), F.col("position").asc(), F.col("request").asc()])
     money = detail_money(resp)
     enriched = first.withColumn("id_text", F.col("id").cast("string")).join(money, on=["run_id", "id_text"], how="left")
@@ -265,6 +272,49 @@ def resume_harvest(spark: SparkSession, root: str) -> DataFrame:
     return missing_requests(responses(spark, root).unionByName(read_table(spark, root, "search_responses")))
 
 
+FOUND_SCHEMA = "results ARRAY<STRUCT<id BIGINT, title STRING, release_date STRING>>"
+
+
+def term_yield(resp: DataFrame) -> DataFrame:
+    """What each film search of a harvest run found: ``run_id, request, term, pages, films, first_films, only_films``.
+
+    ``pages`` were read before the first one without results, by the latest good
+    response of each.  ``films`` counts the films kept, ``first_films`` those that no
+    other search of the run listed earlier (by page, position and request) and
+    ``only_films`` those that none listed at all.
+    """
+    searches = resp.where(F.col("feed") == SEARCH_FEED)
+    request = ["run_id", "request"]
+    good = searches.where(good_response() & (F.col("page") >= 1)).select(
+        *request, "page", F.struct("fetched_at", "response_id").alias("version"), F.from_json("body", FOUND_SCHEMA)["results"].alias("results")
+    )
+    pages = good.groupBy(*request, "page").agg(F.max_by("results", "version").alias("results")).where(F.size("results") > 0)
+    in_turn = F.row_number().over(Window.partitionBy(*request).orderBy("page"))
+    taken = materialize(pages.withColumn("turn", in_turn).where("page = turn").drop("turn"))
+    items = taken.select(*request, "page", F.posexplode("results").alias("position", "item")).select(*request, "page", "position", "item.*")
+    kept = items.where(valid_title() & found_by_search() & F.col("id").isNotNull())
+    films = kept.groupBy(*request, "id").agg(F.min(F.struct("page", "position", "request")).alias("place"))
+    # each film counts for the search that listed it first, which is the only one if there is no other
+    firsts = films.groupBy("run_id", "id").agg(F.min("place")["request"].alias("request"), (F.count("*") == 1).cast("int").alias("only_films"))
+    parts = [
+        searches.select(*request).distinct(),
+        taken.select(*request, F.lit(1).alias("pages")),
+        films.select(*request, F.lit(1).alias("films")),
+        firsts.select(*request, F.lit(1).alias("first_films"), "only_films"),
+    ]
+    counts = ["pages", "films", "first_films", "only_films"]
+    whole = parts[0]
+    for part in parts[1:]:
+        whole = whole.unionByName(part, allowMissingColumns=True)
+    total = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+    return whole.groupBy(*request).agg(*total).select(*request, search_term(F.col("request")).alias("term"), *counts)
+
+
+def search_term_yield(spark: SparkSession, root: str) -> DataFrame:
+    """What each search term added to its harvest run, to decide which are worth searching again."""
+    return term_yield(read_table(spark, root, "search_responses"))
+
+
 def resume_live(spark: SparkSession, responses_path: str, fetch, rate_per_second: float = 1.0, tasks: int = 1) -> DataFrame:
     """Fetch what the stored harvests lack and store it beside them; return what is still missing.
 

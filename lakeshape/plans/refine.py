@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeshape.functions.arrays import decode_array
 from lakeshape.functions.dates import date_parts, parse_iso_date, year_to_date
 from lakeshape.functions.text import match_key
+from lakeshape.operators.components import connected_components
 from lakeshape.operators.dedup import first_per_key
 from lakeshape.operators.joins import match_any_key, nearest_by_date
 from lakeshape.operators.keys import extend_keys
@@ -480,3 +481,34 @@ def serving_view(spark: SparkSession, root: str) -> DataFrame:
     fact = materialize(film_fact_frames(latest, catalog.promote_catalog_csv(spark, root)))
     game = game_dimension_frames(games(spark, root), read_table(spark, root, "title_links"), latest)
     return serving_view_frames(fact, franchise_rows(tagged_films(latest)), date_dimension(fact.select("release_date")), game)
+
+
+def same_films(records: DataFrame) -> DataFrame:
+    """Listings that are the same film: ``source, film_id, film_key, listings``.
+
+    ``records`` has ``source, film_id, year, title, original_title``; rows equal in
+    the first two describe one listing.  Listings with a title or an original title in
+    common, apart from case and outer spaces, and released in the same year are
+    the same film, also by way of others.  ``film_key`` is the smallest
+    ``source:film_id`` of the film and ``listings`` their number.
+    """
+    listing = F.concat_ws(":", "source", "film_id")
+    named = lambda kind: F.struct(F.lit(kind).alias("kind"), F.nullif(F.trim(F.lower(F.col(kind))), F.lit("")).alias("name"))
+    names = records.select(listing.alias("a"), "year", F.inline(F.array(named("title"), named("original_title")))).dropna().distinct()
+    # every listing is linked to the first one of its name, which joins as many as all pairs would
+    first = names.groupBy("year", "kind", "name").agg(F.min("a").alias("b"), F.count("*").alias("bearers")).where("bearers > 1")
+    roots = connected_components(names.join(first, ["year", "kind", "name"]).select("a", "b"))
+    listings = records.select("source", "film_id", listing.alias("node")).distinct().join(roots, "node", "left")
+    films = materialize(listings.select("source", "film_id", F.coalesce("root", "node").alias("film_key")))
+    return films.join(films.groupBy("film_key").agg(F.count("*").alias("listings")), "film_key").select("source", "film_id", "film_key", "listings")
+
+
+def unify_films(spark: SparkSession, root: str) -> DataFrame:
+    """Which listings of the film API and of the catalogue files are the same animated film."""
+    stored = harvest.responses(spark, root).unionByName(read_table(spark, root, "search_responses"))
+    listed = harvest.listed_films(stored).where(F.array_contains("genre_ids", harvest.ANIMATION))
+    year = F.year(parse_iso_date(F.col("release_date")))
+    listed = listed.select(F.lit("api").alias("source"), F.col("id").cast("string").alias("film_id"), year.alias("year"), "title", "original_title")
+    filed = catalog.promote_catalog_csv(spark, root)
+    filed = filed.select(F.lit("csv").alias("source"), F.col("id").alias("film_id"), F.col("release_year").alias("year"), "title", "original_title")
+    return same_films(materialize(listed.unionByName(filed).where(F.col("film_id").isNotNull()).distinct()))

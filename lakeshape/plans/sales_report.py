@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeshape.session import scratch_path
 from lakeshape.sources.tables import read_table
-from lakeshape.streaming import incremental
+from lakeshape.streaming import incremental, revenue
 
 def arrival() -> list:
     return [F.col("loaded_at").asc(), F.col("sale_id").asc()]
@@ -126,6 +126,18 @@ def incremental_sales_report(spark: SparkSession, root: str) -> DataFrame:
     return incremental.read_report(spark, history)
 
 
+def incremental_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Completed sales and revenue per sale day and state, kept current by incremental runs over the feed's files."""
+    sales, sums, progress = (scratch_path(spark, f"revenue-{part}") for part in ("sales", "sums", "progress"))
+    revenue.run_revenue(spark, feed_glob(root), sales, sums, progress)
+    return revenue.read_revenue(spark, sums)
+
+
+INCREMENTAL_REVENUE_SQL = """
+WITH newest AS (SELECT * FROM shop_sales QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at DESC) = 1)
+SELECT sale_date, state, count(*) AS sales, CAST(sum(quantity * unit_price) AS DECIMAL(38,2)) AS revenue
+FROM newest WHERE status = 'Concluído' GROUP BY ALL"""
+
 SALES_DAILY_REPORT_SQL = """
 SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS rows,
        arg_min(sale_date, (loaded_at, sale_id)) AS first_sale_date,

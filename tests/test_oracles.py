@@ -28,6 +28,8 @@ CASES = [
     (rentals, "rental_revenue_by_car_brand"),
     (sales_report, "sales_daily_report"),
     (sales_report, "sales_preview"),
+    (sales_report, "incremental_revenue"),
+    (rentals, "double_booked_cars"),
     (library, "books_since"),
     (library, "priciest_books"),
     (library, "top_publishers"),
