@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -178,12 +179,60 @@ def test_edited_and_odd_licences(spark):
     docs = spark.createDataFrame([(k, v, "x") for k, v in texts.items()], "doc_id bigint, text string, label string")
     rows = {r.doc_id: r for r in license_scan.scan_licences(docs).collect()}
     assert {k: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for k, r in rows.items()} == {k: naive_phrases(t) for k, t in texts.items()}
-    assert rows[1].labels == "bsd" and 0.75 <= rows[1].score < 1 and rows[5].labels == "" and rows[5].score == 0
+    assert rows[1].labels == "bsd" and 0.75 <= rows[1].score <= 1 and rows[5].labels == "" and rows[5].score == 0
     assert license_scan.scan_licences(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
         license_scan.scan_licences(docs, {"mit": "MIT"})
 
 
+def plain_licences(text, least=0.6, slack=3):
+    """Labels of the templates in a text: votes by diagonal, bands of near diagonals, then names and shares."""
+    words, labels = license_scan.words_of(text), set()
+    for template in license_scan.TEMPLATES:
+        own, name, votes = license_scan.words_of(template.text), license_scan.words_of(template.name), {}
+        size = 3 if len(own) >= 25 else 2
+        for i in range(len(words) - size + 1):
+            for at in range(len(own) - size + 1):
+                if words[i : i + size] == own[at : at + size]:
+                    votes.setdefault(i - at, set()).update(range(at, at + size))
+        bands = []
+        for diagonal in sorted(votes):
+            if not bands or diagonal - bands[-1][0] > slack:
+                bands.append([diagonal, set()])
+            bands[-1] = [diagonal, bands[-1][1] | votes[diagonal]]
+        start = next(i for i in range(len(own)) if own[i : i + len(name)] == name)
+        if any({*range(start, start + len(name))} <= covered and len(covered) >= least * len(own) for _, covered in bands):
+            labels.add(template.label)
+    return labels
+
+
+def test_licences_need_their_name_and_version(spark):
+    expected = {
+        "This work is licensed under the GNU General Public License, version 2": "gpl,gpl-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0",
+        "Licensed under Apache License, Version 2.0": "apache-2.0",
+        "Licensed under the Apache License, Version 1.1": "",
+        "Released under MIT License": "mit",
+        "Released under the old license": "",
+        "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
+        "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.": "gpl,gpl-2.0",
+        "Redistribution and use in source and binary": "",
+    }
+    draw = random.Random(5)
+    pool = [w for t in license_scan.TEMPLATES for w in [license_scan.words_of(t.text)]]
+    for _ in range(150):
+        # made up for the test: licence texts with words lost, changed and put in
+        words = [w for w in draw.choice(pool) + draw.choice(pool) if draw.random() > 0.07]
+        text = " ".join(draw.choice([w] * 12 + ["2", "3", f"{w} word"]) for w in words)
+        labels = plain_licences(text) | {label for label, phrase in license_scan.PHRASES.items() if f" {phrase} " in f" {text} "}
+        expected[text] = ",".join(sorted(labels))
+    rows = [(None if i % 5 == 0 else i % 40, text) for i, text in enumerate(expected)]
+    docs = spark.createDataFrame(rows + rows[:60], "doc_id int, text string")
+    found = license_scan.scan_licences(docs).groupBy("doc_id", "n_words", "labels").count().collect()
+    wanted = Counter((i, len(license_scan.words_of(text)), expected[text]) for i, text in rows + rows[:60])
+    assert {(r.doc_id, r.n_words, r.labels): r["count"] for r in found} == wanted
+
+
 def naive_neighbours(vectors, queries, count):
     for q in queries:
         near = sorted((-float((vectors[q] * v).sum()), k) for k, v in vectors.items() if k != q)
