@@ -23,8 +23,9 @@ def order_minhash(texts: DataFrame, keys: list[str], tuples: int = TUPLES) -> Da
     """``keys, fingerprint`` of each row of ``texts`` (``keys`` and ``text``).
 
     If ``texts`` is partitioned by some of ``keys``, no rows move.  The
-    fingerprint has 8 hex digits a tuple, and ``EMPTY`` where a short text left
-    a tuple without k-mers.  A text of fewer than k words has shorter k-mers;
+    fingerprint has 8 hex digits a tuple.  In short texts, slots without k-mers
+    borrow one from another slot, so that every tuple has two and keeps their
+    order.  The last k - 1 words begin shorter k-mers;
     null texts and texts without words have none at all, and no row.
     """
     words = F.split(F.trim(F.regexp_replace("text", r"[ \t-\r]+", " ")), " ")
@@ -38,14 +39,29 @@ def order_minhash(texts: DataFrame, keys: list[str], tuples: int = TUPLES) -> Da
     rows = rows.select(*keys, "place", F.xxhash64("kmer", occurrence).alias("hash"))
     slot = F.pmod("hash", F.lit(2 * tuples)).cast("int")
     least = rows.groupBy(*keys, slot.alias("slot")).agg(F.min("hash").alias("hash"), F.min_by("place", "hash").alias("place"))
-    # the pair in the order of the text; a lone k-mer stands for both
-    code = F.xxhash64(F.min_by("hash", "place"), F.max_by("hash", "place"))
-    pairs = least.groupBy(*keys, (F.col("slot") % tuples).alias("tuple")).agg(code.alias("code"))
-    pairs = pairs.select(*keys, "tuple", F.lower(F.substring(F.lpad(F.hex("code"), 16, "0"), 9, 8)).alias("code"))
-    signed = pairs.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("tuple", "code"))).alias("codes"))
-    own = lambda t: F.coalesce(F.get(F.filter("codes", lambda c: c["tuple"] == t), F.lit(0))["code"], F.lit(EMPTY))
-    filled = F.when(F.size("codes") == tuples, F.col("codes.code")).otherwise(F.transform(F.sequence(F.lit(0), F.lit(tuples - 1)), own))
-    return signed.select(*keys, F.concat_ws("", filled).alias("fingerprint"))
+    kept = least.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("slot", "place", "hash"))).alias("kept"))
+    slots = kept.select(*keys, filled_slots(F.col("kept"), 2 * tuples).alias("slots"))
+    codes = F.zip_with(F.slice("slots", 1, tuples), F.slice("slots", tuples + 1, tuples), tuple_code)
+    return slots.select(*keys, F.concat_ws("", codes).alias("fingerprint"))
+
+
+def filled_slots(kept: Column, slots: int) -> Column:
+    """All slots in order, each with its ``own`` k-mer and the ``next`` other one; an empty slot borrows from the filled one after it."""
+    other = lambda i: F.get(kept, (i + 1) % F.size(kept))
+    since = lambda k, i: k["slot"] - F.coalesce(F.get(kept, i - 1)["slot"], F.lit(-1))
+    runs = F.transform(kept, lambda k, i: F.array_repeat(F.struct(k.alias("own"), other(i).alias("next")), since(k, i)))
+    # the slots after the last filled one go round to the first
+    rest = slots - 1 - F.element_at(kept, -1)["slot"]
+    first = F.struct(F.get(kept, F.lit(0)).alias("own"), other(F.lit(0)).alias("next"))
+    return F.concat(F.flatten(runs), F.array_repeat(first, rest))
+
+
+def tuple_code(a: Column, b: Column) -> Column:
+    """8 hex digits for two k-mers in the order of the text; only a lone k-mer of a text is paired with itself."""
+    one = a["own"]
+    two = F.when(a["own"]["slot"] == b["own"]["slot"], a["next"]).otherwise(b["own"])
+    code = F.when(one["place"] <= two["place"], F.xxhash64(one["hash"], two["hash"])).otherwise(F.xxhash64(two["hash"], one["hash"]))
+    return F.lower(F.substring(F.lpad(F.hex(code), 16, "0"), 9, 8))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -1,5 +1,6 @@
 """Grades, url verdicts, fingerprints, licences and neighbours against plain restatements."""
 
+import functools
 import hashlib
 import random
 import re
@@ -7,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lakeshape.llm import license_scan, neighbours, order_fingerprints, quality_grades, url_trust
@@ -149,6 +151,44 @@ def test_order_of_passages_changes_the_fingerprint(spark):
     assert near["same"] == 1 and near["edited"] > 0.85 > near["moved"] + 0.2
 
 
+def plain_fingerprint(text, tuples=64):
+    """Order MinHash with one permutation, in plain Python."""
+    chain = lambda *parts: functools.reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+    whole = lambda n: n.to_bytes(8, "little")
+    words, seen, least = text.split(), Counter(), {}
+    for place in range(len(words)):
+        kmer = chain(*(w.encode() for w in words[place : place + 2]))
+        seen[kmer] += 1
+        value = chain(whole(kmer), seen[kmer].to_bytes(4, "little"))
+        signed = value - (value >> 63 << 64)
+        slot = signed % (2 * tuples)
+        least[slot] = min(least.get(slot, (signed, place)), (signed, place))
+    filled = sorted(least)
+    after = lambda slot: next((s for s in filled if s >= slot), filled[0])
+    codes = []
+    for t in range(tuples):
+        a, b = after(t), after(t + tuples)
+        pair = sorted((least[s] for s in (a, after(a + 1) if a == b else b)), key=lambda x: x[1])
+        codes.append(f"{chain(*(whole(value % 2**64) for value, _ in pair)) % 2**32:08x}")
+    return "".join(codes)
+
+
+def test_short_fingerprints_keep_order(spark):
+    draw, rows = random.Random(3), []
+    for size in (1, 2, 3, 20, 40, 80, 120, 400):
+        for i in range(25):
+            words = [f"w{draw.randint(0, 5_000)}" for _ in range(size)]
+            rows.append((size, i, " ".join(words), " ".join(words[size // 2 :] + words[: size // 2])))
+    texts = spark.createDataFrame(rows, "size int, i int, text string, swapped string")
+    own = order_fingerprints.order_minhash(texts.select("size", "i", "text"), ["size", "i"])
+    prints = {(r.size, r.i): r.fingerprint for r in own.collect()}
+    assert prints == {(size, i): plain_fingerprint(text) for size, i, text, _ in rows}
+    other = order_fingerprints.order_minhash(texts.select("size", "i", F.col("swapped").alias("text")), ["size", "i"])
+    near = order_fingerprints.likeness(F.col("fingerprint"), F.col("other"))
+    means = own.join(other.withColumnRenamed("fingerprint", "other"), ["size", "i"]).groupBy("size").agg(F.avg(near)).collect()
+    assert all(mean < 0.6 for size, mean in means if size >= 20), means
+
+
 @pytest.mark.parametrize("texts", [{}, {4: None}, {4: "one", 9: None, 11: "", 12: "𝒳yz two three", 13: "one"}])
 def test_fingerprints_of_odd_documents(spark, texts):
     docs = spark.createDataFrame([(k, v, "x") for k, v in texts.items()], "doc_id bigint, text string, range string")
