@@ -155,7 +155,7 @@ def scan_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     keys = ["id", "content"]
     docs = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"), words.alias("words"))
     runs = template_runs(docs.sparkSession, phrases, templates)
-    # one pass over the texts serves both; a phrase must stand on one diagonal
+    # a phrase must stand on one diagonal, without merging
     votes = diagonal_votes(docs, runs, keys)
     base = F.col("template") < len(phrases)
     found = verified(votes.where(base), runs, 1.0).unionByName(verified(merged_diagonals(votes.where(~base), keys), runs, least))
